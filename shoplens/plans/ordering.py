@@ -6,7 +6,8 @@ contiguous slice of the order (equal keys always land in the same partition), so
 a rank or running sum computed inside a partition only needs the row count and
 sum of all earlier partitions added to it. Those per-partition totals form a
 table with one row per partition, which is broadcast back. Work and memory per
-task stay bounded by the partition size whatever the input size.
+task stay bounded by the partition size whatever the input size (a single key
+value shared by very many rows still lands in one partition, as it must for ties).
 """
 
 from __future__ import annotations
@@ -16,14 +17,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.sources.workspace import shared_root
+
 _PART = "_range_part"
 
 
 def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # exchange, so every consumer sees the same partition ids.
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    """Range-partition ``df`` on ``order`` and pin each row's partition id.
+
+    The rows are checkpointed together with their partition id: range bounds come
+    from sampling, and a second evaluation (another consumer, a lost executor)
+    could draw other bounds. Reading the pinned copy keeps every consumer, and
+    every retry, on the same partition ids. The checkpoint goes to the cluster's
+    shared ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
 
 
 def _offsets(ranged: DataFrame, value: str | None) -> DataFrame:
