@@ -13,9 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import analytics as A
+from shoplens.operators import identity as I
 from shoplens.operators import quality as Q
 from shoplens.operators import report as R
-from shoplens.sources.tables import read_shop_tables
+from shoplens.plans import exports as X
+from shoplens.plans import layout as L
+from shoplens.sources import writers as W
+from shoplens.sources.tables import load_tables, read_shop_tables
+from shoplens.sources.workspace import job_dir
 
 # Reference day the date checks are pinned to in reproducible runs.
 PINNED_AS_OF = "2026-01-01"
@@ -142,7 +147,25 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.date_parse_quarantine(_t(spark, folder))
+    """Write the unparsable dates to a quarantine table and return what was written."""
+    target = job_dir(spark, "date_parse_quarantine") + "/quarantine"
+    W.write_observed(Q.date_parse_quarantine(_t(spark, folder)), target)
+    return spark.read.parquet(target)
+
+
+# Customer identity
+
+
+def loose_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return I.loose_duplicate_customers(_t(spark, folder).customers)
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return I.customer_identity_clusters(_t(spark, folder).customers)
+
+
+def fuzzy_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return I.fuzzy_duplicate_customers(_t(spark, folder).customers)
 
 
 # Management report
@@ -190,3 +213,41 @@ def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return R.city_revenue(R.sales_fact(_t(spark, folder)))
+
+
+# Loading, writing and exporting
+
+
+def load_retail_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return load_tables(spark, folder, job_dir(spark, "load_retail_tables"))
+
+
+def write_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return W.write_tables(_t(spark, folder), job_dir(spark, "write_tables"))
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the category Pareto result as CSV and read it back as text."""
+    result = A.category_pareto(_t(spark, folder))
+    path = job_dir(spark, "csv_round_trip") + "/category_pareto"
+    W.write_csv(result, path)
+    return W.read_csv_text(spark, path, result.columns)
+
+
+def analytics_export(spark: SparkSession, folder: str) -> DataFrame:
+    return X.analytics_export(_t(spark, folder), job_dir(spark, "analytics_export"))
+
+
+def quality_export(spark: SparkSession, folder: str) -> DataFrame:
+    return X.quality_export(_t(spark, folder), job_dir(spark, "quality_export"), PINNED_AS_OF)
+
+
+def management_report_export(spark: SparkSession, folder: str) -> DataFrame:
+    return X.management_report_export(_t(spark, folder), job_dir(spark, "management_report_export"))
+
+
+def clustered_spend_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clustered layout of orders and lines, then answer the spend query from it."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders, items = L.write_clustered(_t(spark, folder), job_dir(spark, "clustered_spend_layout"), buckets)
+    return L.clustered_spend(spark, orders, items)
