@@ -21,6 +21,7 @@ from shoplens.plans import layout as L
 from shoplens.sources import writers as W
 from shoplens.sources.tables import load_tables, read_shop_tables
 from shoplens.sources.workspace import job_dir
+from shoplens.streaming import jobs as S
 
 # Reference day the date checks are pinned to in reproducible runs.
 PINNED_AS_OF = "2026-01-01"
@@ -251,3 +252,52 @@ def clustered_spend_layout(spark: SparkSession, folder: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders, items = L.write_clustered(_t(spark, folder), job_dir(spark, "clustered_spend_layout"), buckets)
     return L.clustered_spend(spark, orders, items)
+
+
+# Streams: each job processes every row available now, then returns its result.
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_dir(spark, "stream_monthly_revenue")
+    _run(S.start_monthly_revenue(spark, folder, target))
+    return S.monthly_revenue_result(spark, target)
+
+
+def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_dir(spark, "stream_category_revenue")
+    _run(S.start_category_revenue(spark, folder, target))
+    return S.category_revenue_result(spark, target)
+
+
+def stream_future_dated_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_dir(spark, "stream_future_dated_alerts")
+    _run(S.start_future_dated_alerts(spark, folder, target, PINNED_AS_OF))
+    return S.future_dated_alerts_result(spark, target)
+
+
+def stream_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_dir(spark, "stream_orphan_orders")
+    _run(S.start_orphan_orders(spark, folder, target))
+    return S.orphan_orders_result(spark, target)
+
+
+def stream_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_dir(spark, "stream_line_quarantine")
+    _run(S.start_line_quarantine(spark, folder, target))
+    return S.line_quarantine_result(spark, target)
+
+
+def stream_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_dir(spark, "stream_quality_scorecard")
+    _run(S.start_quality_scorecard(spark, folder, target, PINNED_AS_OF))
+    return S.quality_scorecard_result(spark, target)
+
+
+def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_dir(spark, "incremental_order_load")
+    _run(S.start_incremental_order_load(spark, folder, target))
+    return S.incremental_order_load_result(spark, target)
