@@ -16,6 +16,7 @@ from shoplens.operators import analytics as A
 from shoplens.operators import identity as I
 from shoplens.operators import quality as Q
 from shoplens.operators import report as R
+from shoplens.operators import synth as G
 from shoplens.plans import exports as X
 from shoplens.plans import layout as L
 from shoplens.sources import writers as W
@@ -301,3 +302,23 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
     target = job_dir(spark, "incremental_order_load")
     _run(S.start_incremental_order_load(spark, folder, target))
     return S.incremental_order_load_result(spark, target)
+
+
+# Synthetic data
+
+
+def generate_retail_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate dirty shop tables as large as the tables in ``folder`` and write them.
+
+    The row counts of the given customers, products and orders set the scale;
+    the generated tables get the planted defects and are written under the
+    shared job folder. Returns the rows written per table.
+    """
+    t = _t(spark, folder)
+    clean = G.generate_retail(
+        spark,
+        customers=t.customers.count(),
+        products=t.products.count(),
+        orders=t.shop_orders.count(),
+    )
+    return W.write_tables(G.inject_defects(clean), job_dir(spark, "generate_retail_dataset"))
