@@ -13,8 +13,8 @@ from importlib import resources
 PACKAGES = ("analytics", "quality", "report")
 
 
-def reference_sql(name: str) -> str | None:
-    """The reference statement of query ``name``, or None when it has none."""
+def sql_statement(name: str) -> str | None:
+    """The SQL statement of query ``name``, or None when it has none."""
     for pkg in PACKAGES:
         res = resources.files(f"shoplens.operators.{pkg}").joinpath(f"{name}.sql")
         if res.is_file():
@@ -22,8 +22,8 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every reference statement, by query name."""
+def all_sql_statements() -> dict[str, str]:
+    """Every SQL statement, by query name."""
     out: dict[str, str] = {}
     for pkg in PACKAGES:
         for res in resources.files(f"shoplens.operators.{pkg}").iterdir():

@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark result with a DuckDB reference result."""
+"""Helpers for comparing a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 
@@ -51,9 +51,9 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> list[str]:
     if a == b:
         return []
     sa, sb = set(a), set(b)
-    out = [f"spark rows {len(a)}, reference rows {len(b)}"]
+    out = [f"spark rows {len(a)}, DuckDB rows {len(b)}"]
     out += [f"only spark: {r}" for r in sorted(sa - sb, key=_key)[:limit]]
-    out += [f"only reference: {r}" for r in sorted(sb - sa, key=_key)[:limit]]
+    out += [f"only DuckDB: {r}" for r in sorted(sb - sa, key=_key)[:limit]]
     if not (sa - sb) and not (sb - sa):
         out.append("same distinct rows, different multiplicities")
     return out

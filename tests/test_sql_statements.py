@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns the statement's rows, as DuckDB computes them."""
+"""Every query with a SQL statement returns the statement's rows, as DuckDB computes them."""
 
 from __future__ import annotations
 
@@ -7,18 +7,18 @@ import os
 import pytest
 
 from shoplens import jobs
-from shoplens.operators.reference_sql import all_reference_sql
+from shoplens.operators.sql_statements import all_sql_statements
 from tests.compare import diff, duckdb_rows
 
-QUERIES = sorted(all_reference_sql())
+QUERIES = sorted(all_sql_statements())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference(spark, data_root, folder, name):
+def test_matches_sql_statement(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
     df = getattr(jobs, name)(spark, path)
-    cols, expected = duckdb_rows(path, all_reference_sql()[name])
+    cols, expected = duckdb_rows(path, all_sql_statements()[name])
     assert df.columns == cols
     problems = diff([tuple(r) for r in df.collect()], expected)
     assert not problems, "\n".join(problems)
