@@ -296,7 +296,7 @@ def purchase_intervals_all(t: ShopTables, min_gaps: int = 3) -> DataFrame:
         "customer_id",
         (tenths / F.lit(10.0)).cast("double").alias("avg_days_between_orders"),
         F.col("gaps").alias("repeat_order_count"),
-    ).orderBy("avg_days_between_orders", "customer_id")
+    )
 
 
 def purchase_intervals(t: ShopTables, min_gaps: int = 3, n: int = 15) -> DataFrame:
@@ -326,7 +326,6 @@ def spend_by_customer(
             F.sum("lines").cast("bigint").alias("order_count"),
             F.sum("amount").cast("decimal(38,2)").alias("total_spent"),
         )
-        .orderBy(F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_first())
     )
 
 

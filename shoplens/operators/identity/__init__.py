@@ -48,7 +48,7 @@ def loose_duplicate_customers(customers: DataFrame) -> DataFrame:
     )
     return grouped_id_lists(
         keyed, ["name_key", "email_key"], "customer_id", count_col="duplicate_count", ids_col="affected_ids"
-    ).orderBy("name_key", "email_key")
+    )
 
 
 def _memberships(customers: DataFrame) -> DataFrame:
@@ -117,7 +117,6 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
             F.col("component").cast("bigint").alias("cluster_id"),
             F.col("cluster_size").cast("bigint").alias("cluster_size"),
         )
-        .orderBy("cluster_id", "customer_id")
     )
 
 
@@ -179,4 +178,4 @@ def fuzzy_duplicate_customers(customers: DataFrame, max_distance: int = 2) -> Da
                 F.col("accounts_b").cast("bigint").alias("accounts_b"),
             )
         )
-    return parts[0].unionByName(parts[1]).orderBy("match_kind", "value_a", "value_b")
+    return parts[0].unionByName(parts[1])

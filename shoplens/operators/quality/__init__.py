@@ -111,7 +111,7 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     )
     return groups.select(
         *_tag("DQ1_DUPLICATE_CUSTOMER"), "name_key", "email", "duplicate_count", "affected_ids"
-    ).orderBy("name_key", "email")
+    )
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -288,8 +288,7 @@ def price_mismatches(
             diff.cast("decimal(13,2)").alias("price_diff"),
         )
     )
-    ordered = found.orderBy("order_item_id")
-    return ordered.limit(limit) if limit is not None else ordered
+    return found.orderBy("order_item_id").limit(limit) if limit is not None else found
 
 
 def future_dated_orders(orders: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
@@ -298,7 +297,6 @@ def future_dated_orders(orders: DataFrame, as_of: str | _dt.date | None = None)
     return (
         orders.where(day > _as_of(as_of))
         .select(*_tag("DQ7_FUTURE_DATED_ORDER"), "order_id", day.alias("order_date"))
-        .orderBy("order_id")
     )
 
 

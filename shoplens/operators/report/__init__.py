@@ -101,18 +101,21 @@ def monthly_summary(fact: DataFrame) -> DataFrame:
     """Completed revenue, orders, average order value and growth fraction per month.
 
     Months come from fact rows of any status, so a month without Completed orders
-    shows zeros. ``order_count`` sums the first-line flags of Completed rows
-    (the flag is added when the fact lacks it). Growth is a fraction at six
-    places on the nearest earlier month row: NULL first, 0 on a zero base.
+    shows zeros. ``order_count`` sums the first-line flags of Completed rows;
+    on a fact without the flag it counts the distinct Completed orders, which is
+    the same number without sorting the fact by order. Growth is a fraction at
+    six places on the nearest earlier month row: NULL first, 0 on a zero base.
     """
-    if FIRST_LINE not in fact.columns:
-        fact = with_first_line_flag(fact)
+    if FIRST_LINE in fact.columns:
+        orders = F.coalesce(_completed_sum(FIRST_LINE), F.lit(0))
+    else:
+        orders = F.count_distinct(F.when(F.col("status") == COMPLETED, F.col("order_id")))
     per_month = (
         fact.where(F.col("order_month").isNotNull())
         .groupBy(F.col("order_month").alias("month"))
         .agg(
             F.coalesce(_completed_sum("line_total"), _zero_money()).cast(MONEY).alias("completed_revenue"),
-            F.coalesce(_completed_sum(FIRST_LINE), F.lit(0)).cast("bigint").alias("order_count"),
+            orders.cast("bigint").alias("order_count"),
         )
     )
     # One row per month: a bounded table, so one ordered window is fine.
