@@ -1,0 +1,100 @@
+-- management_report_export: the same rows, stated in DuckDB SQL over the raw shop tables.
+SELECT 'raw_data' AS name, CAST((SELECT COUNT(*) FROM (
+WITH fact AS (
+    SELECT i.order_item_id, o.order_id, CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.order_date, '%Y-%m-%d') AS DATE) END AS order_date, o.status, o.customer_id,
+           TRIM(c.full_name, ' ') AS customer_name, TRIM(LOWER(c.city), ' ') AS city,
+           p.product_id, p.product_name, TRIM(LOWER(p.category), ' ') AS category,
+           i.quantity, i.unit_price, CAST(ROUND(i.quantity * i.unit_price, 2) AS DECIMAL(23,2)) AS line_total
+    FROM order_items i
+    JOIN shop_orders o ON o.order_id = i.order_id
+    JOIN customers c ON c.customer_id = o.customer_id
+    JOIN products p ON p.product_id = i.product_id
+)
+SELECT order_item_id, order_id, order_date, strftime(order_date, '%Y-%m') AS order_month, status, customer_id, customer_name, city, product_id, product_name, category, quantity, unit_price, line_total FROM fact
+)) AS BIGINT) AS rows, 'ok' AS status, CAST(NULL AS VARCHAR) AS error
+UNION ALL
+SELECT 'monthly_summary' AS name, CAST((SELECT COUNT(*) FROM (
+WITH fact AS (
+    SELECT i.order_item_id, o.order_id, CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.order_date, '%Y-%m-%d') AS DATE) END AS order_date, o.status, o.customer_id,
+           TRIM(c.full_name, ' ') AS customer_name, TRIM(LOWER(c.city), ' ') AS city,
+           p.product_id, p.product_name, TRIM(LOWER(p.category), ' ') AS category,
+           i.quantity, i.unit_price, CAST(ROUND(i.quantity * i.unit_price, 2) AS DECIMAL(23,2)) AS line_total
+    FROM order_items i
+    JOIN shop_orders o ON o.order_id = i.order_id
+    JOIN customers c ON c.customer_id = o.customer_id
+    JOIN products p ON p.product_id = i.product_id
+), ff AS (
+    SELECT *, CASE WHEN ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY order_item_id) = 1 THEN 1 ELSE 0 END AS first_line
+    FROM fact
+), m AS (
+    SELECT strftime(order_date, '%Y-%m') AS month,
+           COALESCE(SUM(CASE WHEN status = 'Completed' THEN line_total END), 0) AS rev,
+           COALESCE(SUM(CASE WHEN status = 'Completed' THEN first_line ELSE 0 END), 0) AS n
+    FROM ff WHERE order_date IS NOT NULL GROUP BY 1
+), g AS (
+    SELECT *, LAG(rev) OVER (ORDER BY month) AS prev FROM m
+)
+SELECT month,
+       CAST(rev AS DECIMAL(38,2)) AS completed_revenue,
+       CAST(n AS BIGINT) AS order_count,
+       CAST(CASE WHEN n = 0 THEN 0 ELSE CAST(sign(rev) * ((2 * abs(CAST((rev) * 100 AS HUGEINT)) + n) // (2 * n)) AS DOUBLE) / 100 END AS DECIMAL(38,2)) AS avg_order_value,
+       CASE WHEN prev IS NULL THEN NULL WHEN prev = 0 THEN 0.0
+            ELSE CASE WHEN (CAST((prev) * 100 AS HUGEINT)) = 0 OR (CAST((prev) * 100 AS HUGEINT)) IS NULL OR (CAST((rev - prev) * 100 AS HUGEINT)) IS NULL THEN NULL ELSE CAST(sign(CAST((rev - prev) * 100 AS HUGEINT)) * sign(CAST((prev) * 100 AS HUGEINT)) * ((2 * abs(CAST((rev - prev) * 100 AS HUGEINT)) * 1000000 + abs(CAST((prev) * 100 AS HUGEINT))) // (2 * abs(CAST((prev) * 100 AS HUGEINT)))) AS DOUBLE) / 1000000 END END AS mom_growth
+FROM g ORDER BY month
+)) AS BIGINT) AS rows, 'ok' AS status, CAST(NULL AS VARCHAR) AS error
+UNION ALL
+SELECT 'category_summary' AS name, CAST((SELECT COUNT(*) FROM (
+WITH fact AS (
+    SELECT i.order_item_id, o.order_id, CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.order_date, '%Y-%m-%d') AS DATE) END AS order_date, o.status, o.customer_id,
+           TRIM(c.full_name, ' ') AS customer_name, TRIM(LOWER(c.city), ' ') AS city,
+           p.product_id, p.product_name, TRIM(LOWER(p.category), ' ') AS category,
+           i.quantity, i.unit_price, CAST(ROUND(i.quantity * i.unit_price, 2) AS DECIMAL(23,2)) AS line_total
+    FROM order_items i
+    JOIN shop_orders o ON o.order_id = i.order_id
+    JOIN customers c ON c.customer_id = o.customer_id
+    JOIN products p ON p.product_id = i.product_id
+), cr AS (
+    SELECT category, COALESCE(SUM(CASE WHEN status = 'Completed' THEN line_total END), 0) AS revenue
+    FROM fact GROUP BY category
+), tot AS (
+    SELECT SUM(revenue) AS total, COUNT(*) AS n FROM cr
+)
+SELECT category, CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       CASE WHEN total = 0 THEN 0.0 ELSE CASE WHEN (CAST((total) * 100 AS HUGEINT)) = 0 OR (CAST((total) * 100 AS HUGEINT)) IS NULL OR (CAST((revenue) * 100 AS HUGEINT)) IS NULL THEN NULL ELSE CAST(sign(CAST((revenue) * 100 AS HUGEINT)) * sign(CAST((total) * 100 AS HUGEINT)) * ((2 * abs(CAST((revenue) * 100 AS HUGEINT)) * 1000000 + abs(CAST((total) * 100 AS HUGEINT))) // (2 * abs(CAST((total) * 100 AS HUGEINT)))) AS DOUBLE) / 1000000 END END AS revenue_share
+FROM cr, tot
+UNION ALL
+SELECT 'TOTAL', CAST(total AS DECIMAL(38,2)), CAST(NULL AS DOUBLE) FROM tot WHERE n > 0
+)) AS BIGINT) AS rows, 'ok' AS status, CAST(NULL AS VARCHAR) AS error
+UNION ALL
+SELECT 'data_quality_flags' AS name, CAST((SELECT COUNT(*) FROM (
+WITH fact AS (
+    SELECT i.order_item_id, o.order_id, CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.order_date, '%Y-%m-%d') AS DATE) END AS order_date, o.status, o.customer_id,
+           TRIM(c.full_name, ' ') AS customer_name, TRIM(LOWER(c.city), ' ') AS city,
+           p.product_id, p.product_name, TRIM(LOWER(p.category), ' ') AS category,
+           i.quantity, i.unit_price, CAST(ROUND(i.quantity * i.unit_price, 2) AS DECIMAL(23,2)) AS line_total
+    FROM order_items i
+    JOIN shop_orders o ON o.order_id = i.order_id
+    JOIN customers c ON c.customer_id = o.customer_id
+    JOIN products p ON p.product_id = i.product_id
+)
+SELECT order_item_id,
+       CASE WHEN quantity < 0 THEN 'FLAG' ELSE 'ok' END AS negative_quantity,
+       CASE WHEN unit_price IS NULL OR unit_price <= 0 THEN 'FLAG' ELSE 'ok' END AS bad_price
+FROM fact
+)) AS BIGINT) AS rows, 'ok' AS status, CAST(NULL AS VARCHAR) AS error
+UNION ALL
+SELECT 'flag_summary' AS name, CAST((SELECT COUNT(*) FROM (
+WITH fact AS (
+    SELECT i.order_item_id, o.order_id, CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.order_date, '%Y-%m-%d') AS DATE) END AS order_date, o.status, o.customer_id,
+           TRIM(c.full_name, ' ') AS customer_name, TRIM(LOWER(c.city), ' ') AS city,
+           p.product_id, p.product_name, TRIM(LOWER(p.category), ' ') AS category,
+           i.quantity, i.unit_price, CAST(ROUND(i.quantity * i.unit_price, 2) AS DECIMAL(23,2)) AS line_total
+    FROM order_items i
+    JOIN shop_orders o ON o.order_id = i.order_id
+    JOIN customers c ON c.customer_id = o.customer_id
+    JOIN products p ON p.product_id = i.product_id
+)
+SELECT CAST(COUNT(*) FILTER (WHERE quantity < 0) AS BIGINT) AS negative_qty_rows,
+       CAST(COUNT(*) FILTER (WHERE unit_price IS NULL OR unit_price <= 0) AS BIGINT) AS bad_price_rows
+FROM fact
+)) AS BIGINT) AS rows, 'ok' AS status, CAST(NULL AS VARCHAR) AS error

@@ -103,7 +103,7 @@ def start_line_quarantine(spark: SparkSession, folder: str, target: str, trigger
     """
     lines = read_stream(spark, folder, "order_items").select(
         "*",
-        (F.col("quantity") < 0).alias("negative_quantity"),
+        F.coalesce(F.col("quantity") < 0, F.lit(False)).alias("negative_quantity"),
         (F.col("unit_price").isNull() | (F.col("unit_price") <= 0)).alias("bad_price"),
     )
 
