@@ -69,8 +69,12 @@ def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> Data
     """Label every node of a bipartite node--key graph with the smallest node id of its component.
 
     ``memberships`` holds ``(customer_id, link)`` rows. Each round takes the
-    smallest label in each key group, then the smallest label over each node's
-    groups, until no label changes. Labels are checkpointed to the shared
+    smallest label in each key group and gives every node the smallest label
+    over its groups, then lets every node adopt the label of the node its label
+    names (pointer jumping), so a long chain of links collapses in
+    logarithmically many rounds instead of one round per hop. Labels only ever
+    decrease and always name a node of the same component, so the loop ends at
+    the component minimum. Labels are checkpointed to the shared
     ``spark.checkpoint.dir`` every round, so lineage stays short and a lost
     executor only repeats the current round. Returns ``customer_id, component``.
     """
@@ -81,12 +85,23 @@ def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> Data
     for _ in range(max_rounds):
         group_min = edges.join(labels, "customer_id").groupBy("link").agg(F.min("component").alias("gmin"))
         proposed = edges.join(group_min, "link").groupBy("customer_id").agg(F.min("gmin").alias("proposed"))
+        spread = labels.join(proposed, "customer_id", "left").select(
+            "customer_id",
+            "component",
+            F.least("component", F.coalesce("proposed", "component")).alias("spread"),
+        )
+        target = spread.select(F.col("customer_id").alias("spread"), F.col("spread").alias("jumped"))
         updated = (
-            labels.join(proposed, "customer_id", "left")
+            spread.join(target, "spread", "left")
+            .select(
+                "customer_id",
+                F.least("spread", F.coalesce("jumped", "spread")).alias("new_component"),
+                "component",
+            )
             .select(
                 "customer_id",
-                F.least("component", F.coalesce("proposed", "component")).alias("component"),
-                (F.col("proposed") < F.col("component")).alias("_changed"),
+                F.col("new_component").alias("component"),
+                (F.col("new_component") < F.col("component")).alias("_changed"),
             )
             .checkpoint(eager=True)
         )

@@ -231,3 +231,16 @@ def test_fuzzy_pairs_match_brute_force(spark, data_root):
                 if na & neighbours(b) and lev(a, b) <= 2:
                     expected.add((kind, a, b))
     assert got == expected
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # Made-up accounts linked in a chain: 2k and 2k+1 share an e-mail, 2k+1 and 2k+2 a name.
+    n = 64
+    rows = []
+    for j in range(n):
+        name = "solo" if j == 0 else f"name {(j - 1) // 2}"
+        rows.append((1000 + j, name, f"m{j // 2}@x.org", None, "2023-01-01"))
+    t = make_tables(spark, customers=rows)
+    labels = I.connected_components(I._memberships(t.customers), max_rounds=12)
+    got = {r["customer_id"]: r["component"] for r in labels.collect()}
+    assert got == {1000 + j: 1000 for j in range(n)}
