@@ -28,9 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import amount, fold_key, iso_date, month_label
 from shoplens.functions.numeric import MONEY
-from shoplens.operators import quality as Q
 from shoplens.sources.schemas import SHOP_SCHEMAS
-from shoplens.sources.tables import ShopTables, read_table
+from shoplens.sources.tables import read_table
 from shoplens.streaming.tables import VersionedTable, read_stream
 
 COMPLETED = "Completed"
@@ -201,7 +200,115 @@ def category_revenue_result(spark: SparkSession, target: str) -> DataFrame:
     return totals.select("category", F.col("amount").cast(MONEY).alias("revenue")).orderBy("category")
 
 
-# Whole-table results recomputed from landed rows.
+# The scorecard: keyed state that emits only changes of the counts.
+
+SCORECARD_ISSUES = [
+    "Duplicate customers",
+    "Missing emails",
+    "Orphaned order->customer",
+    "Orphaned item->product",
+    "Negative prices",
+    "Negative quantities",
+    "Future-dated orders",
+]
+# Counters that only ever add up are spread over this many state keys, so a
+# common issue never funnels every row through one key.
+COUNTER_SALTS = 64
+_SIGNAL_SCHEMA = "kind string, key string, parent int, child long, row_key long"
+_DELTA_SCHEMA = "issue string, delta long"
+_STATE_SCHEMA = "has_parent boolean, children long"
+
+
+def _signals(spark: SparkSession, folder: str, as_of: str | dt.date) -> DataFrame:
+    """One stream of per-key signals from all four tables.
+
+    ``kind`` is ``account`` (an account, or an order naming it), ``product`` (a
+    product, or a line naming it), ``group`` (an account's normalised name and
+    e-mail) or an issue name for counters that only add up.
+    """
+    def sig(kind, key, parent, child, row_key, where=None):
+        return (kind, key, parent, child, row_key, where)
+
+    day = iso_date("order_date")
+    specs = {
+        "customers": [
+            sig(F.lit("account"), F.col("customer_id").cast("string"), 1, 0, "customer_id"),
+            sig(F.lit("group"), F.concat_ws("\u0001", fold_key("full_name"), F.col("email")), 0, 1, "customer_id",
+                F.col("email").isNotNull()),
+            sig(F.lit("Missing emails"), None, 0, 1, "customer_id", F.col("email").isNull()),
+        ],
+        "products": [
+            sig(F.lit("product"), F.col("product_id").cast("string"), 1, 0, "product_id"),
+            sig(F.lit("Negative prices"), None, 0, 1, "product_id", F.col("unit_price") < 0),
+        ],
+        "shop_orders": [
+            sig(F.lit("account"), F.col("customer_id").cast("string"), 0, 1, "order_id", F.col("customer_id").isNotNull()),
+            sig(F.lit("Orphaned order->customer"), None, 0, 1, "order_id", F.col("customer_id").isNull()),
+            sig(F.lit("Future-dated orders"), None, 0, 1, "order_id", day > _day(as_of)),
+        ],
+        "order_items": [
+            sig(F.lit("product"), F.col("product_id").cast("string"), 0, 1, "order_item_id", F.col("product_id").isNotNull()),
+            sig(F.lit("Orphaned item->product"), None, 0, 1, "order_item_id", F.col("product_id").isNull()),
+            sig(F.lit("Negative quantities"), None, 0, 1, "order_item_id", F.col("quantity") < 0),
+        ],
+    }
+    parts = []
+    for name, signals in specs.items():
+        stream = read_stream(spark, folder, name)
+        for kind, key, parent, child, row_key, where in signals:
+            rows = stream if where is None else stream.where(where)
+            salt = F.pmod(F.xxhash64(F.col(row_key)), F.lit(COUNTER_SALTS)).cast("string")
+            parts.append(
+                rows.select(
+                    kind.alias("kind"),
+                    (key if key is not None else salt).alias("key"),
+                    F.lit(parent).alias("parent"),
+                    F.lit(child).cast("long").alias("child"),
+                )
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _score_changes():
+    """The per-key state update, built here so that it ships to Python workers by value."""
+
+    def score_changes(key, batches, state):
+        """Per-key state update emitting the change of each issue count it causes.
+
+        Accounts and products remember whether the row itself has arrived and how
+        many orders or lines name them: those orders or lines are orphans while it
+        has not. A name-and-e-mail group counts once it holds two accounts. The
+        additive counters simply pass their rows on.
+        """
+        import pandas as pd
+
+        kind = key[0]
+        has_parent, children = (state.get if state.exists else (False, 0))
+        parent = bool(has_parent)
+        child = int(children)
+        new_parent, added = parent, 0
+        for pdf in batches:
+            new_parent = new_parent or bool(pdf["parent"].max() > 0)
+            added += int(pdf["child"].sum())
+        total = child + added
+        if kind == "account" or kind == "product":
+            before = 0 if parent else child
+            after = 0 if new_parent else total
+            issue = "Orphaned order->customer" if kind == "account" else "Orphaned item->product"
+        elif kind == "group":
+            before, after = int(child >= 2), int(total >= 2)
+            issue = "Duplicate customers"
+        else:
+            before, after, issue = 0, added, kind
+        state.update((new_parent, total))
+        delta = after - before
+        if delta:
+            yield pd.DataFrame({"issue": [issue], "delta": [delta]})
+
+    return score_changes
 
 
 def start_quality_scorecard(
@@ -209,35 +316,42 @@ def start_quality_scorecard(
 ) -> StreamingQuery:
     """Keep the seven headline quality counts current while all four tables arrive.
 
-    The four streams are unioned into one query. Each batch lands its rows per
-    table in batch-numbered folders, then recomputes the scorecard over all
-    landed rows, so counts rise and fall as matching rows arrive (an orphan stops
-    being one when its account lands).
+    Every row becomes signals keyed by the account, product or name-and-e-mail
+    group it concerns; a keyed stateful operator (state kept in the query's
+    checkpoint) turns them into changes of the counts, so an orphan stops
+    counting when its account arrives. Each batch adds its changes to the
+    previous scorecard version, so the work per batch follows the batch, not
+    the whole history.
     """
-    parts = [
-        read_stream(spark, folder, name).select(F.lit(name).alias("_table"), F.struct("*").alias(name))
-        for name in SHOP_SCHEMAS
-    ]
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p, allowMissingColumns=True)
-    table = VersionedTable(spark, f"{target}/result")
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def landed(name: str) -> DataFrame:
-        return spark.read.schema(_with_batch(name)).parquet(f"{target}/landed/{name}").drop("batch")
+    changes = _signals(spark, folder, as_of).groupBy("kind", "key").applyInPandasWithState(
+        _score_changes(), _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    table = VersionedTable(spark, f"{target}/result")
+    zero = spark.createDataFrame([(i, 0) for i in SCORECARD_ISSUES], "issue string, count long")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        for name in SHOP_SCHEMAS:
-            rows = batch.where(F.col("_table") == name).select(f"{name}.*")
-            rows.write.mode("overwrite").parquet(f"{target}/landed/{name}/batch={batch_id}")
-        tables = ShopTables(**{name: landed(name) for name in SHOP_SCHEMAS})
-        table.commit(Q.quality_scorecard(tables, as_of), batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        previous = table.latest(before=batch_id)
+        base = zero if previous is None else previous
+        added = batch.groupBy("issue").agg(F.sum("delta").alias("delta"))
+        table.commit(
+            base.join(added, "issue", "left").select(
+                "issue", (F.col("count") + F.coalesce(F.col("delta"), F.lit(0))).cast("bigint").alias("count")
+            ),
+            batch_id,
+        )
 
-    return _start(unioned.writeStream.foreachBatch(process), target, trigger)
+    return _start(changes.writeStream.foreachBatch(merge), target, trigger)
 
 
 def quality_scorecard_result(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, f"{target}/result").read("issue string, count bigint")
+    order = F.array_position(F.array(*[F.lit(i) for i in SCORECARD_ISSUES]), F.col("issue"))
+    return (
+        VersionedTable(spark, f"{target}/result")
+        .read("issue string, count bigint")
+        .orderBy(order)
+    )
 
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "loaded_at"]
