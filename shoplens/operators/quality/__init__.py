@@ -240,21 +240,30 @@ def orphan_item_orders(t: ShopTables) -> DataFrame:
     return lines.agg(F.count(F.lit(1)).cast("bigint").alias("affected_rows"))
 
 
-def invalid_values(t: ShopTables) -> DataFrame:
-    """Negative catalog prices, missing catalog prices and negative line quantities (strict tests)."""
-    prices = t.products.agg(
-        F.count_if(F.col("unit_price") < 0).alias("neg"),
-        F.count_if(F.col("unit_price").isNull()).alias("null"),
+def rule_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Rows of ``df`` breaking each rule, from one aggregation: ``rule, affected_rows``.
+
+    ``rules`` maps a rule name to a condition that is true on a breaking row
+    (NULL counts as passing); every rule gets its row, even with a count of 0.
+    """
+    names = list(rules)
+    counts = df.agg(*[F.count_if(rules[n]).alias(f"_r{i}") for i, n in enumerate(names)])
+    rows = F.array(
+        *[F.struct(F.lit(n).alias("rule"), F.col(f"_r{i}").cast("bigint").alias("affected_rows")) for i, n in enumerate(names)]
     )
-    quantities = t.order_items.agg(F.count_if(F.col("quantity") < 0).alias("neg_qty"))
+    return counts.select(F.inline(rows))
 
-    def row(df: DataFrame, col: str, check: str) -> DataFrame:
-        return df.select(*_tag(check), F.col(col).cast("bigint").alias("affected_rows"))
 
-    return (
-        row(prices, "neg", "DQ5_NEGATIVE_PRICE")
-        .unionByName(row(prices, "null", "DQ5_NULL_PRICE"))
-        .unionByName(row(quantities, "neg_qty", "DQ5_NEGATIVE_QUANTITY"))
+def invalid_values(t: ShopTables) -> DataFrame:
+    """Negative catalog prices, missing catalog prices and negative line quantities (strict tests)."""
+    prices = rule_counts(
+        t.products,
+        {"DQ5_NEGATIVE_PRICE": F.col("unit_price") < 0, "DQ5_NULL_PRICE": F.col("unit_price").isNull()},
+    )
+    quantities = rule_counts(t.order_items, {"DQ5_NEGATIVE_QUANTITY": F.col("quantity") < 0})
+    severity = F.create_map(*[x for k in ("DQ5_NEGATIVE_PRICE", "DQ5_NULL_PRICE", "DQ5_NEGATIVE_QUANTITY") for x in (F.lit(k), F.lit(SEVERITY[k]))])
+    return prices.unionByName(quantities).select(
+        F.col("rule").alias("check_name"), severity[F.col("rule")].alias("severity"), "affected_rows"
     )
 
 
@@ -291,12 +300,16 @@ def price_mismatches(
     return found.orderBy("order_item_id").limit(limit) if limit is not None else found
 
 
+def future_dated(df: DataFrame, date_col: str, as_of: str | _dt.date | None = None) -> DataFrame:
+    """Rows whose strict ISO ``date_col`` is after ``as_of`` (default: today in UTC), date typed."""
+    day = iso_date(date_col)
+    return df.where(day > _as_of(as_of)).withColumn(date_col, day)
+
+
 def future_dated_orders(orders: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
     """Orders whose strict ISO date is after ``as_of`` (default: today in UTC)."""
-    day = iso_date("order_date")
-    return (
-        orders.where(day > _as_of(as_of))
-        .select(*_tag("DQ7_FUTURE_DATED_ORDER"), "order_id", day.alias("order_date"))
+    return future_dated(orders, "order_date", as_of).select(
+        *_tag("DQ7_FUTURE_DATED_ORDER"), "order_id", "order_date"
     )
 
 
