@@ -87,6 +87,10 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.customer_order_summary(_t(spark, folder))
 
 
+def repeat_purchase_share(spark: SparkSession, folder: str) -> DataFrame:
+    return A.repeat_purchase_share(_t(spark, folder))
+
+
 # Data-quality checks
 
 
@@ -217,6 +221,10 @@ def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return R.city_revenue(R.sales_fact(_t(spark, folder)))
 
 
+def category_month_share(spark: SparkSession, folder: str) -> DataFrame:
+    return R.category_month_share(R.sales_fact(_t(spark, folder)))
+
+
 # Loading, writing and exporting
 
 

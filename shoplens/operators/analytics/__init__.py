@@ -438,3 +438,41 @@ def customer_order_summary(t: ShopTables) -> DataFrame:
             F.coalesce(F.col("_known"), F.lit(False)).alias("known_account"),
         )
     )
+
+
+def repeat_purchase_share(t: ShopTables, min_days: int = 2) -> DataFrame:
+    """Per signup cohort: accounts that bought on at least ``min_days`` distinct days, and their share.
+
+    Completed orders of existing accounts with a strict ISO date count; days are
+    deduplicated per account before the join, so a hot account contributes one
+    row per distinct day. ``repeat_pct`` is rounded to one place; the cohort size
+    counts every account of the cohort.
+    """
+    cohorts = _cohorts(t)
+    day = iso_date("order_date")
+    days = (
+        _completed(t.shop_orders)
+        .where(F.col("customer_id").isNotNull() & day.isNotNull())
+        .select("customer_id", day.alias("day"))
+        .distinct()
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("days"))
+        .where(F.col("days") >= min_days)
+    )
+    repeat = days.join(cohorts, "customer_id").groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("repeat_customers")
+    )
+    # One row per signup month: bounded by the calendar.
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (
+        sizes.join(F.broadcast(repeat), "cohort_month", "left")
+        .select(
+            "cohort_month",
+            F.col("cohort_size").cast("bigint").alias("cohort_size"),
+            F.coalesce(F.col("repeat_customers"), F.lit(0)).cast("bigint").alias("repeat_customers"),
+            rounded_ratio(F.coalesce(F.col("repeat_customers"), F.lit(0)), F.col("cohort_size"), 1, factor=100, scale=0).alias(
+                "repeat_pct"
+            ),
+        )
+        .orderBy("cohort_month")
+    )

@@ -213,3 +213,23 @@ def city_revenue(fact: DataFrame) -> DataFrame:
         )
         .orderBy("city")
     )
+
+
+def category_month_share(fact: DataFrame) -> DataFrame:
+    """Each normalised category's share of its month's Completed revenue, from the fact.
+
+    One row per (month, category) with a Completed line and a non-NULL month;
+    ``revenue_share`` is the fraction of the month's revenue at six places, 0
+    when the month's revenue is 0. Month totals come from the per-category rows
+    (bounded by months times categories), not from a second pass over the fact.
+    """
+    per_cell = (
+        fact.where((F.col("status") == COMPLETED) & F.col("order_month").isNotNull())
+        .groupBy("order_month", "category")
+        .agg(F.coalesce(F.sum("line_total"), _zero_money()).cast(MONEY).alias("revenue"))
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("order_month"))
+    share = F.when(month_total == 0, F.lit(0.0)).otherwise(rounded_ratio(F.col("revenue"), month_total, 6))
+    return per_cell.select("order_month", "category", "revenue", share.alias("revenue_share")).orderBy(
+        "order_month", "category"
+    )
