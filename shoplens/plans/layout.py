@@ -28,7 +28,12 @@ def write_clustered(t: ShopTables, target: str, buckets: int = 64) -> tuple[str,
     """
     run = uuid.uuid4().hex[:12]
     orders_name, items_name = f"shoplens_orders_{run}", f"shoplens_items_{run}"
-    orders = t.shop_orders.withColumn("order_month", month_label(iso_date("order_date")))
+    # Hash-partitioning on the bucket key first gives each task exactly one bucket
+    # (the same hash as bucketing), so a month holds one file per bucket instead of
+    # one per task and bucket.
+    orders = t.shop_orders.withColumn("order_month", month_label(iso_date("order_date"))).repartition(
+        buckets, "order_id"
+    )
     (
         orders.write.mode("overwrite")
         .partitionBy("order_month")
@@ -38,7 +43,8 @@ def write_clustered(t: ShopTables, target: str, buckets: int = 64) -> tuple[str,
         .saveAsTable(orders_name)
     )
     (
-        t.order_items.write.mode("overwrite")
+        t.order_items.repartition(buckets, "order_id")
+        .write.mode("overwrite")
         .bucketBy(buckets, "order_id")
         .sortBy("order_id")
         .option("path", f"{target.rstrip('/')}/order_items")

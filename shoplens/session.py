@@ -2,8 +2,8 @@
 
 Dates and timestamps are handled in UTC, adaptive execution re-plans joins and
 partition counts at run time (broadcasting a side only when its measured size is
-under the threshold, splitting skewed partitions of hot keys), and the UI is off
-for batch runs.
+under the threshold, splitting skewed partitions of hot keys), checkpoint files
+are removed once nothing refers to them, and the UI is off for batch runs.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
