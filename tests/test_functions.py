@@ -73,7 +73,7 @@ def test_iso_date_is_strict(spark):
 
 def test_text_keys(spark):
     # Made-up names with tabs, non-breaking and other Unicode spaces.
-    names = [" Ann  Lee ", "\tANN LEE", "ann\u00a0lee ", "Zoë\t Öst", None]
+    names = [" Ann  Lee ", "\tANN LEE", "ann\u00a0lee\u2003", "Zoë\t Öst", None]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     rows = df.select(
         "n", fold_key("n").alias("fold"), strip_whitespace("n").alias("strip"), loose_name_key("n").alias("loose")
@@ -81,6 +81,6 @@ def test_text_keys(spark):
     got = {r["n"]: (r["fold"], r["strip"], r["loose"]) for r in rows}
     assert got[" Ann  Lee "] == ("ann  lee", "Ann  Lee", "ann lee")
     assert got["\tANN LEE"] == ("\tann lee", "ANN LEE", "ann lee")
-    assert got["ann\u00a0lee "] == ("ann\u00a0lee ", "ann\u00a0lee", "ann lee")
+    assert got["ann\u00a0lee\u2003"] == ("ann\u00a0lee\u2003", "ann\u00a0lee", "ann lee")
     assert got["Zoë\t Öst"] == ("zoë\t öst", "Zoë\t Öst", "zoë öst")
     assert got[None] == (None, None, None)
