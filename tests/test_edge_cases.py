@@ -10,6 +10,7 @@ from shoplens.operators import quality as Q
 from shoplens.operators import report as R
 from tests.conftest import make_tables
 
+# Every account, product, order and line below is made up for the tests.
 TS = dt.datetime(2024, 1, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 

@@ -119,7 +119,7 @@ def test_incremental_order_load_keeps_latest_delivery(spark, scratch):
     later = base + dt.timedelta(days=1)
     schema = SHOP_SCHEMAS["shop_orders"]
     first = [(1, 10, "2024-01-01", "Pending", base), (2, 20, "2024/01/02", "Completed", base)]
-    # Order 1 re-sent with a later load, order 2 re-sent with an earlier one, order 1 delivered again as-is.
+    # Made-up deliveries. Order 1 re-sent with a later load, order 2 re-sent with an earlier one, order 1 delivered again as-is.
     second = [(1, 10, "2024-01-01", "Completed", later), (2, 99, "2024-01-02", "Cancelled", base - dt.timedelta(hours=1))]
     third = [(1, 10, "2024-01-01", "Completed", later), (3, None, None, None, base)]
     landing = tempfile.mkdtemp(prefix="shoplens-landing-")
