@@ -128,3 +128,21 @@ def test_incremental_order_load_keeps_latest_delivery(spark, scratch):
         S.start_incremental_order_load(spark, landing, scratch).awaitTermination()
     got = {r["order_id"]: (r["customer_id"], r["order_date"], r["status"]) for r in S.incremental_order_load_result(spark, scratch).collect()}
     assert got == {1: (10, dt.date(2024, 1, 1), "Completed"), 2: (20, None, "Completed"), 3: (None, None, None)}
+
+
+def test_versioned_table_replays_are_idempotent(spark, scratch):
+    from shoplens.streaming.tables import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/t")
+    assert table.latest() is None and table.versions() == []
+    table.commit(spark.createDataFrame([("a", 1)], "k string, v long"), 0)
+    table.commit(spark.createDataFrame([("a", 3)], "k string, v long"), 1)
+    # A replay of batch 1 writes the same version again from the same input.
+    table.commit(spark.createDataFrame([("a", 3)], "k string, v long"), 1)
+    # A partial attempt of batch 2 without its commit marker is not visible.
+    spark.createDataFrame([("a", 99)], "k string, v long").write.parquet(f"{scratch}/t/v={2:012d}")
+    assert table.versions() == [0, 1]
+    assert [tuple(r) for r in table.latest().collect()] == [("a", 3)]
+    assert [tuple(r) for r in table.latest(before=1).collect()] == [("a", 1)]
+    table.commit(spark.createDataFrame([("a", 4)], "k string, v long"), 2)
+    assert [tuple(r) for r in table.read("k string, v long").collect()] == [("a", 4)]
