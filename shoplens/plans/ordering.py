@@ -33,9 +33,11 @@ def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> D
     """
     spark = df.sparkSession
     shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    # Without an explicit count adaptive execution may merge neighbouring range
+    # partitions of a small input; merged partitions stay contiguous in the order
+    # and keep ties together, and the checkpoint pins the ids either way.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return ranged.withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _offsets(ranged: DataFrame, value: str | None) -> DataFrame:
