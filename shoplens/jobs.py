@@ -206,7 +206,7 @@ def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capped_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return R.monthly_summary(R.with_first_line_flag(R.sales_fact(_t(spark, folder), limit=1500)))
+    return R.monthly_summary(R.sales_fact(_t(spark, folder), limit=1500))
 
 
 def capped_category_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,22 +101,22 @@ def monthly_summary(fact: DataFrame) -> DataFrame:
     """Completed revenue, orders, average order value and growth fraction per month.
 
     Months come from fact rows of any status, so a month without Completed orders
-    shows zeros. ``order_count`` sums the first-line flags of Completed rows;
-    on a fact without the flag it counts the distinct Completed orders, which is
-    the same number without sorting the fact by order. Growth is a fraction at
-    six places on the nearest earlier month row: NULL first, 0 on a zero base.
+    shows zeros. ``order_count`` is the number of distinct Completed orders of the
+    month, which is what summing the first-line flags of its Completed rows
+    gives. Lines are first summed per order (an order has one month and one
+    status), so the month totals aggregate one row per order. Growth is a
+    fraction at six places on the nearest earlier month row: NULL first, 0 on a
+    zero base.
     """
-    if FIRST_LINE in fact.columns:
-        orders = F.coalesce(_completed_sum(FIRST_LINE), F.lit(0))
-    else:
-        orders = F.count_distinct(F.when(F.col("status") == COMPLETED, F.col("order_id")))
-    per_month = (
+    per_order = (
         fact.where(F.col("order_month").isNotNull())
-        .groupBy(F.col("order_month").alias("month"))
-        .agg(
-            F.coalesce(_completed_sum("line_total"), _zero_money()).cast(MONEY).alias("completed_revenue"),
-            orders.cast("bigint").alias("order_count"),
-        )
+        .groupBy("order_month", "order_id", "status")
+        .agg(F.sum("line_total").alias("line_total"))
+    )
+    completed = F.col("status") == COMPLETED
+    per_month = per_order.groupBy(F.col("order_month").alias("month")).agg(
+        F.coalesce(_completed_sum("line_total"), _zero_money()).cast(MONEY).alias("completed_revenue"),
+        F.count_if(completed).cast("bigint").alias("order_count"),
     )
     # One row per month: a bounded table, so one ordered window is fine.
     prev = F.lag("completed_revenue").over(Window.orderBy("month"))
