@@ -280,10 +280,15 @@ def purchase_intervals_all(t: ShopTables, min_gaps: int = 3) -> DataFrame:
         .select("customer_id", day.alias("day"))
         .where(F.col("day").isNotNull())
     )
-    per_customer = days.groupBy("customer_id").agg(
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.count_distinct("day").alias("distinct_days"),
+    per_customer = (
+        days.groupBy("customer_id", "day")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+        .groupBy("customer_id")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count(F.lit(1)).alias("distinct_days"),
+        )
     )
     spans = per_customer.select(
         "customer_id",
@@ -412,16 +417,19 @@ def customer_order_summary(t: ShopTables) -> DataFrame:
         .groupBy("order_id")
         .agg(F.sum(amount()).alias("revenue"))
     )
-    per_customer = (
+    # Summed per (customer, day) first: one row per order day (NULL days form one
+    # row), so counting the non-NULL days counts the distinct order days.
+    per_day = (
         orders.join(revenue, "order_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.min("day").alias("first_order_date"),
-            F.max("day").alias("last_order_date"),
-            F.count(F.lit(1)).cast("bigint").alias("completed_orders"),
-            F.count_distinct("day").cast("bigint").alias("order_days"),
-            F.sum("revenue").alias("revenue"),
-        )
+        .groupBy("customer_id", "day")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+    per_customer = per_day.groupBy("customer_id").agg(
+        F.min("day").alias("first_order_date"),
+        F.max("day").alias("last_order_date"),
+        F.sum("orders").cast("bigint").alias("completed_orders"),
+        F.count("day").cast("bigint").alias("order_days"),
+        F.sum("revenue").alias("revenue"),
     )
     known = t.customers.select("customer_id", F.lit(True).alias("_known"))
     return (

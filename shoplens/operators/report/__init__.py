@@ -181,13 +181,21 @@ def flag_summary(flags: DataFrame) -> DataFrame:
 
 
 def monthly_category_revenue(fact: DataFrame) -> DataFrame:
-    """Completed revenue and distinct orders per (month, normalised category) of the fact."""
-    return (
+    """Completed revenue and distinct orders per (month, normalised category) of the fact.
+
+    Lines are first summed per (month, category, order), leaving one row per
+    order in each cell for the order count.
+    """
+    per_order = (
         fact.where((F.col("status") == COMPLETED) & F.col("order_month").isNotNull())
-        .groupBy("order_month", "category")
+        .groupBy("order_month", "category", "order_id")
+        .agg(F.sum("line_total").alias("revenue"))
+    )
+    return (
+        per_order.groupBy("order_month", "category")
         .agg(
-            F.coalesce(F.sum("line_total"), _zero_money()).cast(MONEY).alias("revenue"),
-            F.count_distinct("order_id").cast("bigint").alias("order_count"),
+            F.coalesce(F.sum("revenue"), _zero_money()).cast(MONEY).alias("revenue"),
+            F.count(F.lit(1)).cast("bigint").alias("order_count"),
         )
         .orderBy("order_month", "category")
     )
