@@ -36,58 +36,72 @@ def _t(spark: SparkSession, folder: str):
 
 
 def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per month and the percent change on the previous month present."""
     return A.monthly_revenue_growth(_t(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts with the highest completed lifetime revenue, with rank and share."""
     return A.top_customers(_t(spark, folder))
 
 
 def customer_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account with completed revenue, ranked, with its share of all revenue."""
     return A.customer_revenue_ranking(_t(spark, folder))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each signup-month cohort ordering 0 to 6 months after signing up."""
     return A.cohort_retention(_t(spark, folder))
 
 
 def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention with estimated distinct active accounts."""
     return A.approx_cohort_retention(_t(spark, folder))
 
 
 def category_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per raw category label with running total and cumulative share."""
     return A.category_pareto(_t(spark, folder))
 
 
 def purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen customers with the shortest mean gap between completed order days."""
     return A.purchase_intervals(_t(spark, folder))
 
 
 def purchase_intervals_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean gap between completed order days for every customer with three or more gaps."""
     return A.purchase_intervals_all(_t(spark, folder))
 
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed line count and exact spend per customer for orders in a date range."""
     return A.customer_spend(_t(spark, folder))
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers placing a completed order, per month."""
     return A.monthly_active_customers(_t(spark, folder))
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers placing a completed order, per month."""
     return A.approx_monthly_active_customers(_t(spark, folder))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile completed order value per month."""
     return A.approx_order_value_quantiles(_t(spark, folder))
 
 
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: first and last completed order day, orders, order days and revenue."""
     return A.customer_order_summary(_t(spark, folder))
 
 
 def repeat_purchase_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signup cohort: accounts buying on two or more days, and their share."""
     return A.repeat_purchase_share(_t(spark, folder))
 
 
@@ -95,60 +109,74 @@ def repeat_purchase_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts sharing a normalised name and the same e-mail."""
     return Q.duplicate_customers(_t(spark, folder).customers)
 
 
 def missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and percentage of accounts missing an e-mail and a city."""
     return Q.missing_values(_t(spark, folder).customers)
 
 
 def null_profile_all_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count and share of every column of the four tables."""
     return Q.null_profile_all_columns(_t(spark, folder))
 
 
 def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """City and category labels written several ways."""
     return Q.label_variants(_t(spark, folder))
 
 
 def status_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Order status labels written several ways."""
     return Q.status_label_variants(_t(spark, folder).shop_orders)
 
 
 def orphan_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of missing accounts and lines of missing products."""
     return Q.orphan_counts(_t(spark, folder))
 
 
 def orphan_item_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose order is missing."""
     return Q.orphan_item_orders(_t(spark, folder))
 
 
 def invalid_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative and missing catalog prices and negative quantities."""
     return Q.invalid_values(_t(spark, folder))
 
 
 def price_mismatch_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty lowest-numbered lines charged other than the catalog price."""
     t = _t(spark, folder)
     return Q.price_mismatches(t.order_items, t.products, limit=20)
 
 
 def price_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line charged other than the catalog price."""
     t = _t(spark, folder)
     return Q.price_mismatches(t.order_items, t.products, limit=None)
 
 
 def future_dated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders dated after the reference day."""
     return Q.future_dated_orders(_t(spark, folder).shop_orders, PINNED_AS_OF)
 
 
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven headline data-quality counts."""
     return Q.quality_scorecard(_t(spark, folder), PINNED_AS_OF)
 
 
 def duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of one order repeating product, quantity and price."""
     return Q.duplicate_order_lines(_t(spark, folder).order_items)
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month, orders reaching the warehouse long after their day."""
     return Q.late_arrival_profile(_t(spark, folder).shop_orders)
 
 
@@ -163,14 +191,17 @@ def date_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loose_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate-account groups on loosely folded names and e-mails."""
     return I.loose_duplicate_customers(_t(spark, folder).customers)
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts of one person, as connected components of shared e-mails and name-plus-signup matches."""
     return I.customer_identity_clusters(_t(spark, folder).customers)
 
 
 def fuzzy_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of similar but unequal names or e-mails."""
     return I.fuzzy_duplicate_customers(_t(spark, folder).customers)
 
 
@@ -178,50 +209,62 @@ def fuzzy_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The denormalised line fact table of the management report."""
     return R.sales_fact(_t(spark, folder))
 
 
 def sales_fact_capped(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest 1,500 rows of the line fact table."""
     return R.sales_fact(_t(spark, folder), limit=1500)
 
 
 def first_line_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """The first surviving line of each order in the fact table."""
     return R.first_line_flag(R.sales_fact(_t(spark, folder)))
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue, orders, average order value and growth per month of the fact."""
     return R.monthly_summary(R.sales_fact(_t(spark, folder)))
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and share per normalised category, with a total row."""
     return R.category_summary(R.sales_fact(_t(spark, folder)))
 
 
 def row_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fact line, flags for a negative quantity and a bad charged price."""
     return R.row_quality_flags(R.sales_fact(_t(spark, folder)))
 
 
 def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of flagged fact lines."""
     return R.flag_summary(R.row_quality_flags(R.sales_fact(_t(spark, folder))))
 
 
 def capped_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly summary over the earliest 1,500 fact lines."""
     return R.monthly_summary(R.sales_fact(_t(spark, folder), limit=1500))
 
 
 def capped_category_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The category summary over the earliest 1,500 fact lines."""
     return R.category_summary(R.sales_fact(_t(spark, folder), limit=1500))
 
 
 def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and orders per month and normalised category."""
     return R.monthly_category_revenue(R.sales_fact(_t(spark, folder)))
 
 
 def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue, orders and buying accounts per normalised city."""
     return R.city_revenue(R.sales_fact(_t(spark, folder)))
 
 
 def category_month_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of its month's completed revenue."""
     return R.category_month_share(R.sales_fact(_t(spark, folder)))
 
 
@@ -229,10 +272,12 @@ def category_month_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_retail_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Read and type the four tables, write the typed copies, report rows and bad dates."""
     return load_tables(spark, folder, job_dir(spark, "load_retail_tables"))
 
 
 def write_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four tables to a fresh folder and report rows written."""
     return W.write_tables(_t(spark, folder), job_dir(spark, "write_tables"))
 
 
@@ -245,14 +290,17 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analytics_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five business analyses as CSV datasets with a manifest."""
     return X.analytics_export(_t(spark, folder), job_dir(spark, "analytics_export"))
 
 
 def quality_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the eight quality checks as CSV datasets with a manifest."""
     return X.quality_export(_t(spark, folder), job_dir(spark, "quality_export"), PINNED_AS_OF)
 
 
 def management_report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact once and write the five report datasets with a manifest."""
     return X.management_report_export(_t(spark, folder), job_dir(spark, "management_report_export"))
 
 
@@ -271,42 +319,49 @@ def _run(query) -> None:
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep completed revenue per month current as orders and lines arrive."""
     target = job_dir(spark, "stream_monthly_revenue")
     _run(S.start_monthly_revenue(spark, folder, target))
     return S.monthly_revenue_result(spark, target)
 
 
 def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep completed revenue per category current as orders and lines arrive."""
     target = job_dir(spark, "stream_category_revenue")
     _run(S.start_category_revenue(spark, folder, target))
     return S.category_revenue_result(spark, target)
 
 
 def stream_future_dated_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert once per arriving order dated after the reference day."""
     target = job_dir(spark, "stream_future_dated_alerts")
     _run(S.start_future_dated_alerts(spark, folder, target, PINNED_AS_OF))
     return S.future_dated_alerts_result(spark, target)
 
 
 def stream_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag once each arriving order whose account is missing."""
     target = job_dir(spark, "stream_orphan_orders")
     _run(S.start_orphan_orders(spark, folder, target))
     return S.orphan_orders_result(spark, target)
 
 
 def stream_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Split arriving lines into clean and quarantined tables."""
     target = job_dir(spark, "stream_line_quarantine")
     _run(S.start_line_quarantine(spark, folder, target))
     return S.line_quarantine_result(spark, target)
 
 
 def stream_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the seven quality counts current as all tables arrive."""
     target = job_dir(spark, "stream_quality_scorecard")
     _run(S.start_quality_scorecard(spark, folder, target, PINNED_AS_OF))
     return S.quality_scorecard_result(spark, target)
 
 
 def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge arriving order rows into a typed orders table by order id."""
     target = job_dir(spark, "incremental_order_load")
     _run(S.start_incremental_order_load(spark, folder, target))
     return S.incremental_order_load_result(spark, target)
