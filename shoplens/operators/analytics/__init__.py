@@ -124,12 +124,13 @@ def customer_revenue_ranking(t: ShopTables) -> DataFrame:
 
     ``revenue_rank`` is SQL ``RANK()`` by lifetime revenue descending (ties share
     a rank, NULL revenue last), computed over range partitions so that no single
-    task holds every account. The share is of the sum of all rounded revenues.
+    task holds every account. The share is of the sum of all rounded revenues,
+    which comes from the same pass as the ranks.
     """
-    revenue = account_revenue(t)
-    total = revenue.agg(F.sum("lifetime_revenue")).scalar()
-    ranked = global_rank(revenue, [_revenue_desc()], "revenue_rank")
-    return _with_share(ranked, total).select(
+    ranked = global_rank(
+        account_revenue(t), [_revenue_desc()], "revenue_rank", total_of="lifetime_revenue", total_col="_total"
+    )
+    return _with_share(ranked, F.col("_total")).select(
         "customer_id", "customer_name", "lifetime_revenue", "revenue_rank", "pct_of_total_revenue"
     )
 
@@ -137,21 +138,11 @@ def customer_revenue_ranking(t: ShopTables) -> DataFrame:
 def top_customers(t: ShopTables, n: int = 10) -> DataFrame:
     """The ``n`` accounts with the highest completed lifetime revenue, with rank and share.
 
-    Exactly the first ``n`` rows by rank, then ``customer_id``. The top rows are
-    taken first (a distributed top-k) and ranked afterwards: ranks within a
-    sorted prefix equal global ranks. The share is of all accounts' revenue.
+    Exactly the first ``n`` rows of :func:`customer_revenue_ranking` by rank,
+    then ``customer_id`` (a distributed top-k), so the per-account revenue is
+    computed once for both the ranks and the total.
     """
-    revenue = account_revenue(t)
-    total = revenue.agg(F.sum("lifetime_revenue")).scalar()
-    top = revenue.orderBy(_revenue_desc(), F.col("customer_id").asc()).limit(n)
-    ranked = top.withColumn(
-        "revenue_rank", F.rank().over(Window.orderBy(_revenue_desc())).cast("bigint")
-    )
-    return (
-        _with_share(ranked, total)
-        .select("customer_id", "customer_name", "lifetime_revenue", "revenue_rank", "pct_of_total_revenue")
-        .orderBy("revenue_rank", "customer_id")
-    )
+    return customer_revenue_ranking(t).orderBy("revenue_rank", "customer_id").limit(n)
 
 
 def _cohorts(t: ShopTables) -> DataFrame:
@@ -254,13 +245,12 @@ def category_pareto(t: ShopTables) -> DataFrame:
         .agg(round_money(F.sum("amount")).alias("revenue"))
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last()]
-    total = per_category.agg(F.sum("revenue")).scalar()
-    running = running_sum(per_category, order, "revenue", "running_total")
+    running = running_sum(per_category, order, "revenue", "running_total", total_col="_total")
     return running.select(
         "category",
         "revenue",
         F.col("running_total").cast("decimal(38,2)").alias("running_total"),
-        rounded_ratio(F.col("running_total"), total, 1, factor=100).alias("running_pct_of_total"),
+        rounded_ratio(F.col("running_total"), F.col("_total"), 1, factor=100).alias("running_pct_of_total"),
     ).orderBy(*order)
 
 

@@ -139,27 +139,26 @@ def monthly_summary(fact: DataFrame) -> DataFrame:
 def category_summary(fact: DataFrame) -> DataFrame:
     """Completed revenue and share per category of the fact, then a closing ``TOTAL`` row.
 
-    Categories come from rows of any status (NULL is its own row). Shares are
-    fractions at six places, 0 on a zero total; the ``TOTAL`` row carries the sum
-    and a NULL share. With no fact rows the output is empty.
+    Categories come from rows of any status (NULL is its own row). One
+    ``rollup`` pass gives the category rows and the grand total; shares are
+    fractions at six places, 0 on a zero total, taken over the rolled-up rows
+    (one per category). The ``TOTAL`` row carries the sum and a NULL share. With
+    no fact rows the output is empty.
     """
-    per_category = fact.groupBy("category").agg(
-        F.coalesce(_completed_sum("line_total"), _zero_money()).cast(MONEY).alias("revenue")
+    rolled = fact.rollup("category").agg(
+        F.coalesce(_completed_sum("line_total"), _zero_money()).cast(MONEY).alias("revenue"),
+        F.grouping("category").alias("_is_total"),
     )
-    total = per_category.agg(F.sum("revenue")).scalar()
+    is_total = F.col("_is_total") == 1
+    # One row per category plus the total: bounded by the categories.
+    total = F.max(F.when(is_total, F.col("revenue"))).over(Window.partitionBy())
     share = F.when(total == 0, F.lit(0.0)).otherwise(rounded_ratio(F.col("revenue"), total, 6))
-    rows = per_category.select("category", "revenue", share.alias("revenue_share"), F.lit(0).alias("_last"))
-    total_row = (
-        per_category.agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 0)
-        .select(
-            F.lit("TOTAL").alias("category"),
-            F.col("revenue").cast(MONEY).alias("revenue"),
-            F.lit(None).cast("double").alias("revenue_share"),
-            F.lit(1).alias("_last"),
-        )
-    )
-    return rows.unionByName(total_row).orderBy("_last", "category").drop("_last")
+    return rolled.select(
+        F.when(is_total, F.lit("TOTAL")).otherwise(F.col("category")).alias("category"),
+        "revenue",
+        F.when(is_total, F.lit(None).cast("double")).otherwise(share).alias("revenue_share"),
+        "_is_total",
+    ).orderBy("_is_total", "category").drop("_is_total")
 
 
 def row_quality_flags(fact: DataFrame) -> DataFrame:

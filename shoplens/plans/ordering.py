@@ -45,11 +45,14 @@ def _offsets(ranged: DataFrame, value: str | None) -> DataFrame:
     if value is not None:
         aggs.append(F.sum(value).alias("_part_sum"))
     per_part = ranged.groupBy(_PART).agg(*aggs)
-    # One row per range partition: a bounded table, so a plain window is fine here.
+    # One row per range partition: a bounded table, so plain windows are fine here.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     out = per_part.withColumn("_rows_before", F.coalesce(F.sum("_part_rows").over(before), F.lit(0)))
     if value is not None:
-        out = out.withColumn("_sum_before", F.sum("_part_sum").over(before))
+        everything = Window.partitionBy()
+        out = out.withColumn("_sum_before", F.sum("_part_sum").over(before)).withColumn(
+            "_sum_all", F.sum("_part_sum").over(everything)
+        )
     return out.drop("_part_rows", "_part_sum")
 
 
@@ -58,17 +61,25 @@ def global_rank(
     order: Sequence[Column],
     rank_col: str,
     *,
+    total_of: str | None = None,
+    total_col: str = "total",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``rank_col`` = SQL ``RANK()`` over the global ``order`` (ties share a rank)."""
+    """Add ``rank_col`` = SQL ``RANK()`` over the global ``order`` (ties share a rank).
+
+    With ``total_of`` the grand total of that column over all rows is added as
+    ``total_col``, taken from the per-partition totals, so no second pass over
+    the input is needed.
+    """
     ranged = _ranged(df, order, partitions)
     w = Window.partitionBy(_PART).orderBy(*order)
     local = ranged.withColumn("_local_rank", F.rank().over(w))
-    offsets = _offsets(ranged, None)
+    offsets = _offsets(ranged, total_of)
     ranked = local.join(F.broadcast(offsets), _PART)
-    return ranked.withColumn(
-        rank_col, (F.col("_rows_before") + F.col("_local_rank")).cast("bigint")
-    ).drop(_PART, "_local_rank", "_rows_before")
+    ranked = ranked.withColumn(rank_col, (F.col("_rows_before") + F.col("_local_rank")).cast("bigint"))
+    if total_of is not None:
+        ranked = ranked.withColumnRenamed("_sum_all", total_col).drop("_sum_before")
+    return ranked.drop(_PART, "_local_rank", "_rows_before")
 
 
 def running_sum(
@@ -77,20 +88,25 @@ def running_sum(
     value: str,
     out_col: str,
     *,
+    total_col: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value`` over this row and all rows before it in ``order``.
 
     The frame is by rows, so ``order`` should be total (end it with a unique key)
-    for a deterministic result; tied rows then accumulate one at a time.
+    for a deterministic result; tied rows then accumulate one at a time. With
+    ``total_col`` the grand total of ``value`` is added too.
     """
     ranged = _ranged(df, order, partitions)
     w = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local_sum", F.sum(value).over(w))
     offsets = _offsets(ranged, value)
     summed = local.join(F.broadcast(offsets), _PART)
-    before, local = F.col("_sum_before"), F.col("_local_sum")
-    total = F.when(before.isNull() & local.isNull(), None).otherwise(
-        F.coalesce(before, F.lit(0)) + F.coalesce(local, F.lit(0))
+    before, local_sum = F.col("_sum_before"), F.col("_local_sum")
+    total = F.when(before.isNull() & local_sum.isNull(), None).otherwise(
+        F.coalesce(before, F.lit(0)) + F.coalesce(local_sum, F.lit(0))
     )
-    return summed.withColumn(out_col, total).drop(_PART, "_local_sum", "_rows_before", "_sum_before")
+    summed = summed.withColumn(out_col, total)
+    if total_col is not None:
+        summed = summed.withColumnRenamed("_sum_all", total_col)
+    return summed.drop(_PART, "_local_sum", "_rows_before", "_sum_before", "_sum_all")
