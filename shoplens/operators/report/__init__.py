@@ -51,7 +51,10 @@ def sales_fact(t: ShopTables, limit: int | None = None) -> DataFrame:
     only the earliest lines by order day (NULL first), then line id, are kept.
 
     Orders meet their accounts before they meet the (larger) line table, so the
-    hot counter-sales account is joined at order grain.
+    hot counter-sales account is joined at order grain; lines meet their product
+    first. Either order shuffles the lines twice on a large cluster, and this one
+    leaves the lines as the streamed side of every join, so only the smaller
+    sides are candidates for broadcasting.
     """
     day = iso_date("order_date")
     customers = t.customers.select(
@@ -65,8 +68,8 @@ def sales_fact(t: ShopTables, limit: int | None = None) -> DataFrame:
     products = t.products.select("product_id", "product_name", fold_key("category").alias("category"))
     items = t.order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
     fact = (
-        items.join(orders, "order_id")
-        .join(products, "product_id")
+        items.join(products, "product_id")
+        .join(orders, "order_id")
         .withColumn(
             "line_total", F.round(F.col("quantity") * F.col("unit_price"), 2).cast("decimal(23,2)")
         )
