@@ -313,22 +313,42 @@ def future_dated_orders(orders: DataFrame, as_of: str | _dt.date | None = None)
     )
 
 
+SCORECARD_ISSUES = [
+    "Duplicate customers",
+    "Missing emails",
+    "Orphaned order->customer",
+    "Orphaned item->product",
+    "Negative prices",
+    "Negative quantities",
+    "Future-dated orders",
+]
+
+
+def _issue_rows(df: DataFrame, issues: Mapping[str, str]) -> DataFrame:
+    """The one-row aggregate ``df`` as one ``issue, count`` row per named column."""
+    rows = F.array(
+        *[F.struct(F.lit(issue).alias("issue"), F.col(col).cast("bigint").alias("count")) for issue, col in issues.items()]
+    )
+    return df.select(F.inline(rows))
+
+
 def quality_scorecard(t: ShopTables, as_of: str | _dt.date | None = None) -> DataFrame:
     """Seven headline issue counts, each equal to its detailed check.
 
     ``Duplicate customers`` counts groups, the others rows. Each table is read
-    once: its counts are fused into one aggregation, and the orphan tests ride
-    on a left join to the parent keys (which are unique) with a match marker.
+    once for its counts: the customer groups (name key and e-mail, NULL e-mails
+    grouped apart) give both the duplicate groups and the missing e-mails, and
+    the orphan tests ride on a left join to the parent keys (which are unique)
+    with a match marker.
     """
     as_of_day = _as_of(as_of)
-    dup_groups = (
-        t.customers.where(F.col("email").isNotNull())
-        .groupBy(fold_key("full_name"), "email")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("v"))
-    )
-    customers = t.customers.agg(F.count_if(F.col("email").isNull()).alias("v"))
+    groups = t.customers.groupBy(fold_key("full_name").alias("name_key"), "email").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    customers = groups.agg(
+        F.count_if(F.col("email").isNotNull() & (F.col("n") > 1)).alias("dup"),
+        F.coalesce(F.sum(F.when(F.col("email").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+    )
     known_customers = t.customers.select("customer_id", F.lit(True).alias("_known"))
     orders = (
         t.shop_orders.select("customer_id", "order_date")
@@ -347,24 +367,18 @@ def quality_scorecard(t: ShopTables, as_of: str | _dt.date | None = None) -> Dat
             F.count_if(F.col("quantity") < 0).alias("negative"),
         )
     )
-    products = t.products.agg(F.count_if(F.col("unit_price") < 0).alias("v"))
-
-    def row(df: DataFrame, col: str, issue: str) -> DataFrame:
-        return df.select(F.lit(issue).alias("issue"), F.col(col).cast("bigint").alias("count"))
-
+    products = t.products.agg(F.count_if(F.col("unit_price") < 0).alias("negative"))
     parts = [
-        row(dup_groups, "v", "Duplicate customers"),
-        row(customers, "v", "Missing emails"),
-        row(orders, "orphans", "Orphaned order->customer"),
-        row(items, "orphans", "Orphaned item->product"),
-        row(products, "v", "Negative prices"),
-        row(items, "negative", "Negative quantities"),
-        row(orders, "future", "Future-dated orders"),
+        _issue_rows(customers, {"Duplicate customers": "dup", "Missing emails": "missing"}),
+        _issue_rows(orders, {"Orphaned order->customer": "orphans", "Future-dated orders": "future"}),
+        _issue_rows(items, {"Orphaned item->product": "orphans", "Negative quantities": "negative"}),
+        _issue_rows(products, {"Negative prices": "negative"}),
     ]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    position = F.array_position(F.array(*[F.lit(i) for i in SCORECARD_ISSUES]), F.col("issue"))
+    return out.orderBy(position)
 
 
 def duplicate_order_lines(items: DataFrame) -> DataFrame:
