@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import amount, fold_key, iso_date, month_label
 from shoplens.functions.numeric import MONEY
+from shoplens.operators.quality import SCORECARD_ISSUES
 from shoplens.sources.schemas import SHOP_SCHEMAS
 from shoplens.sources.tables import read_table
 from shoplens.streaming.tables import VersionedTable, read_stream
@@ -202,15 +203,6 @@ def category_revenue_result(spark: SparkSession, target: str) -> DataFrame:
 
 # The scorecard: keyed state that emits only changes of the counts.
 
-SCORECARD_ISSUES = [
-    "Duplicate customers",
-    "Missing emails",
-    "Orphaned order->customer",
-    "Orphaned item->product",
-    "Negative prices",
-    "Negative quantities",
-    "Future-dated orders",
-]
 # Counters that only ever add up are spread over this many state keys, so a
 # common issue never funnels every row through one key.
 COUNTER_SALTS = 64
