@@ -47,6 +47,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._committed: list[int] = []
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
@@ -70,11 +71,23 @@ class VersionedTable:
         return self.spark.read.parquet(self._version_path(candidates[-1]))
 
     def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as version ``version`` (replacing any partial attempt) and mark it done."""
+        """Write ``df`` as version ``version`` (replacing any partial attempt) and mark it done.
+
+        Versions this object committed earlier than the one before ``version``
+        are removed: a replay of ``version`` reads only the newest version before
+        it. Versions written by other runs are never touched.
+        """
         target = self._version_path(version)
         df.write.mode("overwrite").parquet(target)
         fs, p = _fs(self.spark, f"{target}/{_COMMITTED}")
         fs.create(p, True).close()
+        older = [v for v in self._committed if v < version]
+        keep = max(older) if older else None
+        for v in older:
+            if v != keep:
+                old_fs, old_path = _fs(self.spark, self._version_path(v))
+                old_fs.delete(old_path, True)
+        self._committed = [v for v in self._committed if v == keep or v >= version] + [version]
 
     def read(self, schema: str) -> DataFrame:
         """The newest committed version, or an empty table of ``schema``."""

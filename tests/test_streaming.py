@@ -146,3 +146,14 @@ def test_versioned_table_replays_are_idempotent(spark, scratch):
     assert [tuple(r) for r in table.latest(before=1).collect()] == [("a", 1)]
     table.commit(spark.createDataFrame([("a", 4)], "k string, v long"), 2)
     assert [tuple(r) for r in table.read("k string, v long").collect()] == [("a", 4)]
+
+
+def test_versioned_table_removes_only_its_own_old_versions(spark, scratch):
+    from shoplens.streaming.tables import VersionedTable
+
+    one = spark.createDataFrame([("a", 1)], "k string, v long")
+    VersionedTable(spark, f"{scratch}/t").commit(one, 0)  # written by another run
+    table = VersionedTable(spark, f"{scratch}/t")
+    for version in range(1, 5):
+        table.commit(one, version)
+    assert table.versions() == [0, 3, 4]
