@@ -1,4 +1,4 @@
 -- incremental_order_load: the same rows, stated in DuckDB SQL over the raw shop tables.
-SELECT order_id, customer_id, CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS order_date, status, loaded_at
+SELECT order_id, customer_id, CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS order_date, status, CAST(loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS loaded_at
 FROM shop_orders
 QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1
