@@ -159,3 +159,18 @@ def test_queries_run_on_the_odd_tables(spark, data_root):
     for name in ["customer_identity_clusters", "loose_duplicate_customers", "fuzzy_duplicate_customers",
                  "approx_cohort_retention", "approx_monthly_active_customers", "approx_order_value_quantiles"]:
         getattr(jobs, name)(spark, path).collect()
+
+
+def test_id_lists_join_pieces_in_numeric_order(spark):
+    from shoplens.operators.quality import ID_RANGE, grouped_id_lists
+
+    ids = [5, ID_RANGE + 3, 2 * ID_RANGE + 1, 1, -1, -ID_RANGE - 5, 10 * ID_RANGE, ID_RANGE - 1]
+    rows = [("hot", i) for i in ids] + [("single", 7), ("pair", 9), ("pair", 3 * ID_RANGE)]
+    df = spark.createDataFrame(rows, "k string, id bigint")
+    got = {r["k"]: (r["n"], r["ids"]) for r in grouped_id_lists(df, ["k"], "id", count_col="n", ids_col="ids").collect()}
+    assert got == {
+        "hot": (len(ids), ",".join(str(i) for i in sorted(ids))),
+        "pair": (2, f"9,{3 * ID_RANGE}"),
+    }
+    flat = grouped_id_lists(df, ["k"], "id", count_col="n", ids_col="ids", split_hot_groups=False)
+    assert {r["k"]: r["ids"] for r in flat.collect()} == {k: v[1] for k, v in got.items()}
