@@ -134,17 +134,22 @@ def test_order_value_quantiles_within_rank_bounds(spark, data_root):
         assert quantile(vals, 0.89) <= got[m]["p90_order_value"] <= quantile(vals, 0.91)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_distributed_rank_and_running_sum_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,partitions", [(1, 7), (2, 5), (3, None)])
+def test_distributed_rank_and_running_sum_match_brute_force(spark, seed, partitions):
     rng = random.Random(seed)
     rows = [(i, rng.choice([None] + [D(rng.randint(0, 30)) for _ in range(20)])) for i in range(400)]
     df = spark.createDataFrame(rows, "k bigint, v decimal(12,2)")
-    ranked = {r["k"]: r["rank"] for r in global_rank(df, [F.col("v").desc_nulls_last()], "rank", partitions=7).collect()}
+    total = sum(v for _, v in rows if v is not None)
+    ranked = global_rank(df, [F.col("v").desc_nulls_last()], "rank", total_of="v", partitions=partitions).collect()
+    assert {r["total"] for r in ranked} == {total}
+    ranked = {r["k"]: r["rank"] for r in ranked}
     for k, v in rows:
         higher = sum(1 for _, w in rows if w is not None and (v is None or w > v))
         assert ranked[k] == higher + 1
     order = [F.col("v").desc_nulls_last(), F.col("k").asc()]
-    summed = {r["k"]: r["s"] for r in running_sum(df, order, "v", "s", partitions=5).collect()}
+    summed_rows = running_sum(df, order, "v", "s", total_col="t", partitions=partitions).collect()
+    assert {r["t"] for r in summed_rows} == {total}
+    summed = {r["k"]: r["s"] for r in summed_rows}
     ordered = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
     acc, seen = None, False
     for k, v in ordered:
