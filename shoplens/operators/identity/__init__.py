@@ -108,8 +108,8 @@ def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> Data
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:

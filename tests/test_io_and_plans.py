@@ -244,3 +244,11 @@ def test_long_chain_converges_in_few_rounds(spark):
     labels = I.connected_components(I._memberships(t.customers), max_rounds=12)
     got = {r["customer_id"]: r["component"] for r in labels.collect()}
     assert got == {1000 + j: 1000 for j in range(n)}
+
+
+def test_unsettled_components_fail_instead_of_returning_partial_labels(spark):
+    # Made-up accounts forming a chain too long for one round.
+    rows = [(1000 + j, f"name {(j - 1) // 2}" if j else "solo", f"m{j // 2}@x.org", None, "2023-01-01") for j in range(16)]
+    t = make_tables(spark, customers=rows)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        I.connected_components(I._memberships(t.customers), max_rounds=1)
