@@ -174,8 +174,11 @@ def monthly_revenue_result(spark: SparkSession, target: str) -> DataFrame:
 def start_category_revenue(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
     """Keep Completed revenue per normalised category current while orders and lines arrive.
 
-    Orders must name an existing account and lines an existing product (both
-    static reference tables); every quantity counts and each line is rounded to
+    Lines and Completed orders are joined as streams; each micro-batch then sums
+    its matches per (product, account) before meeting the static customers and
+    products tables, so a hot account or best seller is one row by then and the
+    joins run as ordinary batch plans. Orders must name an existing account and
+    lines an existing product; every quantity counts and each line is rounded to
     two places before it is added.
     """
     customers = read_table(spark, folder, "customers").select("customer_id")
@@ -183,17 +186,22 @@ def start_category_revenue(spark: SparkSession, folder: str, target: str, trigge
     orders = (
         read_stream(spark, folder, "shop_orders")
         .where(F.col("status") == COMPLETED)
-        .join(customers, "customer_id", "left_semi")
-        .select(F.col("order_id").alias("o_order_id"))
+        .select(F.col("order_id").alias("o_order_id"), "customer_id")
     )
-    lines = (
-        read_stream(spark, folder, "order_items")
-        .join(products, "product_id")
-        .select("order_id", "category", F.round(amount(), 2).alias("amount"))
+    lines = read_stream(spark, folder, "order_items").select(
+        "order_id", "product_id", F.round(amount(), 2).alias("amount")
     )
-    matched = lines.join(orders, F.col("order_id") == F.col("o_order_id")).select("category", "amount")
+    matched = lines.join(orders, F.col("order_id") == F.col("o_order_id")).select("product_id", "customer_id", "amount")
     table = VersionedTable(spark, f"{target}/result")
-    return _start(matched.writeStream.foreachBatch(_accumulate(table, "category")), target, trigger)
+    add = _accumulate(table, "category")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        per_key = batch.groupBy("product_id", "customer_id").agg(F.sum("amount").alias("amount"))
+        known = per_key.join(customers, "customer_id", "left_semi")
+        per_product = known.groupBy("product_id").agg(F.sum("amount").alias("amount"))
+        add(per_product.join(products, "product_id").select("category", "amount"), batch_id)
+
+    return _start(matched.writeStream.foreachBatch(merge), target, trigger)
 
 
 def category_revenue_result(spark: SparkSession, target: str) -> DataFrame:
