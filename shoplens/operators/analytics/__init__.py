@@ -460,7 +460,7 @@ def repeat_purchase_share(t: ShopTables, min_days: int = 2) -> DataFrame:
     repeat = days.join(cohorts, "customer_id").groupBy("cohort_month").agg(
         F.count(F.lit(1)).alias("repeat_customers")
     )
-    # One row per signup month: bounded by the calendar.
+    # Both sides hold one row per signup month: bounded by the calendar.
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     return (
         sizes.join(F.broadcast(repeat), "cohort_month", "left")
