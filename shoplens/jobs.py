@@ -175,6 +175,11 @@ def duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_order_lines(_t(spark, folder).order_items)
 
 
+def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month, orders and share per status label as stored."""
+    return Q.order_status_mix(_t(spark, folder).shop_orders)
+
+
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per order month, orders reaching the warehouse long after their day."""
     return Q.late_arrival_profile(_t(spark, folder).shop_orders)

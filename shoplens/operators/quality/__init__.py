@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import fold_key, iso_date, month_label, rounded_ratio
@@ -443,3 +443,27 @@ def late_arrival_profile(orders: DataFrame, lag_days: int = 30) -> DataFrame:
         rounded_ratio(F.col("late_orders"), F.col("orders"), 2, factor=100, scale=0).alias("pct_late"),
         floor_days.cast("bigint").alias("max_lag_days"),
     ).orderBy("order_month")
+
+
+def order_status_mix(orders: DataFrame) -> DataFrame:
+    """Per order month, orders and their share per status label exactly as stored.
+
+    Off-label spellings (re-cased, padded) and NULL statuses get rows of their
+    own, so a drifting status feed shows up month by month. Months are the
+    strict ISO order dates; unparsable and NULL dates are left out. ``pct_of_month``
+    is the share of the month's orders in percent at two places.
+    """
+    day = iso_date("order_date")
+    counts = (
+        orders.where(day.isNotNull())
+        .groupBy(month_label(day).alias("order_month"), "status")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
+    )
+    # A month holds one row per distinct status spelling: a small, bounded group.
+    month_total = F.sum("orders").over(Window.partitionBy("order_month"))
+    return counts.select(
+        "order_month",
+        "status",
+        "orders",
+        rounded_ratio(F.col("orders"), month_total, 2, factor=100, scale=0).alias("pct_of_month"),
+    ).orderBy("order_month", "status")
