@@ -84,3 +84,13 @@ def test_text_keys(spark):
     assert got["ann\u00a0lee\u2003"] == ("ann\u00a0lee\u2003", "ann\u00a0lee", "ann lee")
     assert got["Zoë\t Öst"] == ("zoë\t öst", "Zoë\t Öst", "zoë öst")
     assert got[None] == (None, None, None)
+
+
+def test_large_run_conf_scales_with_input():
+    from shoplens.session import large_run_conf
+
+    small = large_run_conf(10 * 1024**3, executor_cores=4, executors=10)
+    big = large_run_conf(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024**2)
