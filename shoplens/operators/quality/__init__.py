@@ -384,18 +384,12 @@ def quality_scorecard(t: ShopTables, as_of: str | _dt.date | None = None) -> Dat
 def duplicate_order_lines(items: DataFrame) -> DataFrame:
     """Lines of one order repeating product, quantity and charged price, as from a double scan.
 
-    NULL matches only NULL in the same column. Groups live inside one order, so
-    their id lists are bounded by the order's size.
+    NULL matches only NULL in the same column. A group's id list is assembled
+    from id ranges, so even an order with very many repeated lines is never
+    sorted in one piece.
     """
     keys = ["order_id", "product_id", "quantity", "unit_price"]
-    groups = grouped_id_lists(
-        items,
-        keys,
-        "order_item_id",
-        count_col="line_count",
-        ids_col="affected_ids",
-        split_hot_groups=False,
-    )
+    groups = grouped_id_lists(items, keys, "order_item_id", count_col="line_count", ids_col="affected_ids")
     return groups.select(*keys, "line_count", "affected_ids")
 
 
