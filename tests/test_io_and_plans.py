@@ -252,3 +252,10 @@ def test_unsettled_components_fail_instead_of_returning_partial_labels(spark):
     t = make_tables(spark, customers=rows)
     with pytest.raises(RuntimeError, match="did not settle"):
         I.connected_components(I._memberships(t.customers), max_rounds=1)
+
+
+def test_load_tables_rejects_a_mistyped_column(spark, scratch):
+    bad = f"{scratch}/mistyped"
+    spark.createDataFrame([("7", "Ann", None, None, None)], "customer_id string, full_name string, email string, city string, signup_date string").write.parquet(f"{bad}/customers.parquet")
+    with pytest.raises(ValueError, match="column customer_id is string, declared bigint"):
+        load_tables(spark, bad, f"{scratch}/out")
