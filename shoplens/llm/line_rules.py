@@ -8,6 +8,8 @@ depleted and rejected, as is one that is too short or repeats itself too much.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +39,14 @@ IF(windows IS NULL OR size(array_distinct(windows)) = size(windows), 0L,
 """
 
 
-def text_measures(documents: DataFrame) -> DataFrame:
-    """The whole row as ``doc``, its ``host`` and text key, and the counts behind the rules.
+def text_measures(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The columns ``carry`` as ``doc``, the row's ``host`` and text key, and the counts behind the rules.
 
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` are longs; a null text has none of each.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = documents.select(
-        F.struct("*").alias("doc"),
+        F.struct(*carry).alias("doc"),
         group_label(F.col("source")).alias("host"),
         F.xxhash64(text).alias("text_hash"),
         F.octet_length(text).alias("text_bytes"),
@@ -97,11 +99,11 @@ def repeated_lines(documents: DataFrame, *, min_documents: int, min_share: float
 
 
 def judge_documents(
-    documents: DataFrame, *, min_documents: int = 10, min_share: float = 0.1, min_left: float = 0.3
+    documents: DataFrame, carry: Sequence[str] | None = None, *, min_documents: int = 10, min_share: float = 0.1, min_left: float = 0.3
 ) -> DataFrame:
     """Judge every whole text of ``documents`` (``doc_id, text, source``; the source is the host).
 
-    Returns each row as ``doc`` with the counts of :func:`text_measures`, ``removed_words``,
+    Returns each row's columns ``carry`` (all if not given) as ``doc``, with the counts of :func:`text_measures`, ``removed_words``,
     ``removed_lines``, ``base_failed`` (under 20 words, or over 30 % of them in repeated
     8-word windows) and ``kept`` (neither that nor less than ``min_left`` of the words left
     once the host's repeated lines are gone). Copies of a text count as one document of the
@@ -112,7 +114,7 @@ def judge_documents(
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
     return (
-        text_measures(documents)
+        text_measures(documents, documents.columns if carry is None else carry)
         .join(removed, ["host", "text_hash", "text_bytes"], "left")
         .drop("host", "text_hash", "text_bytes")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
