@@ -54,7 +54,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Length, repetition and repeated-line rules for all documents."""
-    judged = judge_documents(_table(spark, folder, "documents"))
+    judged = judge_documents(_table(spark, folder, "documents"), ["doc_id"])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc.doc_id", *counts, "base_failed", "kept", "removed_words")
 
@@ -72,7 +72,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The training order of all documents, with small sources raised above their natural share."""
-    return mixing_slots(_table(spark, folder, "documents")).select("doc.doc_id", "doc.source", "stream", "block", "slot", "place")
+    return mixing_slots(_table(spark, folder, "documents").select("doc_id", "source")).select("doc.doc_id", "doc.source", "stream", "block", "slot", "place")
 
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
