@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -16,13 +17,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.llm.bpe_merge import MergeTable, load_tokenizer
 
 #: Control characters that ``str.split`` takes for white space and the tokenizer does not.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 #: Distinct stretches a Python worker remembers between batches, and the longest one.
-REMEMBERED, LONGEST = 400_000, 40
+REMEMBERED, LONGEST = 250_000, 40
 
 
 class BpeCodec:
@@ -37,6 +39,7 @@ class BpeCodec:
         self.pattern = regex.compile(split)
         self.added = added
         self.strings = [strings.get(i, "") for i in range(max(strings) + 1)]
+        self._numbers = list(range(len(self.strings)))  # one object per id, however many words hold it
         self._ids: dict[str, list[int]] = {}
 
     def _stretches(self, text: str) -> list[str]:
@@ -58,7 +61,7 @@ class BpeCodec:
         words = list(map(self.pattern.findall, new))
         rest = list({w for some in words for w in some if w not in ids})
         tokens, bounds = self.table.merge([w.encode() for w in rest])
-        flat, at = tokens.tolist(), bounds.tolist()
+        flat, at = [self._numbers[i] for i in tokens.tolist()], bounds.tolist()
         ids.update((w, flat[at[k] : at[k + 1]]) for k, w in enumerate(rest))
         ids.update((s, list(chain.from_iterable(map(ids.__getitem__, some)))) for s, some in zip(new, words, strict=True))
         out = [list(chain.from_iterable(map(ids.__getitem__, text))) for text in split]
@@ -82,20 +85,19 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     codec = documents.sparkSession.sparkContext.broadcast(BpeCodec(tokenizer_path))
 
-    def code(text: pa.Array) -> pa.Array:
-        ids, decoded = [], []
-        for i in range(0, len(text), 256):
-            part = codec.value.encode(text.slice(i, 256).to_pylist())
-            decoded.append(pa.array([codec.value.decode(i) for i in part], pa.string()))
-            lengths = np.fromiter(map(len, part), np.int64, len(part))
-            flat = np.fromiter(chain.from_iterable(part), np.int32, int(lengths.sum()))
-            ids.append(pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), flat))
-        if not ids:
-            return pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
-
-    coded = F.arrow_udf(code, "struct<ids: array<int>, decoded: string>")(F.col("text").cast("binary"))
-    return documents.select("doc_id", coded.alias("coded")).select("doc_id", "coded.ids", "coded.decoded")
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Results leave in small batches: ids and decoded text take several times the text's memory.
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
+            ids = codec.value.encode(batch.column(1).to_pylist())
+            decoded = pa.array([codec.value.decode(i) for i in ids], pa.string())
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
+            lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), flat)
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], ["doc_id", "ids", "decoded"])
+
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    schema = StructType([texts.schema["doc_id"]]).add("ids", "array<int>").add("decoded", "string")
+    return texts.mapInArrow(code, schema)
 
 
 def token_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
