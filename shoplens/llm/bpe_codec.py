@@ -17,7 +17,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoplens.llm.bpe_merge import MergeTable, load_tokenizer
 
@@ -96,8 +95,8 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], ["doc_id", "ids", "decoded"])
 
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    schema = StructType([texts.schema["doc_id"]]).add("ids", "array<int>").add("decoded", "string")
-    return texts.mapInArrow(code, schema)
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(code, f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def token_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
