@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import loose_name_key, strip_whitespace
 from shoplens.operators.quality import grouped_id_lists
-from shoplens.sources.workspace import shared_root
+from shoplens.plans.components import connected_components
 
 
 def email_key(col: str = "email") -> F.Column:
@@ -65,51 +65,11 @@ def _memberships(customers: DataFrame) -> DataFrame:
     return links.join(shared, "link", "left_semi")
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node of a bipartite node--key graph with the smallest node id of its component.
-
-    ``memberships`` holds ``(customer_id, link)`` rows. Each round takes the
-    smallest label in each key group and gives every node the smallest label
-    over its groups, then lets every node adopt the label of the node its label
-    names (pointer jumping), so a long chain of links collapses in
-    logarithmically many rounds instead of one round per hop. Labels only ever
-    decrease and always name a node of the same component, so the loop ends at
-    the component minimum. Labels are checkpointed to the shared
-    ``spark.checkpoint.dir`` every round, so lineage stays short and a lost
-    executor only repeats the current round. Returns ``customer_id, component``.
-    """
-    spark = memberships.sparkSession
-    shared_root(spark)
-    edges = memberships.checkpoint(eager=True)
-    labels = edges.select("customer_id").distinct().withColumn("component", F.col("customer_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "customer_id").groupBy("link").agg(F.min("component").alias("gmin"))
-        proposed = edges.join(group_min, "link").groupBy("customer_id").agg(F.min("gmin").alias("proposed"))
-        spread = labels.join(proposed, "customer_id", "left").select(
-            "customer_id",
-            "component",
-            F.least("component", F.coalesce("proposed", "component")).alias("spread"),
-        )
-        target = spread.select(F.col("customer_id").alias("spread"), F.col("spread").alias("jumped"))
-        updated = (
-            spread.join(target, "spread", "left")
-            .select(
-                "customer_id",
-                F.least("spread", F.coalesce("jumped", "spread")).alias("new_component"),
-                "component",
-            )
-            .select(
-                "customer_id",
-                F.col("new_component").alias("component"),
-                (F.col("new_component") < F.col("component")).alias("_changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+def account_links(customers: DataFrame) -> DataFrame:
+    """Links ``a, b`` from each account to the smallest account it shares a key with."""
+    memberships = _memberships(customers)
+    smallest = memberships.groupBy("link").agg(F.min("customer_id").alias("b"))
+    return memberships.join(smallest, "link").select(F.col("customer_id").alias("a"), "b").distinct()
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
@@ -121,7 +81,7 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     cluster of two or more: ``customer_id, cluster_id`` (the cluster's smallest
     id) and ``cluster_size``.
     """
-    labels = connected_components(_memberships(customers))
+    labels = connected_components(account_links(customers)).withColumnRenamed("node", "customer_id")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).where(
         F.col("cluster_size") > 1
     )
@@ -138,13 +98,13 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
 _DELETIONS = "transform(sequence(0, length(value)), i -> IF(i = 0, value, concat(substr(value, 1, i - 1), substr(value, i + 1))))"
 
 
-def similar_values(values: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Pairs of distinct, unequal ``value`` strings within Levenshtein ``max_distance``.
+def similar_values(values: DataFrame) -> DataFrame:
+    """All pairs of distinct ``value`` strings that agree after leaving out at most one letter of each.
 
-    Candidates share a single-deletion variant (each value and every string one
-    character shorter), which finds all pairs one edit apart and swaps of
-    neighbours; the edit distance is then verified. Values are deduplicated
-    first, so a value held by many accounts is one row.
+    That covers a letter added, lost or changed, and two neighbours swapped. Such pairs
+    share a single-deletion variant (the value or a string one character shorter), so the
+    join on variants finds every one of them. Values are deduplicated first, so a value
+    held by many accounts is one row.
     """
     distinct = values.where(F.col("value").isNotNull() & (F.length("value") > 0)).distinct()
     variants = distinct.select("value", F.explode(F.array_distinct(F.expr(_DELETIONS))).alias("variant"))
@@ -156,13 +116,11 @@ def similar_values(values: DataFrame, max_distance: int = 2) -> DataFrame:
         .select("value_a", "value_b")
         .distinct()
     )
-    return pairs.withColumn("edit_distance", F.levenshtein("value_a", "value_b")).where(
-        F.col("edit_distance") <= max_distance
-    )
+    return pairs.withColumn("edit_distance", F.levenshtein("value_a", "value_b"))
 
 
-def fuzzy_duplicate_customers(customers: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Candidate pairs of accounts whose loose name keys or e-mail keys are similar but unequal.
+def fuzzy_duplicate_customers(customers: DataFrame) -> DataFrame:
+    """Candidate pairs of accounts whose loose name or e-mail keys agree but for one letter of each.
 
     One row per pair of similar distinct values: ``match_kind`` ('name' or
     'email'), the two values, their edit distance, how many accounts hold each,
@@ -176,7 +134,7 @@ def fuzzy_duplicate_customers(customers: DataFrame, max_distance: int = 2) -> Da
         per_value = holders.groupBy("value").agg(
             F.min("customer_id").alias("first_id"), F.count(F.lit(1)).alias("accounts")
         )
-        pairs = similar_values(per_value.select("value"), max_distance)
+        pairs = similar_values(per_value.select("value"))
         va = per_value.select(F.col("value").alias("value_a"), F.col("first_id").alias("customer_id_a"), F.col("accounts").alias("accounts_a"))
         vb = per_value.select(F.col("value").alias("value_b"), F.col("first_id").alias("customer_id_b"), F.col("accounts").alias("accounts_b"))
         parts.append(
