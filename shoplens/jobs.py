@@ -24,10 +24,6 @@ from shoplens.sources.tables import load_tables, read_shop_tables
 from shoplens.sources.workspace import job_dir
 from shoplens.streaming import jobs as S
 
-# Reference day the date checks are pinned to in reproducible runs.
-PINNED_AS_OF = "2026-01-01"
-
-
 def _t(spark: SparkSession, folder: str):
     return read_shop_tables(spark, folder)
 
@@ -162,12 +158,12 @@ def price_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def future_dated_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders dated after the reference day."""
-    return Q.future_dated_orders(_t(spark, folder).shop_orders, PINNED_AS_OF)
+    return Q.future_dated_orders(_t(spark, folder).shop_orders)
 
 
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Seven headline data-quality counts."""
-    return Q.quality_scorecard(_t(spark, folder), PINNED_AS_OF)
+    return Q.quality_scorecard(_t(spark, folder))
 
 
 def duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +297,7 @@ def analytics_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the eight quality checks as CSV datasets with a manifest."""
-    return X.quality_export(_t(spark, folder), job_dir(spark, "quality_export"), PINNED_AS_OF)
+    return X.quality_export(_t(spark, folder), job_dir(spark, "quality_export"))
 
 
 def management_report_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,7 +336,7 @@ def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def stream_future_dated_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert once per arriving order dated after the reference day."""
     target = job_dir(spark, "stream_future_dated_alerts")
-    _run(S.start_future_dated_alerts(spark, folder, target, PINNED_AS_OF))
+    _run(S.start_future_dated_alerts(spark, folder, target))
     return S.future_dated_alerts_result(spark, target)
 
 
@@ -361,7 +357,7 @@ def stream_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def stream_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the seven quality counts current as all tables arrive."""
     target = job_dir(spark, "stream_quality_scorecard")
-    _run(S.start_quality_scorecard(spark, folder, target, PINNED_AS_OF))
+    _run(S.start_quality_scorecard(spark, folder, target))
     return S.quality_scorecard_result(spark, target)
 
 
@@ -376,15 +372,16 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_retail_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate dirty shop tables as large as the tables in ``folder`` and write them.
+    """Generate dirty shop tables in the likeness of the tables in ``folder`` and write them.
 
-    The row counts of the given customers, products and orders set the scale;
-    the generated tables get the planted defects and are written under the
-    shared job folder. Returns the rows written per table.
+    Names, cities, categories, products and prices are drawn from the given tables,
+    and their row counts set the scale; the generated tables get the planted defects
+    and are written under the shared job folder. Returns the rows written per table.
     """
     t = _t(spark, folder)
     clean = G.generate_retail(
         spark,
+        G.vocabulary_of(t),
         customers=t.customers.count(),
         products=t.products.count(),
         orders=t.shop_orders.count(),

@@ -36,7 +36,7 @@ from shoplens.functions import (
     rounded_ratio,
     strip_spaces,
 )
-from shoplens.plans.ordering import global_rank, running_sum
+from shoplens.plans.ordering import global_rank
 from shoplens.sources.tables import ShopTables
 
 COMPLETED = "Completed"
@@ -138,11 +138,18 @@ def customer_revenue_ranking(t: ShopTables) -> DataFrame:
 def top_customers(t: ShopTables, n: int = 10) -> DataFrame:
     """The ``n`` accounts with the highest completed lifetime revenue, with rank and share.
 
-    Exactly the first ``n`` rows of :func:`customer_revenue_ranking` by rank,
-    then ``customer_id`` (a distributed top-k), so the per-account revenue is
-    computed once for both the ranks and the total.
+    Exactly the first ``n`` rows of :func:`customer_revenue_ranking` by rank, then
+    ``customer_id``: only the kept rows are ranked, since a rank counts the rows above.
     """
-    return customer_revenue_ranking(t).orderBy("revenue_rank", "customer_id").limit(n)
+    revenue = account_revenue(t)
+    total = revenue.agg(F.sum("lifetime_revenue")).scalar()
+    kept = revenue.orderBy(_revenue_desc(), "customer_id").limit(n)
+    ranked = kept.withColumn("revenue_rank", F.rank().over(Window.orderBy(_revenue_desc())).cast("bigint"))
+    return (
+        _with_share(ranked, total)
+        .select("customer_id", "customer_name", "lifetime_revenue", "revenue_rank", "pct_of_total_revenue")
+        .orderBy("revenue_rank", "customer_id")
+    )
 
 
 def _cohorts(t: ShopTables) -> DataFrame:
@@ -203,7 +210,7 @@ def cohort_retention(t: ShopTables, max_month: int = 6) -> DataFrame:
     return _retention(active, cohorts)
 
 
-def approx_cohort_retention(t: ShopTables, max_month: int = 6, rsd: float = 0.01) -> DataFrame:
+def approx_cohort_retention(t: ShopTables, max_month: int = 6, rsd: float = 0.005) -> DataFrame:
     """Cohort retention with HyperLogLog++ estimates of the distinct active accounts.
 
     The set of cells and every cohort size are exact; ``active_customers`` is an
@@ -245,7 +252,14 @@ def category_pareto(t: ShopTables) -> DataFrame:
         .agg(round_money(F.sum("amount")).alias("revenue"))
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last()]
-    running = running_sum(per_category, order, "revenue", "running_total", total_col="_total")
+    # One row per category label: a small table, so plain windows are fine here.
+    upwards = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_category.select(
+        "category",
+        "revenue",
+        F.sum("revenue").over(upwards).alias("running_total"),
+        F.sum("revenue").over(Window.partitionBy()).alias("_total"),
+    )
     return running.select(
         "category",
         "revenue",

@@ -84,13 +84,11 @@ def with_first_line_flag(fact: DataFrame) -> DataFrame:
     """Add ``is_first_line_of_order``: 1 on the lowest surviving line id of each order, else 0.
 
     Lines already dropped from the fact (unknown products or accounts, or a cap)
-    do not count, so summing the flag counts the fact's distinct orders. The
-    lowest line id per order is an aggregate (combined map-side) joined back, so
-    an order with very many lines is never sorted in one task.
+    do not count, so summing the flag counts the fact's distinct orders. An order
+    has a handful of lines, and the fact is already partitioned by order.
     """
-    first_ids = fact.groupBy("order_id").agg(F.min("order_item_id").alias("_first"))
-    flagged = fact.join(first_ids, "order_id")
-    return flagged.withColumn(FIRST_LINE, (F.col("order_item_id") == F.col("_first")).cast("int")).drop("_first")
+    first = F.min("order_item_id").over(Window.partitionBy("order_id"))
+    return fact.withColumn(FIRST_LINE, (F.col("order_item_id") == first).cast("int"))
 
 
 def first_line_flag(fact: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from shoplens.operators import analytics as A
 from shoplens.operators import identity as I
 from shoplens.plans import exports as X
 from shoplens.plans import layout as L
+from shoplens.plans.components import connected_components
 from shoplens.sources import writers as W
 from shoplens.sources.tables import load_tables, read_shop_tables
 from tests.conftest import make_tables
@@ -210,26 +211,18 @@ def test_fuzzy_pairs_match_brute_force(spark, data_root):
         "email": {r[0] for r in t.customers.select(I.email_key()).collect() if r[0]},
     }
 
-    def lev(a, b):
-        prev = list(range(len(b) + 1))
-        for i, ca in enumerate(a, 1):
-            cur = [i]
-            for j, cb in enumerate(b, 1):
-                cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
-            prev = cur
-        return prev[-1]
-
-    def neighbours(v):
-        return {v} | {v[:i] + v[i + 1 :] for i in range(len(v))}
-
-    expected = set()
-    for kind, vals in values.items():
-        vals = sorted(vals)
-        for i, a in enumerate(vals):
-            na = neighbours(a)
-            for b in vals[i + 1 :]:
-                if na & neighbours(b) and lev(a, b) <= 2:
-                    expected.add((kind, a, b))
+    def agree(a, b):
+        """Equal but for at most one letter left out of each, told from the common start and end."""
+        if abs(len(a) - len(b)) > 1:
+            return False
+        start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        end = next((i for i, (x, y) in enumerate(zip(a[::-1], b[::-1])) if x != y), min(len(a), len(b)))
+        a, b = a[start : max(start, len(a) - end)], b[start : max(start, len(b) - end)]
+        return len(a) <= 1 and len(b) <= 1 or a[1:] == b[:-1] or a[:-1] == b[1:]
+
+    expected = {
+        (kind, a, b) for kind, vals in values.items() for a in vals for b in vals if a < b and agree(a, b)
+    }
     assert got == expected
 
 
@@ -241,8 +234,8 @@ def test_long_chain_converges_in_few_rounds(spark):
         name = "solo" if j == 0 else f"name {(j - 1) // 2}"
         rows.append((1000 + j, name, f"m{j // 2}@x.org", None, "2023-01-01"))
     t = make_tables(spark, customers=rows)
-    labels = I.connected_components(I._memberships(t.customers), max_rounds=12)
-    got = {r["customer_id"]: r["component"] for r in labels.collect()}
+    labels = connected_components(I.account_links(t.customers), max_rounds=12)
+    got = {r["node"]: r["component"] for r in labels.collect()}
     assert got == {1000 + j: 1000 for j in range(n)}
 
 
@@ -251,7 +244,7 @@ def test_unsettled_components_fail_instead_of_returning_partial_labels(spark):
     rows = [(1000 + j, f"name {(j - 1) // 2}" if j else "solo", f"m{j // 2}@x.org", None, "2023-01-01") for j in range(16)]
     t = make_tables(spark, customers=rows)
     with pytest.raises(RuntimeError, match="did not settle"):
-        I.connected_components(I._memberships(t.customers), max_rounds=1)
+        connected_components(I.account_links(t.customers), max_rounds=1)
 
 
 def test_load_tables_rejects_a_mistyped_column(spark, scratch):
@@ -259,3 +252,11 @@ def test_load_tables_rejects_a_mistyped_column(spark, scratch):
     spark.createDataFrame([("7", "Ann", None, None, None)], "customer_id string, full_name string, email string, city string, signup_date string").write.parquet(f"{bad}/customers.parquet")
     with pytest.raises(ValueError, match="column customer_id is string, declared bigint"):
         load_tables(spark, bad, f"{scratch}/out")
+
+
+def test_doubles_are_written_whole_and_without_exponent(spark, scratch):
+    values = [1e-12, 1e30, 1.5, -2.5e-7, 1.2345678901234567e19, 0.0, 123456789.125, -1e7]
+    W.write_csv(spark.createDataFrame([(v,) for v in values], "v double"), scratch + "/doubles")
+    texts = [r.v for r in W.read_csv_text(spark, scratch + "/doubles", ["v"]).collect()]
+    assert sorted(map(float, texts)) == sorted(values)
+    assert not any("E" in t for t in texts)
