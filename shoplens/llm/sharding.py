@@ -3,7 +3,7 @@
 Every source is shuffled by a seeded hash, and each of its rows gets the fraction of the
 source that lies before it. Sorting all rows by that fraction interleaves the sources in
 proportion, so any stretch of the order holds each source in its overall share, to within
-a row or two. The order is then cut into stretches of equal length.
+a few rows. The order is then cut into stretches of equal length.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ def stratified_shards(documents: DataFrame, shards: int = 16, *, seed: int = 1)
 
     Returns one row per row: ``doc_id, source, size`` (UTF-8 bytes of the text and one
     more), ``text_crc32, shard, slot`` (place in the shard, from 0). Shard sizes differ by
-    one row at most, and so does the number of rows that a source has in each shard. The
-    order depends only on the seed and the rows. A null text counts as an empty one, and
+    one row at most. A source's rows in two shards differ by no more than one and the number
+    of sources, however large it is. The order depends only on the seed and the rows. A null text counts as an empty one, and
     the rows without a source form a source of their own. Repeated rows keep their own
     places; with fewer rows than shards some shards stay empty.
     """

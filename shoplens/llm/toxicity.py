@@ -98,7 +98,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_noisy_or(
-    bags: list[tuple[np.ndarray, np.ndarray, int]], *, rate: float = 0.1, l1: float = 1e-4, rounds: int = 15, step: int = 64
+    bags: list[tuple[np.ndarray, np.ndarray, int]], *, rate: float = 0.1, l1: float = 1e-4, rounds: int = 40, step: int = 64
 ) -> ToxicityModel:
     """Weights that make the noisy-or of the sentences fit the label of each bag (bins, sentence lengths, label).
 
@@ -108,7 +108,10 @@ def fit_noisy_or(
     for bins, _, _ in bags:
         common[np.unique(bins)] += 1
     common = common >= SEEN_IN
-    weights, squares = np.zeros(2**BITS), np.full(2**BITS, 1e-4)
+    place, known = np.cumsum(common) - 1, [common[bins] for bins, _, _ in bags]
+    bags = [(place[b[k]], _sums(k.astype(float), n).astype(np.int64), y) for (b, n, y), k in zip(bags, known, strict=True)]
+    size = int(common.sum())
+    weights, squares = np.zeros(size), np.full(size, 1e-4)
     base, base_squares = -5.0, 1e-4
     order = np.random.default_rng(7)
     for _ in range(rounds):
@@ -124,14 +127,16 @@ def fit_noisy_or(
             # Slope of the loss by the total: 1 for a clean bag, -p/(1-p) turned around for a toxic one.
             pull = np.where(label == 1, -1 / np.expm1(np.clip(total, 1e-6, 50)), 1.0)
             slope = pull[bag] * np.exp(-_softplus(-z))
-            by_bin = np.bincount(bins, np.repeat(slope, lengths), 2**BITS) * common / len(some)
+            by_bin = np.bincount(bins, np.repeat(slope, lengths), size) / len(some)
             squares += by_bin**2
             pace = rate / np.sqrt(squares)
             weights = weights - pace * by_bin
             weights = np.sign(weights) * np.maximum(np.abs(weights) - pace * l1, 0)
             base_squares += (slope.sum() / len(some)) ** 2
             base -= rate * slope.sum() / len(some) / base_squares**0.5
-    return ToxicityModel(weights, float(base))
+    learned = np.zeros(2**BITS)
+    learned[common] = weights
+    return ToxicityModel(learned, float(base))
 
 
 def fit_toxicity_model(labelled: DataFrame, *, sample_documents: int = 6000) -> ToxicityModel:
