@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import amount, fold_key, iso_date, month_label
 from shoplens.functions.numeric import MONEY
-from shoplens.operators.quality import SCORECARD_ISSUES
+from shoplens.operators.quality import SCORECARD_ISSUES, utc_today
 from shoplens.sources.schemas import SHOP_SCHEMAS
 from shoplens.sources.tables import read_table
 from shoplens.streaming.tables import VersionedTable, read_stream
@@ -46,17 +46,17 @@ def _with_batch(name: str) -> T.StructType:
     return T.StructType(list(SHOP_SCHEMAS[name].fields) + [T.StructField("batch", T.LongType())])
 
 
-def _day(as_of: str | dt.date) -> F.Column:
-    return F.lit(str(as_of)).cast("date")
+def _day(as_of: str | dt.date | None) -> F.Column:
+    return F.lit(str(utc_today() if as_of is None else as_of)).cast("date")
 
 
 # Alerts and flags: stateless filters appended exactly once.
 
 
 def start_future_dated_alerts(
-    spark: SparkSession, folder: str, target: str, as_of: str | dt.date, trigger=None
+    spark: SparkSession, folder: str, target: str, as_of: str | dt.date | None = None, trigger=None
 ) -> StreamingQuery:
-    """Append one alert per arriving order whose strict ISO date is after ``as_of``.
+    """Append one alert per arriving order whose strict ISO date is after ``as_of`` (default: today in UTC).
 
     Alerts are deduplicated on ``order_id`` (state holds alerted ids only) and
     written by the file sink, whose log makes each append exactly once.
@@ -219,7 +219,7 @@ _DELTA_SCHEMA = "issue string, delta long"
 _STATE_SCHEMA = "has_parent boolean, children long"
 
 
-def _signals(spark: SparkSession, folder: str, as_of: str | dt.date) -> DataFrame:
+def _signals(spark: SparkSession, folder: str, as_of: str | dt.date | None) -> DataFrame:
     """One stream of per-key signals from all four tables.
 
     ``kind`` is ``account`` (an account, or an order naming it), ``product`` (a
@@ -312,7 +312,7 @@ def _score_changes():
 
 
 def start_quality_scorecard(
-    spark: SparkSession, folder: str, target: str, as_of: str | dt.date, trigger=None
+    spark: SparkSession, folder: str, target: str, as_of: str | dt.date | None = None, trigger=None
 ) -> StreamingQuery:
     """Keep the seven headline quality counts current while all four tables arrive.
 
