@@ -3,8 +3,6 @@
 from shoplens.functions.dates import iso_date, month_label, month_index
 from shoplens.functions.numeric import (
     amount,
-    as_money,
-    ratio,
     round_money,
     rounded_ratio,
 )
@@ -17,13 +15,11 @@ from shoplens.functions.text import (
 
 __all__ = [
     "amount",
-    "as_money",
     "fold_key",
     "iso_date",
     "loose_name_key",
     "month_index",
     "month_label",
-    "ratio",
     "round_money",
     "rounded_ratio",
     "strip_spaces",

@@ -20,11 +20,6 @@ def amount(quantity: str = "quantity", price: str = "unit_price") -> Column:
     return F.col(quantity) * F.col(price)
 
 
-def as_money(col: Column) -> Column:
-    """Cast to the output money type, ``decimal(38,2)``."""
-    return col.cast(MONEY)
-
-
 def _narrow(col: Column, scale: int) -> Column:
     # Counts fit decimal(18,0); money sums fit decimal(24,2). Narrow operands keep
     # many fractional digits in the quotient (Spark trims the scale of wide ones).
@@ -32,11 +27,6 @@ def _narrow(col: Column, scale: int) -> Column:
     return col.cast(f"decimal({precision},{scale})")
 
 
-def ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
-    """Exact decimal quotient, NULL when the denominator is zero or NULL."""
-    return F.try_divide(_narrow(numerator, scale), _narrow(denominator, scale))
-
-
 def rounded_ratio(
     numerator: Column,
     denominator: Column,

@@ -3,8 +3,8 @@
 Every function here takes ``(spark, folder)`` where ``folder`` holds one Parquet
 dataset per table (``customers.parquet``, ``products.parquet``,
 ``shop_orders.parquet``, ``order_items.parquet``) and returns the query's
-DataFrame with the library's default parameters. Jobs that write datasets place
-them under the cluster's shared checkpoint folder (see
+DataFrame; further arguments have defaults. Jobs that write datasets place them in
+the folder that ``spark.shoplens.target`` names, or else in a fresh one (see
 :mod:`shoplens.sources.workspace`).
 """
 
@@ -12,13 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import accounts as C
 from shoplens.operators import analytics as A
 from shoplens.operators import identity as I
 from shoplens.operators import quality as Q
 from shoplens.operators import report as R
 from shoplens.operators import synth as G
+from shoplens.operators.baskets import product_affinity as affinity_of
+from shoplens.operators.quality.register import defect_register as register_of
 from shoplens.plans import exports as X
 from shoplens.plans import layout as L
+from shoplens.plans.restatement import restate_late_orders
 from shoplens.sources import writers as W
 from shoplens.sources.tables import load_tables, read_shop_tables
 from shoplens.sources.workspace import job_dir
@@ -31,14 +35,14 @@ def _t(spark: SparkSession, folder: str):
 # Business analyses
 
 
-def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue_growth(spark: SparkSession, folder: str, cutoff: str = "2025-12-31") -> DataFrame:
     """Completed revenue per month and the percent change on the previous month present."""
-    return A.monthly_revenue_growth(_t(spark, folder))
+    return A.monthly_revenue_growth(_t(spark, folder), cutoff)
 
 
-def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten accounts with the highest completed lifetime revenue, with rank and share."""
-    return A.top_customers(_t(spark, folder))
+def top_customers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` accounts with the highest completed lifetime revenue, with rank and share."""
+    return A.top_customers(_t(spark, folder), n)
 
 
 def customer_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,9 +75,9 @@ def purchase_intervals_all(spark: SparkSession, folder: str) -> DataFrame:
     return A.purchase_intervals_all(_t(spark, folder))
 
 
-def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+def customer_spend(spark: SparkSession, folder: str, start: str = "2023-06-01", end: str = "2023-12-31") -> DataFrame:
     """Completed line count and exact spend per customer for orders in a date range."""
-    return A.customer_spend(_t(spark, folder))
+    return A.customer_spend(_t(spark, folder), start, end)
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +105,11 @@ def repeat_purchase_share(spark: SparkSession, folder: str) -> DataFrame:
     return A.repeat_purchase_share(_t(spark, folder))
 
 
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought together, with support, confidence and lift of every pair."""
+    return affinity_of(_t(spark, folder))
+
+
 # Data-quality checks
 
 
@@ -156,14 +165,14 @@ def price_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Q.price_mismatches(t.order_items, t.products, limit=None)
 
 
-def future_dated_orders(spark: SparkSession, folder: str) -> DataFrame:
+def future_dated_orders(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Orders dated after the reference day."""
-    return Q.future_dated_orders(_t(spark, folder).shop_orders)
+    return Q.future_dated_orders(_t(spark, folder).shop_orders, as_of)
 
 
-def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scorecard(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     """Seven headline data-quality counts."""
-    return Q.quality_scorecard(_t(spark, folder))
+    return Q.quality_scorecard(_t(spark, folder), as_of)
 
 
 def duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,9 +197,24 @@ def date_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def defect_register(spark: SparkSession, folder: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Every row failing a check, as a work list, with the faultless rows written apart."""
+    return register_of(_t(spark, folder), job_dir(spark, "defect_register"), as_of)
+
+
 # Customer identity
 
 
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person, with the orders and revenue of all accounts of that person."""
+    return C.customer_master(_t(spark, folder), job_dir(spark, "customer_master"))
+
+
+def rfm_segments(spark: SparkSession, folder: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Scores from 1 to 5 for recency, frequency and spend of every buying account."""
+    return C.rfm_segments(_t(spark, folder), as_of)
+
+
 def loose_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate-account groups on loosely folded names and e-mails."""
     return I.loose_duplicate_customers(_t(spark, folder).customers)
@@ -305,10 +329,31 @@ def management_report_export(spark: SparkSession, folder: str) -> DataFrame:
     return X.management_report_export(_t(spark, folder), job_dir(spark, "management_report_export"))
 
 
+def period_review_export(
+    spark: SparkSession,
+    folder: str,
+    start: str = "2024-01-01",
+    end: str = "2024-03-31",
+    cutoff: str = "2024-03-31",
+    n: int = 25,
+    as_of: str = "2024-04-01",
+) -> DataFrame:
+    """Write the main analyses and checks for a period (default: the first quarter of 2024) as CSV datasets."""
+    target = job_dir(spark, "period_review_export")
+    return X.period_review_export(_t(spark, folder), target, start=start, end=end, cutoff=cutoff, n=n, as_of=as_of)
+
+
+def late_order_restatement(
+    spark: SparkSession, folder: str, previous_run: str = "2024-07-01 00:00:00Z", cutoff: str = "2025-12-31"
+) -> DataFrame:
+    """Restate published monthly revenue where orders arrived after the previous run."""
+    return restate_late_orders(_t(spark, folder), job_dir(spark, "late_order_restatement"), previous_run, cutoff)
+
+
 def clustered_spend_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clustered layout of orders and lines, then answer the spend query from it."""
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    orders, items = L.write_clustered(_t(spark, folder), job_dir(spark, "clustered_spend_layout"), buckets)
+    t = _t(spark, folder)
+    orders, items = L.write_clustered(t, job_dir(spark, "clustered_spend_layout"), L.bucket_count(t.order_items.count()))
     return L.clustered_spend(spark, orders, items)
 
 

@@ -219,25 +219,27 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str, parent_key: str |
     return child.join(keys, key, "left_anti")
 
 
-def _count_row(df: DataFrame, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("affected_rows")).select(
-        *_tag(check), "affected_rows"
-    )
+def orphan_total(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The number of :func:`orphan_rows`, as one row ``affected_rows``.
+
+    Rows are counted per key before they meet the parent, so a hot key is a single row by then.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return orphan_rows(per_key, parent, key).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("affected_rows"))
 
 
 def orphan_counts(t: ShopTables) -> DataFrame:
     """Orders whose account is missing and order lines whose product is missing (rows, not keys)."""
-    orders = orphan_rows(t.shop_orders.select("customer_id"), t.customers, "customer_id")
-    items = orphan_rows(t.order_items.select("product_id"), t.products, "product_id")
-    return _count_row(orders, "DQ4_ORPHANED_ORDER_CUSTOMER").unionByName(
-        _count_row(items, "DQ4_ORPHANED_ORDERITEM_PRODUCT")
+    orders = orphan_total(t.shop_orders, t.customers, "customer_id")
+    items = orphan_total(t.order_items, t.products, "product_id")
+    return orders.select(*_tag("DQ4_ORPHANED_ORDER_CUSTOMER"), "affected_rows").unionByName(
+        items.select(*_tag("DQ4_ORPHANED_ORDERITEM_PRODUCT"), "affected_rows")
     )
 
 
 def orphan_item_orders(t: ShopTables) -> DataFrame:
     """Number of order lines whose order is NULL or missing (one row, present when 0)."""
-    lines = orphan_rows(t.order_items.select("order_id"), t.shop_orders, "order_id")
-    return lines.agg(F.count(F.lit(1)).cast("bigint").alias("affected_rows"))
+    return orphan_total(t.order_items, t.shop_orders, "order_id")
 
 
 def rule_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -338,8 +340,8 @@ def quality_scorecard(t: ShopTables, as_of: str | _dt.date | None = None) -> Dat
     ``Duplicate customers`` counts groups, the others rows. Each table is read
     once for its counts: the customer groups (name key and e-mail, NULL e-mails
     grouped apart) give both the duplicate groups and the missing e-mails, and
-    the orphan tests ride on a left join to the parent keys (which are unique)
-    with a match marker.
+    orders and lines are counted per account and product before a left join to the
+    parent keys (which are unique) tells the orphans.
     """
     as_of_day = _as_of(as_of)
     groups = t.customers.groupBy(fold_key("full_name").alias("name_key"), "email").agg(
@@ -349,23 +351,20 @@ def quality_scorecard(t: ShopTables, as_of: str | _dt.date | None = None) -> Dat
         F.count_if(F.col("email").isNotNull() & (F.col("n") > 1)).alias("dup"),
         F.coalesce(F.sum(F.when(F.col("email").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
     )
+    unknown = F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), F.lit(0)).alias("orphans")
     known_customers = t.customers.select("customer_id", F.lit(True).alias("_known"))
     orders = (
-        t.shop_orders.select("customer_id", "order_date")
+        t.shop_orders.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(iso_date("order_date") > as_of_day).alias("future"))
         .join(known_customers, "customer_id", "left")
-        .agg(
-            F.count_if(F.col("_known").isNull()).alias("orphans"),
-            F.count_if(iso_date("order_date") > as_of_day).alias("future"),
-        )
+        .agg(unknown, F.coalesce(F.sum("future"), F.lit(0)).alias("future"))
     )
     known_products = t.products.select("product_id", F.lit(True).alias("_known"))
     items = (
-        t.order_items.select("product_id", "quantity")
+        t.order_items.groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("quantity") < 0).alias("negative"))
         .join(known_products, "product_id", "left")
-        .agg(
-            F.count_if(F.col("_known").isNull()).alias("orphans"),
-            F.count_if(F.col("quantity") < 0).alias("negative"),
-        )
+        .agg(unknown, F.coalesce(F.sum("negative"), F.lit(0)).alias("negative"))
     )
     products = t.products.agg(F.count_if(F.col("unit_price") < 0).alias("negative"))
     parts = [

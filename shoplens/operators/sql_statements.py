@@ -11,6 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 PACKAGES = (
+    "shoplens.operators",
     "shoplens.operators.analytics",
     "shoplens.operators.quality",
     "shoplens.operators.report",

@@ -51,6 +51,25 @@ def quality_export(t: ShopTables, target: str, as_of: str | dt.date | None = Non
     return export_suite(results, target)
 
 
+def period_review_export(
+    t: ShopTables, target: str, *, start: str, end: str, cutoff: str, n: int, as_of: str | dt.date
+) -> DataFrame:
+    """Write the main analyses and checks for one period, each to the folder of its name; return the manifest.
+
+    ``start`` and ``end`` bound the spend per customer, ``cutoff`` the monthly revenue, ``n`` is
+    the length of the customer list and ``as_of`` the day of the date checks.
+    """
+    results = {
+        "monthly_revenue_growth": lambda: A.monthly_revenue_growth(t, cutoff),
+        "top_customers": lambda: A.top_customers(t, n),
+        "customer_spend": lambda: A.customer_spend(t, start, end),
+        "future_dated_orders": lambda: Q.future_dated_orders(t.shop_orders, as_of),
+        "quality_scorecard": lambda: Q.quality_scorecard(t, as_of),
+    }
+    manifest = export_suite([(name, name, build) for name, build in results.items()], target)
+    return manifest.select("name", "rows", "status", "error")
+
+
 def management_report_export(t: ShopTables, target: str, limit: int | None = None) -> DataFrame:
     """Build the report's fact table once and write the five report datasets from it.
 

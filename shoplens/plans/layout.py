@@ -19,6 +19,11 @@ from shoplens.operators.analytics import spend_by_customer
 from shoplens.sources.tables import ShopTables
 
 
+def bucket_count(lines: int, lines_per_bucket: int = 20_000_000) -> int:
+    """Buckets for so many order lines: 8 at least, and well under Spark's limit of 100,000."""
+    return min(50_000, max(8, -(-lines // lines_per_bucket)))
+
+
 def write_clustered(t: ShopTables, target: str, buckets: int = 64) -> tuple[str, str]:
     """Write the orders and lines layouts under ``target``; return their catalog table names.
 

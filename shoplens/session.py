@@ -37,15 +37,15 @@ def build_session(master: str | None = None, app_name: str = "shoplens", **conf:
 def large_run_conf(input_bytes: int, executor_cores: int = 4, executors: int = 1000) -> dict[str, str]:
     """Settings for a run over ``input_bytes`` of shop tables on a large cluster.
 
-    Shuffle partitions are sized so each holds about 256 MB of input at the widest
-    shuffle (never fewer than two waves of tasks over all cores), scans split at
+    There is a shuffle partition for every 2 GB of input, since shuffles carry a few
+    columns of it, and never fewer than two waves of tasks over all cores; scans split at
     256 MB, adaptive execution coalesces small partitions back to the advisory
     size and splits skewed ones, and streaming state lives in RocksDB so the
     keyed state of the streams can exceed memory.
     """
     target = 256 * 1024 * 1024
     cores = executor_cores * executors
-    partitions = max(2 * cores, -(-input_bytes // target))
+    partitions = max(2 * cores, -(-input_bytes // (8 * target)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +56,18 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
 def read_table(spark: SparkSession, folder: str, name: str, *, verify: bool = False) -> DataFrame:
     """Read one shop table with its declared schema.
 
-    With ``verify`` the stored schema is checked first (a footer read, no scan),
-    so a missing or mistyped column fails the job instead of reading as NULL.
+    With ``verify`` the stored schema of every file is checked first (footer reads, no
+    scan), so a missing or mistyped column fails the job instead of reading as NULL.
     """
     declared = SHOP_SCHEMAS[name]
     path = table_path(folder, name)
     if verify:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        stored = spark.read.parquet(path)
+        check_schema(stored.schema, declared, name)
+        files = [unquote(file) for file in stored.inputFiles()]
+        with ThreadPoolExecutor(16) as pool:
+            for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
+                check_schema(schema, declared, name)
     return spark.read.schema(declared).parquet(path)
 
 

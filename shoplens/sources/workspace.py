@@ -1,19 +1,21 @@
 """Where jobs put the datasets they write.
 
-Jobs that write (exports, layouts, streams) place their output under the
-cluster's shared checkpoint folder, ``spark.checkpoint.dir``, which every
+Jobs that write (exports, layouts, streams) place their output in the folder that the
+session setting ``spark.shoplens.target`` names, or else under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``, which every
 executor can reach. Only a local session without that setting gets a fresh
 scratch folder of its own; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+#: The session setting that names the folder for written output.
+TARGET = "spark.shoplens.target"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
@@ -30,23 +32,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A fresh folder for one run of ``job`` under the shared root."""
-    run = run_id or uuid.uuid4().hex
-    return f"{shared_root(spark)}/shoplens/{job}/{run}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None when it is a remote URI."""
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    if "://" in path:
-        return None
-    return path
-
+def job_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` writes: its folder under ``spark.shoplens.target``, or a fresh one under the shared root.
 
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder when the path is local; remote stores need no folders."""
-    p = local_path(path)
-    if p is not None:
-        os.makedirs(p, exist_ok=True)
+    With a target of its own, a rerun replaces the earlier output and a stream goes on
+    where it stopped.
+    """
+    target = spark.conf.get(TARGET, None)
+    if target:
+        return f"{target.rstrip('/')}/{job}"
+    return f"{shared_root(spark)}/shoplens/{job}/{uuid.uuid4().hex}"

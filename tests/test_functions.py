@@ -92,5 +92,5 @@ def test_large_run_conf_scales_with_input():
     small = large_run_conf(10 * 1024**3, executor_cores=4, executors=10)
     big = large_run_conf(100 * 1024**4)
     assert int(small["spark.sql.shuffle.partitions"]) == 80
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (2 * 1024**3)
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 1024**2)

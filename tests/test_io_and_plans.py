@@ -113,10 +113,16 @@ def test_clustered_layout_answers_spend_without_shuffling_the_join(spark, data_r
     got = L.clustered_spend(spark, orders, items)
     expected = A.customer_spend(t)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
-    plan = got._jdf.queryExecution().sparkPlan().toString()
-    assert "PartitionFilters: [isnotnull(order_month" in plan
-    join_side = plan.split("SortMergeJoin")[1] if "SortMergeJoin" in plan else ""
-    assert "Exchange hashpartitioning(order_id" not in join_side
+    assert "PartitionFilters: [isnotnull(order_month" in plan_text(got)
+    # With broadcasts off, the join must still find both sides dealt by order_id.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(L.clustered_spend(spark, orders, items))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning(customer_id" in plan
+    assert "Exchange hashpartitioning(order_id" not in plan
 
 
 def test_filters_reach_the_parquet_scan(spark, data_root):
