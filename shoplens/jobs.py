@@ -20,6 +20,7 @@ from shoplens.operators import report as R
 from shoplens.operators import synth as G
 from shoplens.operators.baskets import product_affinity as affinity_of
 from shoplens.operators.quality.register import defect_register as register_of
+from shoplens.operators.reorder import reorder_likelihood as likelihood_of
 from shoplens.plans import exports as X
 from shoplens.plans import layout as L
 from shoplens.plans.restatement import restate_late_orders
@@ -215,6 +216,12 @@ def rfm_segments(spark: SparkSession, folder: str, as_of: str = "2026-01-01") ->
     return C.rfm_segments(_t(spark, folder), as_of)
 
 
+def reorder_likelihood(spark: SparkSession, folder: str, cut_day: str = "2024-06-01", horizon: int = 90) -> DataFrame:
+    """The predicted chance that each past buyer orders again soon after the cut day, beside what happened."""
+    target = job_dir(spark, "reorder_likelihood")
+    return likelihood_of(_t(spark, folder).shop_orders, target, cut_day, horizon)
+
+
 def loose_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate-account groups on loosely folded names and e-mails."""
     return I.loose_duplicate_customers(_t(spark, folder).customers)

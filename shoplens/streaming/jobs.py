@@ -11,8 +11,8 @@ already processed are neither lost nor counted twice. Appending sinks rely on th
 file sink's exactly-once log or on batch-numbered folders rewritten whole on a
 replay; updating sinks use :class:`VersionedTable`.
 
-Rows may arrive in any order and late rows are never dropped, so the joins keep
-state without a watermark: state grows with the distinct orders and lines seen
+Rows may arrive in any order and late rows are never dropped, so state is kept
+without a watermark: it grows with the distinct orders and keys seen
 (see the notes on state size in the README).
 """
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from shoplens.functions.numeric import MONEY
 from shoplens.operators.quality import SCORECARD_ISSUES, utc_today
 from shoplens.sources.schemas import SHOP_SCHEMAS
 from shoplens.sources.tables import read_table
-from shoplens.streaming.tables import VersionedTable, read_stream
+from shoplens.streaming.tables import VersionedTable, latest_totals, read_stream, start_totals
 
 COMPLETED = "Completed"
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
@@ -77,21 +78,35 @@ def future_dated_alerts_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_orphan_orders(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
-    """Append each arriving order whose account is NULL or missing from the customers table."""
+    """Flag each arriving order whose account is NULL or missing from the customers table, once.
+
+    Each batch looks up its distinct account ids and then picks the orders of the unknown
+    ones, so a busy account costs one lookup. The flags of a batch land in a folder named
+    by its batch id, rewritten whole if the batch is replayed.
+    """
     customers = read_table(spark, folder, "customers").select("customer_id")
-    flagged = (
-        read_stream(spark, folder, "shop_orders")
-        .select("order_id", "customer_id")
-        .join(customers, "customer_id", "left_anti")
-        .select("order_id", "customer_id")
-        .dropDuplicates(["order_id"])
-    )
-    writer = flagged.writeStream.format("parquet").option("path", f"{target}/orphans").outputMode("append")
-    return _start(writer, target, trigger)
+    orders = read_stream(spark, folder, "shop_orders").select("order_id", "customer_id")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        named = batch.where(F.col("customer_id").isNotNull())
+        unknown = named.select("customer_id").distinct().join(customers, "customer_id", "left_anti")
+        orphans = named.join(unknown, "customer_id", "left_semi").unionByName(batch.where(F.col("customer_id").isNull()))
+        if batch_id:
+            flagged = _orphans(spark, target).where(F.col("batch") < batch_id).select("order_id")
+            orphans = orphans.join(flagged, "order_id", "left_anti")
+        orphans.dropDuplicates(["order_id"]).select("order_id", "customer_id").write.mode("overwrite").parquet(
+            f"{target}/orphans/batch={batch_id}"
+        )
+
+    return _start(orders.writeStream.foreachBatch(land), target, trigger)
+
+
+def _orphans(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema("order_id bigint, customer_id bigint, batch bigint").parquet(f"{target}/orphans")
 
 
 def orphan_orders_result(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema("order_id bigint, customer_id bigint").parquet(f"{target}/orphans")
+    return _orphans(spark, target).drop("batch")
 
 
 def start_line_quarantine(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
@@ -109,7 +124,7 @@ def start_line_quarantine(spark: SparkSession, folder: str, target: str, trigger
 
     def land(batch: DataFrame, batch_id: int) -> None:
         failing = F.coalesce(F.col("negative_quantity") | F.col("bad_price"), F.lit(False))
-        batch = batch.withColumn("_fails", failing)
+        batch = batch.withColumn("_fails", failing).persist()  # both tables come from one read
         batch.where(~F.col("_fails")).select(*SHOP_SCHEMAS["order_items"].names).write.mode("overwrite").parquet(
             f"{target}/clean/batch={batch_id}"
         )
@@ -147,28 +162,33 @@ def start_monthly_revenue(
 ) -> StreamingQuery:
     """Keep Completed revenue per month current while orders and lines arrive.
 
-    Counted orders (Completed, strict ISO date on or before ``cutoff``) and
-    counted lines (quantity above 0) are joined as streams, so a line may arrive
-    before or after its order; each micro-batch adds its matches to the month
-    totals.
+    Counted orders (Completed, strict ISO date on or before ``cutoff``) and counted
+    lines (quantity above 0) may arrive in any order. State holds one running total per
+    order instead of its lines, and each batch logs the totals that it changed.
     """
     day = iso_date("order_date")
     orders = (
         read_stream(spark, folder, "shop_orders")
         .where((F.col("status") == COMPLETED) & (day <= F.lit(cutoff).cast("date")))
-        .select(F.col("order_id").alias("o_order_id"), month_label(day).alias("month"))
+        .select("order_id", month_label(day).alias("month"), F.lit(None).cast(MONEY).alias("amount"), F.lit(0).alias("line"))
     )
-    lines = read_stream(spark, folder, "order_items").where(F.col("quantity") > 0).select(
-        "order_id", amount().alias("amount")
+    lines = (
+        read_stream(spark, folder, "order_items")
+        .where(F.col("quantity") > 0)
+        .select("order_id", F.lit(None).cast("string").alias("month"), amount().cast(MONEY).alias("amount"), F.lit(1).alias("line"))
     )
-    matched = lines.join(orders, F.col("order_id") == F.col("o_order_id")).select("month", "amount")
-    table = VersionedTable(spark, f"{target}/result")
-    return _start(matched.writeStream.foreachBatch(_accumulate(table, "month")), target, trigger)
+    totals = orders.unionByName(lines).groupBy("order_id").agg(
+        F.max("month").alias("month"), F.sum("amount").cast(MONEY).alias("amount"), F.sum("line").alias("lines")
+    )
+    return _start(start_totals(totals, f"{target}/totals"), target, trigger)
 
 
 def monthly_revenue_result(spark: SparkSession, target: str) -> DataFrame:
-    totals = VersionedTable(spark, f"{target}/result").read(f"month string, amount {MONEY}")
-    return totals.select("month", F.round("amount", 2).cast(MONEY).alias("revenue")).orderBy("month")
+    schema = f"order_id bigint, month string, amount {MONEY}, lines bigint"
+    totals = latest_totals(spark, f"{target}/totals", ["order_id"], schema)
+    sold = totals.where(F.col("month").isNotNull() & (F.col("lines") > 0))
+    revenue = F.round(F.sum("amount"), 2).cast(MONEY)
+    return sold.groupBy("month").agg(revenue.alias("revenue")).orderBy("month")
 
 
 def start_category_revenue(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
@@ -209,148 +229,80 @@ def category_revenue_result(spark: SparkSession, target: str) -> DataFrame:
     return totals.select("category", F.col("amount").cast(MONEY).alias("revenue")).orderBy("category")
 
 
-# The scorecard: keyed state that emits only changes of the counts.
+# The scorecard: per-key totals in native state, from which the counts follow.
 
-# Counters that only ever add up are spread over this many state keys, so a
-# common issue never funnels every row through one key.
-COUNTER_SALTS = 64
-_SIGNAL_SCHEMA = "kind string, key string, parent int, child long, row_key long"
-_DELTA_SCHEMA = "issue string, delta long"
-_STATE_SCHEMA = "has_parent boolean, children long"
+_SIGNALS = "kind string, key string, parent boolean, children bigint"
+_KEYED_ISSUES = {
+    "account": "Orphaned order->customer",
+    "product": "Orphaned item->product",
+    "group": "Duplicate customers",
+}
 
 
-def _signals(spark: SparkSession, folder: str, as_of: str | dt.date | None) -> DataFrame:
-    """One stream of per-key signals from all four tables.
+def _signal(kind: str, key: F.Column | None = None, *, parent: bool = False, where: F.Column | None = None) -> F.Column:
+    """What one row says of ``key``: that it exists (``parent``), or that one more row names it."""
+    signal = F.struct(
+        F.lit(kind).alias("kind"),
+        (F.lit("") if key is None else key.cast("string")).alias("key"),
+        F.lit(parent).alias("parent"),
+        F.lit(0 if parent else 1).cast("bigint").alias("children"),
+    )
+    return signal if where is None else F.when(where, signal)
 
-    ``kind`` is ``account`` (an account, or an order naming it), ``product`` (a
-    product, or a line naming it), ``group`` (an account's normalised name and
-    e-mail) or an issue name for counters that only add up.
-    """
-    def sig(kind, key, parent, child, row_key, where=None):
-        return (kind, key, parent, child, row_key, where)
 
-    day = iso_date("order_date")
-    specs = {
+def start_quality_scorecard(
+    spark: SparkSession, folder: str, target: str, as_of: str | dt.date | None = None, trigger=None
+) -> StreamingQuery:
+    """Keep the seven headline quality counts current while all four tables arrive.
+
+    Every row signals something about the account, product or name-and-e-mail group it
+    concerns, or about an issue that only adds up. Signals are summed per key before they
+    meet the state, so a busy key is one row per task; each batch logs the keys it changed.
+    """
+    account, product, email = F.col("customer_id"), F.col("product_id"), F.col("email")
+    signals = {
         "customers": [
-            sig(F.lit("account"), F.col("customer_id").cast("string"), 1, 0, "customer_id"),
-            sig(F.lit("group"), F.concat_ws("\u0001", fold_key("full_name"), F.col("email")), 0, 1, "customer_id",
-                F.col("email").isNotNull()),
-            sig(F.lit("Missing emails"), None, 0, 1, "customer_id", F.col("email").isNull()),
+            _signal("account", account, parent=True),
+            _signal("group", F.concat_ws("\u0001", fold_key("full_name"), email), where=email.isNotNull()),
+            _signal("Missing emails", where=email.isNull()),
         ],
         "products": [
-            sig(F.lit("product"), F.col("product_id").cast("string"), 1, 0, "product_id"),
-            sig(F.lit("Negative prices"), None, 0, 1, "product_id", F.col("unit_price") < 0),
+            _signal("product", product, parent=True),
+            _signal("Negative prices", where=F.col("unit_price") < 0),
         ],
         "shop_orders": [
-            sig(F.lit("account"), F.col("customer_id").cast("string"), 0, 1, "order_id", F.col("customer_id").isNotNull()),
-            sig(F.lit("Orphaned order->customer"), None, 0, 1, "order_id", F.col("customer_id").isNull()),
-            sig(F.lit("Future-dated orders"), None, 0, 1, "order_id", day > _day(as_of)),
+            _signal("account", account, where=account.isNotNull()),
+            _signal("Orphaned order->customer", where=account.isNull()),
+            _signal("Future-dated orders", where=iso_date("order_date") > _day(as_of)),
         ],
         "order_items": [
-            sig(F.lit("product"), F.col("product_id").cast("string"), 0, 1, "order_item_id", F.col("product_id").isNotNull()),
-            sig(F.lit("Orphaned item->product"), None, 0, 1, "order_item_id", F.col("product_id").isNull()),
-            sig(F.lit("Negative quantities"), None, 0, 1, "order_item_id", F.col("quantity") < 0),
+            _signal("product", product, where=product.isNotNull()),
+            _signal("Orphaned item->product", where=product.isNull()),
+            _signal("Negative quantities", where=F.col("quantity") < 0),
         ],
     }
-    parts = []
-    for name, signals in specs.items():
-        stream = read_stream(spark, folder, name)
-        for kind, key, parent, child, row_key, where in signals:
-            rows = stream if where is None else stream.where(where)
-            salt = F.pmod(F.xxhash64(F.col(row_key)), F.lit(COUNTER_SALTS)).cast("string")
-            parts.append(
-                rows.select(
-                    kind.alias("kind"),
-                    (key if key is not None else salt).alias("key"),
-                    F.lit(parent).alias("parent"),
-                    F.lit(child).cast("long").alias("child"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _score_changes():
-    """The per-key state update, built here so that it ships to Python workers by value."""
-
-    def score_changes(key, batches, state):
-        """Per-key state update emitting the change of each issue count it causes.
-
-        Accounts and products remember whether the row itself has arrived and how
-        many orders or lines name them: those orders or lines are orphans while it
-        has not. A name-and-e-mail group counts once it holds two accounts. The
-        additive counters simply pass their rows on.
-        """
-        import pandas as pd
-
-        kind = key[0]
-        has_parent, children = (state.get if state.exists else (False, 0))
-        parent = bool(has_parent)
-        child = int(children)
-        new_parent, added = parent, 0
-        for pdf in batches:
-            new_parent = new_parent or bool(pdf["parent"].max() > 0)
-            added += int(pdf["child"].sum())
-        total = child + added
-        if kind == "account" or kind == "product":
-            before = 0 if parent else child
-            after = 0 if new_parent else total
-            issue = "Orphaned order->customer" if kind == "account" else "Orphaned item->product"
-        elif kind == "group":
-            before, after = int(child >= 2), int(total >= 2)
-            issue = "Duplicate customers"
-        else:
-            before, after, issue = 0, added, kind
-        state.update((new_parent, total))
-        delta = after - before
-        if delta:
-            yield pd.DataFrame({"issue": [issue], "delta": [delta]})
-
-    return score_changes
-
-
-def start_quality_scorecard(
-    spark: SparkSession, folder: str, target: str, as_of: str | dt.date | None = None, trigger=None
-) -> StreamingQuery:
-    """Keep the seven headline quality counts current while all four tables arrive.
-
-    Every row becomes signals keyed by the account, product or name-and-e-mail
-    group it concerns; a keyed stateful operator (state kept in the query's
-    checkpoint) turns them into changes of the counts, so an orphan stops
-    counting when its account arrives. Each batch adds its changes to the
-    previous scorecard version, so the work per batch follows the batch, not
-    the whole history.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    changes = _signals(spark, folder, as_of).groupBy("kind", "key").applyInPandasWithState(
-        _score_changes(), _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    streams = [read_stream(spark, folder, name).select(F.inline(F.array(*of_row))) for name, of_row in signals.items()]
+    totals = (
+        reduce(DataFrame.unionByName, streams)
+        .where(F.col("kind").isNotNull())
+        .groupBy("kind", "key")
+        .agg(F.max("parent").alias("parent"), F.sum("children").alias("children"))
     )
-    table = VersionedTable(spark, f"{target}/result")
-    zero = spark.createDataFrame([(i, 0) for i in SCORECARD_ISSUES], "issue string, count long")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = table.latest(before=batch_id)
-        base = zero if previous is None else previous
-        added = batch.groupBy("issue").agg(F.sum("delta").alias("delta"))
-        table.commit(
-            base.join(added, "issue", "left").select(
-                "issue", (F.col("count") + F.coalesce(F.col("delta"), F.lit(0))).cast("bigint").alias("count")
-            ),
-            batch_id,
-        )
-
-    return _start(changes.writeStream.foreachBatch(merge), target, trigger)
+    return _start(start_totals(totals, f"{target}/totals"), target, trigger)
 
 
 def quality_scorecard_result(spark: SparkSession, target: str) -> DataFrame:
-    order = F.array_position(F.array(*[F.lit(i) for i in SCORECARD_ISSUES]), F.col("issue"))
+    """The counts: orders and lines of keys that never arrived, groups of two or more, and plain sums."""
+    totals = latest_totals(spark, f"{target}/totals", ["kind", "key"], _SIGNALS)
+    kind, children = F.col("kind"), F.col("children")
+    found = F.when(kind == "group", (children >= 2).cast("bigint")).when(~F.col("parent"), children).otherwise(0)
+    names = F.create_map(*(F.lit(x) for pair in _KEYED_ISSUES.items() for x in pair))
+    counts = totals.groupBy(F.coalesce(names[kind], kind).alias("issue")).agg(F.sum(found).alias("found"))
+    issues = spark.createDataFrame(list(enumerate(SCORECARD_ISSUES)), "place int, issue string")
     return (
-        VersionedTable(spark, f"{target}/result")
-        .read("issue string, count bigint")
-        .orderBy(order)
+        issues.join(counts, "issue", "left")
+        .orderBy("place")
+        .select("issue", F.coalesce("found", F.lit(0)).cast("bigint").alias("count"))
     )
 
 

@@ -11,6 +11,7 @@ a crash therefore rewrites the same version from the same inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import SHOP_SCHEMAS
 from shoplens.sources.tables import table_path
@@ -95,3 +96,26 @@ class VersionedTable:
         if df is None:
             return self.spark.createDataFrame([], schema)
         return df
+
+
+def start_totals(totals: DataFrame, path: str):
+    """A writer that adds each batch's changed rows of ``totals``, an aggregated stream, to the log under ``path``.
+
+    Every batch has a folder of its own, rewritten whole if the batch is replayed, so a
+    small batch writes only the keys it touched.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return totals.writeStream.outputMode("update").foreachBatch(land)
+
+
+def latest_totals(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row per ``keys`` of the log that :func:`start_totals` keeps; ``schema`` names its columns."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(f"{schema}, batch bigint").parquet(path)
+    rest = [c for c in log.columns if c not in (*keys, "batch")]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("row")).select(*keys, "row.*")
