@@ -6,6 +6,10 @@ documents on the cluster. The weights are then fitted on a bounded sample, with
 follow-the-regularised-leader steps under an elastic-net penalty that leaves most of
 them zero, and a temperature fitted on a part kept aside turns the scores into
 probabilities that mean what they say.
+
+Those probabilities only choose among the languages taught: a text in another one often gets
+a chance near 1 as well. Whether a text is in a taught language at all is told by how usual
+its three-letter runs are in the language that they fit best.
 """
 
 from __future__ import annotations
@@ -25,6 +29,11 @@ SIZES = (1, 2, 3)
 #: Feature values of a text sum to about this before the document frequencies weigh in.
 SCALE = 20.0
 UNKNOWN = "und"
+#: A text is in no taught language if its three-letter runs are, in the geometric mean, rarer by more than this
+#: factor (as a natural logarithm) than those of the usual text in the language that they fit best.
+STRANGENESS = 3.0
+#: Texts of a language that must be kept aside before it gets a limit.
+LEAST_ASIDE = 5
 
 
 def _document_bins(texts: list[bytes | None]) -> Iterator[np.ndarray]:
@@ -36,6 +45,15 @@ def _document_bins(texts: list[bytes | None]) -> Iterator[np.ndarray]:
             yield grams[:, a - 1 : b].ravel()
 
 
+def _letter_runs(texts: list[bytes | None]) -> Iterator[np.ndarray]:
+    """The bins of the three-letter runs around each letter of every text."""
+    for portion in in_portions(texts):
+        run = LetterRun(portion)
+        grams = run.grams(3, BITS)
+        for a, b in zip(run.starts, run.ends, strict=True):
+            yield grams[a - 1 : b - 1][run.letters[a:b] != SPACE]
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, seen = np.zeros(2**BITS, np.int64), np.zeros(2**BITS, bool)
     for batch in batches:
@@ -48,17 +66,17 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each labelled text as its bins and their shares."""
+    """Each labelled text as its bins and their shares, and the same for its three-letter runs alone."""
     for batch in batches:
-        bins, shares = [], []
-        for of_text in _document_bins(batch.column(2).to_pylist()):
-            found, times = np.unique(of_text, return_counts=True)
-            bins.append(found)
-            shares.append((times / of_text.size).astype(np.float32))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(bins, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))],
-            ["key", "lang", "bins", "shares"],
-        )
+        columns = []
+        for bins_of in (_document_bins, _letter_runs):
+            bins, shares = [], []
+            for of_text in bins_of(batch.column(2).to_pylist()):
+                found, times = np.unique(of_text, return_counts=True)
+                bins.append(found)
+                shares.append((times / max(1, of_text.size)).astype(np.float32))
+            columns += [pa.array(bins, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["key", "lang", "bins", "shares", "runs", "run_shares"])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -107,12 +125,38 @@ def fit_temperature(scores: np.ndarray, truth: np.ndarray) -> float:
     return min(np.geomspace(0.05, 20, 121), key=loss) if truth.size else 1.0
 
 
+def fit_usage(rows: list[tuple[np.ndarray, np.ndarray, int]], aside: list[tuple[np.ndarray, np.ndarray, int]], languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """How usual each three-letter run is per language (logarithms), and the least mean that a text must reach.
+
+    ``rows`` and ``aside`` are (bins, shares, language index). A language with fewer than
+    :data:`LEAST_ASIDE` texts in ``aside`` has no limit.
+    """
+    usage, texts = np.zeros((2**BITS, languages)), np.zeros(languages)
+    for bins, shares, lang in rows:
+        usage[bins, lang] += shares
+        texts[lang] += 1
+    usage = np.log(0.999 * usage / np.maximum(texts, 1) + 0.001 / 2**BITS).astype(np.float32)
+    fits: list[list[float]] = [[] for _ in range(languages)]
+    for bins, shares, lang in aside:
+        if bins.size:
+            fits[lang].append(float(shares @ usage[bins, lang]))
+    return usage, np.array([np.median(f) - STRANGENESS if len(f) >= LEAST_ASIDE else -np.inf for f in fits])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, their weight per bin (document frequencies and temperature included)."""
+    """Languages, their weight per bin (document frequencies and temperature included), and the results of :func:`fit_usage`."""
 
     languages: list[str]
     weights: np.ndarray
+    usage: np.ndarray
+    limits: np.ndarray
+
+    def covers(self, texts: list[bytes | None]) -> Iterator[bool]:
+        """Whether each text is in one of the languages; without any, whether it holds a letter."""
+        for runs in _letter_runs(texts):
+            fit = self.usage[runs].mean(axis=0) if runs.size else None
+            yield fit is not None and bool(fit.max() >= self.limits[fit.argmax()])
 
     def predict(self, texts: list[bytes | None]) -> Iterator[tuple[str, float]]:
         """The likeliest language of each text and its probability; ``und`` and 0 where there is no letter."""
@@ -144,7 +188,7 @@ def fit_language_model(labelled: DataFrame, *, sample_documents: int = 4000) ->
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([UNKNOWN], np.zeros((2**BITS, 1)))
+        return LanguageModel([UNKNOWN], np.zeros((2**BITS, 1)), np.zeros((2**BITS, 1)), np.array([-np.inf]))
     frequencies = np.zeros(2**BITS)
     counted = rows.select("text").mapInArrow(_document_frequencies, "bin bigint, documents bigint")
     for r in counted.groupBy("bin").agg(F.sum("documents").alias("n")).collect():
@@ -156,7 +200,7 @@ def fit_language_model(labelled: DataFrame, *, sample_documents: int = 4000) ->
         F.col("lang"),
     )
     sampled = rows.where(F.pmod("key", F.lit(2**20)) < share * 2**20).limit(2 * sample_documents)
-    table = sampled.mapInArrow(_features, "key bigint, lang string, bins array<int>, shares array<float>").toArrow()
+    table = sampled.mapInArrow(_features, "key bigint, lang string, bins array<int>, shares array<float>, runs array<int>, run_shares array<float>").toArrow()
     table = table.sort_by([("key", "ascending"), ("lang", "ascending")])
     index = {lang: i for i, lang in enumerate(languages)}
     examples = [
@@ -167,7 +211,12 @@ def fit_language_model(labelled: DataFrame, *, sample_documents: int = 4000) ->
     weights = fit_weights([e for i, e in enumerate(examples) if i % 5 or not aside], len(languages))
     scores = np.array([values @ weights[bins] for bins, values, _ in aside]).reshape(-1, len(languages))
     temperature = fit_temperature(scores, np.array([lang for *_, lang in aside], np.int64))
-    return LanguageModel(languages, weights * rarity[:, None] / temperature)
+    runs = [
+        (bins.values.to_numpy(), shares.values.to_numpy(), index[lang.as_py()])
+        for lang, bins, shares in zip(table["lang"], table["runs"], table["run_shares"], strict=True)
+    ]
+    usage, limits = fit_usage([r for i, r in enumerate(runs) if i % 5 or not aside], runs[::5] if aside else [], len(languages))
+    return LanguageModel(languages, weights * rarity[:, None] / temperature, usage, limits)
 
 
 def predicted_language(documents: DataFrame, model: LanguageModel, text: str = "text"):
@@ -184,6 +233,19 @@ def predicted_language(documents: DataFrame, model: LanguageModel, text: str = "
     return F.arrow_udf(predict, "struct<lang_pred: string, score: double>")(F.col(text).cast("binary"))
 
 
+def in_taught_language(documents: DataFrame, model: LanguageModel, text: str = "text"):
+    """A column that is true where the whole text in column ``text`` is in a language of ``model``.
+
+    A model without languages lets every text pass that holds a letter.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.array(list(shared.value.covers(texts.to_pylist())), pa.bool_())
+
+    return F.arrow_udf(judge, "boolean")(F.col(text).cast("binary"))
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The language of every whole text: ``doc_id, lang_pred, score``.
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm.bpe_codec import encode_and_decode, token_digests
 from shoplens.llm.language_id import fit_language_model, identify_languages
 from shoplens.llm.license_scan import scan_licenses
@@ -186,6 +187,20 @@ def test_held_out_languages_are_recognised(spark, odd, none):
     assert identify_languages(odd, fit_language_model(none)).where("lang_pred = 'und'").count() == odd.count()
 
 
+def test_only_documents_in_taught_languages_go_on(spark):
+    rng = np.random.default_rng(4)
+    letters = {"aa": list("abcde"), "bb": list("vwxyz"), "cc": list("klmno")}
+
+    def text(lang):
+        return " ".join("".join(rng.choice(letters[lang], 5)) for _ in range(40))
+
+    rows = [(i, text(lang), lang if lang != "cc" else None, None) for i, lang in enumerate(["aa", "bb", "cc"] * 100)]
+    docs = documents(spark, [*rows, (300, "12345 !!!", None, None)])
+    assert {r.doc_id for r in corpus_pipeline.language(spark, docs, "").collect()} == {i for i, _, lang, _ in rows if lang}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.language(spark, unlabelled, "").collect()} == set(range(300))
+
+
 def test_offending_sentences_are_found_from_document_labels(spark, odd, none):
     rng = np.random.default_rng(2)
     words = [f"{a}{b}ter" for a in "bcdfghjklm" for b in "aeiou"]
