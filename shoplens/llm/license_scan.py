@@ -1,8 +1,8 @@
 """Recognising licences by their sentences.
 
 Licence texts are made of standard sentences. Every sentence of a document is normalised
-and, if it holds the words of a known licence sentence, stands for that sentence's
-identifier. A licence is then an ordered run of identifiers. Rules are tried in order, the
+and stands for the identifiers of all known licence sentences whose words it holds, in the
+order in which they stand there: notices often join two with a comma. A licence is then an ordered run of identifiers. Rules are tried in order, the
 most specific first, and a run that one rule has explained is not used again, so that a
 BSD notice with three clauses is not also reported as one with two.
 """
@@ -10,6 +10,7 @@ BSD notice with three clauses is not also reported as one with two.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -92,28 +93,28 @@ def scan_licenses(
     ``licenses`` lists the rules that match, in the order of ``rules`` and each name once;
     ``sentence_ids`` the known sentences as they stand in the text; ``unknown_sentences``
     counts others that speak of licensing, for a person to look at. A sentence ends at
-    ``. ! ? ; :`` before white space or at an empty line, and a comment's line breaks and
-    asterisks don't split it; a line that a known sentence fills stands for itself. Null
+    ``. ! ? ; :`` before white space (not at the ``v.`` of a version) or at a line without
+    words, such as an empty one or a lone comment mark; other line breaks and comment marks
+    don't split it. Where the words of two known sentences overlap, the one that starts first
+    counts, and of those that start together the one that ``sentences`` lists first. Null
     and empty texts have none. Repeated rows are scanned one by one, other columns are
     ignored, and an empty table gives an empty result.
     """
-    known = F.from_json(
-        F.lit(json.dumps([{"id": i, "words": f" {w} "} for i, w in sentences.items()])), "array<struct<id: string, words: string>>"
-    )
+    known = F.from_json(F.lit(json.dumps({w: i for i, w in reversed(sentences.items())})), "map<string, string>")
+    any_known = F.lit(f"(?<= )({'|'.join(map(re.escape, sentences.values()))})(?= )")
     steps = F.from_json(
         F.lit(json.dumps([{"name": n, "run": f" {'  '.join(ids)} "} for n, ids in rules])), "array<struct<name: string, run: string>>"
     )
-    ends = r"(?<=[.!?;:])\s+|\n\s*\n"
+    ends = r"(?<=[.!?;:])(?<!\bv\.)\s+|\n[^\p{L}\p{N}]*\n"
     # Most texts hold no cue at all, and are done with one search.
     about = F.when(F.lower("text").rlike(CUES), F.filter(F.split(F.lower("text"), ends), lambda s: s.rlike(CUES)))
     plain = F.transform(about, lambda s: F.concat(F.lit(" "), F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")), F.lit(" ")))
     cued = documents.select("doc_id", F.coalesce(plain, F.array().cast("array<string>")).alias("plain"))
-    # The first known sentence wins: the table lists full sentences before mere names.
-    marks = F.transform("plain", lambda s: F.get(F.filter(known, lambda k: s.contains(k["words"])), F.lit(0))["id"])
+    marks = F.transform("plain", lambda s: F.transform(F.regexp_extract_all(s, any_known), lambda words: known[words]))
     marked = cued.select("doc_id", marks.alias("marks")).select(
         "doc_id",
-        F.filter("marks", lambda m: m.isNotNull()).alias("sentence_ids"),
-        F.size(F.filter("marks", lambda m: m.isNull())).alias("unknown_sentences"),
+        F.flatten("marks").alias("sentence_ids"),
+        F.size(F.filter("marks", lambda m: F.size(m) == 0)).alias("unknown_sentences"),
     )
     start = F.struct(
         F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" ")).alias("rest"), F.array().cast("array<string>").alias("names")

@@ -148,6 +148,46 @@ def test_licences_are_told_by_their_sentences(spark, odd, none):
     assert scan_licenses(odd).where(F.size("licenses") > 0).count() == 0 and scan_licenses(none).count() == 0
 
 
+def test_standard_notices_with_two_sentences_in_one(spark):
+    gnu = (
+        "    This program is free software: you can redistribute it and/or modify\n"
+        "    it under the terms of the GNU {}General Public License as published by\n"
+        "    the Free Software Foundation, either version 3 of the License, or\n"
+        "    (at your option) any later version.\n\n"
+        "    This program is distributed in the hope that it will be useful,\n"
+        "    but WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+        "    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n"
+        "    GNU {}General Public License for more details.\n"
+    )
+    apache = (
+        'Licensed under the Apache License, Version 2.0 (the "License");\n'
+        "you may not use this file except in compliance with the License.\n"
+        "You may obtain a copy of the License at\n\n"
+        "    http://www.apache.org/licenses/LICENSE-2.0\n\n"
+        "Unless required by applicable law or agreed to in writing, software\n"
+        'distributed under the License is distributed on an "AS IS" BASIS,\n'
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.\n"
+    )
+    mpl = (
+        "This Source Code Form is subject to the terms of the Mozilla Public\n"
+        "License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.\n"
+    )
+    notices = {
+        "GPL-3.0-or-later": gnu.format("", ""),
+        "LGPL-3.0-or-later": gnu.format("Lesser ", "Lesser "),
+        "AGPL-3.0-or-later": gnu.format("Affero ", "Affero "),
+        "Apache-2.0": apache,
+        "MPL-2.0": mpl,
+    }
+    marked = [(name, "".join(mark + line for line in text.splitlines(True))) for name, text in notices.items() for mark in ("", " * ", "# ", "// ")]
+    docs = documents(spark, [(i, text, None, None) for i, (_, text) in enumerate(marked)])
+    assert {r.doc_id: r.licenses for r in scan_licenses(docs).collect()} == {i: [name] for i, (name, _) in enumerate(marked)}
+    lone = scan_licenses(documents(spark, [(1, "/*\n" + "".join(f" * {x}".rstrip() + "\n" for x in apache.split("\n")), None, None)])).first()
+    assert lone.licenses == ["Apache-2.0"]
+    assert lone.sentence_ids == ["apache-grant", "apache-comply", "apache-copy", "apache-warranty"]
+
+
 def test_near_copies_equal_brute_force(spark, odd, none):
     rng = np.random.default_rng(5)
     words = [f"w{k}" for k in range(500)]
