@@ -17,6 +17,8 @@ from shoplens.llm.numbering import group_label
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 8
+#: Lines with fewer words ("Thanks.", "Chapter 2") recur by chance, more often the larger the host is.
+SHORT_LINE = 4
 
 
 def _line_hash(line: Column) -> Column:
@@ -76,8 +78,9 @@ def text_measures(documents: DataFrame, carry: Sequence[str]) -> DataFrame:
 def repeated_lines(documents: DataFrame, *, min_documents: int, min_share: float) -> DataFrame:
     """What each distinct text of a host loses: ``host, text_hash, text_bytes, removed_words, removed_lines``.
 
-    A line goes if at least ``min_documents`` distinct texts of the host and more than
-    ``min_share`` of them hold it. ``removed_lines`` are the hashes of the lines that go;
+    A line goes if at least ``min_documents`` distinct texts of the host hold it, however
+    many the host has. A line of fewer than :data:`SHORT_LINE` words must also stand in more
+    than ``min_share`` of them. ``removed_lines`` are the hashes of the lines that go;
     texts that lose none have no row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -91,10 +94,15 @@ def repeated_lines(documents: DataFrame, *, min_documents: int, min_share: float
         .where("words > 0")
         .distinct()
     )
-    per_text = lines.groupBy(*key, "line").agg(F.sum("words").alias("words"))
-    spread = per_text.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= min_documents)
+    per_text = lines.groupBy(*key, "line").agg(F.sum("words").alias("words"), F.min("words").alias("line_words"))
+    spread = (
+        per_text.groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("line_words").alias("line_words"))
+        .where(F.col("documents") >= min_documents)
+    )
     hosts = texts.select(*key).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    over = spread.join(hosts, "host").where(F.col("documents") > F.col("host_documents") * min_share).select("host", "line")
+    common = (F.col("line_words") >= SHORT_LINE) | (F.col("documents") > F.col("host_documents") * min_share)
+    over = spread.join(hosts, "host").where(common).select("host", "line")
     return per_text.join(over, ["host", "line"]).groupBy(*key).agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
 
 

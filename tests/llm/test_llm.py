@@ -121,6 +121,16 @@ def test_repeated_lines_go_and_depleted_documents_are_rejected(spark, odd, none)
     assert (counts.n_words, counts.n_repeat_words, counts.kept) == (3001, 3000, False)
 
 
+def test_a_footer_goes_however_large_its_host_is(spark):
+    footer, short = "All offers end on the last day of the month\nPrices include tax and delivery to any address in town", "Thank you"
+    rows = [(i, " ".join(f"w{'x' * i}{chr(97 + k)}" for k in range(25)), None, "host") for i in range(400)]
+    rows[:12] = [(i, f"{text}\n{footer}\n{short}", *rest) for i, text, *rest in rows[:12]]
+    rows.append((400, footer + "\nfour of its own", None, "host"))
+    judged = {r.doc_id: r for r in judge_documents(documents(spark, rows), ["doc_id"]).select("doc.doc_id", "kept", "removed_words").collect()}
+    assert [judged[i].removed_words for i in (0, 11, 12)] == [20, 20, 0]
+    assert [i for i, r in judged.items() if not r.kept] == [400]
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.integers(-50, 50, 6).tolist() for i in range(300)}
