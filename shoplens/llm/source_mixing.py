@@ -7,15 +7,16 @@ earliest deadline among those released meets every deadline, so that at any slot
 source is less than one block away from its exact share.
 
 With weights in whole parts the schedule repeats after as many slots as there are parts.
-Only that one period is worked out, for a handful of phases: one phase ends when a source
-runs out, and the others then share its part. Rows look their slots up; none are dropped
-or repeated.
+Only that one period is worked out, for a handful of phases: a phase ends at the slot where
+a source runs out, and the others then share its part and count their shares anew. Rows look
+their slots up; none are dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -46,26 +47,28 @@ def one_period(parts: Mapping[str, int]) -> dict[str, list[int]]:
 def phases(blocks: Mapping[str, int], parts: Mapping[str, int]) -> list[dict]:
     """The plan for streams with so many ``blocks`` and weight ``parts``: a row per phase and stream.
 
-    A stream with fewer blocks left than its part takes part with what it has, for one period.
+    The weights hold until a stream runs out; the phase ends at that slot, inside a period if need be.
     """
     left, first, plan = {s: n for s, n in blocks.items() if n}, 0, []
     while left:
-        now = {s: min(parts[s], n) for s, n in left.items()}
-        periods = min(n // now[s] for s, n in left.items())
-        for stream, slots in one_period(now).items():
+        now = {s: parts[s] for s in left}
+        period, slots_of = sum(now.values()), one_period(now)
+        end = min((n - 1) // now[s] * period + slots_of[s][(n - 1) % now[s]] + 1 for s, n in left.items())
+        done = {s: end // period * now[s] + bisect_left(slots_of[s], end % period) for s in left}
+        for stream, slots in slots_of.items():
             start = blocks[stream] - left[stream]
             plan.append(
                 {
                     "stream": stream,
                     "from_block": start,
-                    "to_block": start + periods * now[stream],
+                    "to_block": start + done[stream],
                     "first_slot": first,
-                    "period": sum(now.values()),
+                    "period": period,
                     "slots": slots,
                 }
             )
-        first += periods * sum(now.values())
-        left = {s: m for s, n in left.items() if (m := n - periods * now[s])}
+        first += end
+        left = {s: m for s, n in left.items() if (m := n - done[s])}
     return plan
 
 
@@ -105,7 +108,7 @@ def mixing_slots(
     total = sum(-(-n // block_rows) for n in sizes.values())
 
     kind = "array<struct<stream: string, from_block: bigint, to_block: bigint, first_slot: bigint, period: bigint, slots: array<bigint>>>"
-    # The plan has at most two phases per stream and a slot per weight part in each.
+    # The plan has at most one phase per stream and a slot per weight part in each.
     schedule = documents.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), kind)))
     rows = documents.select(
         F.struct("*").alias("doc"),

@@ -107,6 +107,20 @@ def test_the_mixture_holds_every_row_once(spark, odd, none):
     assert mixed_order(none).count() == 0
 
 
+def test_shares_hold_with_fewer_blocks_than_parts():
+    parts = {"large": 140} | {f"s{i}": 45 for i in range(19)}
+    blocks = {"large": 105} | {f"s{i}": 11 for i in range(19)}
+    at = {}
+    for p in phases(blocks, parts):
+        for b in range(p["from_block"], p["to_block"]):
+            turn, k = divmod(b - p["from_block"], len(p["slots"]))
+            at[p["first_slot"] + turn * p["period"] + p["slots"][k]] = p["stream"]
+    assert sorted(at) == list(range(314)) and Counter(at.values()) == blocks
+    for t in range(0, 220):  # until the first stream runs out
+        seen = Counter(at[s] for s in range(t))
+        assert all(abs(seen[s] - t * w / 995) < 1 for s, w in parts.items())
+
+
 def test_repeated_lines_go_and_depleted_documents_are_rejected(spark, odd, none):
     own = "this line is only mine and has number {} " + " ".join(f"w{k}" for k in range(20))
     menu = "Home | About us | 2024 | " + " ".join(f"m{k}" for k in range(20))
