@@ -10,6 +10,10 @@ With weights in whole parts the schedule repeats after as many slots as there ar
 Only that one period is worked out, for a handful of phases: a phase ends at the slot where
 a source runs out, and the others then share its part and count their shares anew. Rows look
 their slots up; none are dropped or repeated.
+
+Sources too many or too small for a part of their own share one stream with the sum of their
+weights. Inside it row ``r`` of a source with weight ``w`` stands at ``(r + offset) / w``, so
+that its sources too advance side by side; one that runs out leaves its part to the others there.
 """
 
 from __future__ import annotations
@@ -17,15 +21,18 @@ from __future__ import annotations
 import heapq
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.numbering import SLICES, numbered
+from shoplens.llm.numbering import SLICES, group_label, numbered
 
 #: The stream of all sources without a weight of their own.
 REST = "rest"
+#: Whole parts that the weights are rounded to, about.
+PARTS = 1000
 
 
 def one_period(parts: Mapping[str, int]) -> dict[str, list[int]]:
@@ -72,10 +79,27 @@ def phases(blocks: Mapping[str, int], parts: Mapping[str, int]) -> list[dict]:
     return plan
 
 
-def smoothed_parts(sizes: Mapping[str, int], exponent: float = 0.5, parts: int = 1000) -> dict[str, int]:
-    """Weights that favour small sources: each size to the power ``exponent``, in about ``parts`` whole parts."""
-    total = sum(n**exponent for n in sizes.values())
-    return {s: max(1, round(parts * n**exponent / total)) for s, n in sizes.items()}
+def whole_parts(weights: Mapping[str, float]) -> dict[str, int]:
+    """``weights`` in proportion, as about :data:`PARTS` whole parts, one at least for each."""
+    total = sum(weights.values())
+    return {s: max(1, round(PARTS * w / total)) for s, w in weights.items()}
+
+
+def _side_by_side(rows: DataFrame, classes: Mapping[int, tuple[int, float]], seed: int) -> DataFrame:
+    """Number the ``rows`` of one stream anew, as ``rank``, so that its sources advance by their smoothed weights.
+
+    ``rows`` has each row's ``rank`` within its source ``own`` of ``own_rows`` rows; ``classes``
+    holds the rows and summed weights of the stream's sources of about equal size.
+    """
+    offset = F.pmod(F.xxhash64(F.lit(seed), "own"), F.lit(2**20)) / 2**20
+    # How many rows stand before a place follows from the classes, so slices by it are about even.
+    sizes = F.from_json(F.lit(json.dumps([{"n": n, "w": w} for n, w in classes.values()])), "array<struct<n: double, w: double>>")
+    before = F.aggregate(sizes, F.lit(0.0), lambda total, c: total + F.least(c["n"], c["w"] * F.col("at")))
+    share = before / sum(n for n, _ in classes.values())
+    placed = rows.withColumn("at", (F.col("rank") + offset) / F.sqrt("own_rows")).withColumnRenamed("rank", "own_rank")
+    sliced = placed.withColumn("slice", F.least(F.floor(share * SLICES), F.lit(SLICES - 1)).cast("bigint"))
+    order = [F.col("at"), F.col("own"), F.col("own_rank")]
+    return numbered(sliced, "stream", "slice", order, number="rank", total="stream_rows")
 
 
 def _streams(source: Column, named: list[str]) -> Column:
@@ -90,10 +114,11 @@ def mixing_slots(
     ``doc`` is the whole row of ``documents``, which needs ``doc_id`` and ``source``. Blocks
     of ``block_rows`` rows run in order of ``slot``, rows of a block in order of ``place``;
     ``slots`` is the number of slots. ``weights`` gives the parts of named sources and,
-    under ``rest``, of all others together (1 if not given). Without ``weights``, the
-    ``max_streams`` - 1 largest sources get :func:`smoothed_parts` and smaller ones form the
-    rest. Rows without a source belong to the rest. Only the last block of a stream can be
-    short. An empty table gives an empty result.
+    under ``rest``, of all others together (1 if not given). Without ``weights``, every source
+    weighs the square root of its rows, which favours small ones. The ``max_streams`` - 1
+    largest are streams of their own if they weigh a part at least; the others form the rest,
+    which weighs as much as they do together. Rows without a source are one source of the
+    rest. Only the last block of a stream can be short. An empty table gives an empty result.
     """
     counts = documents.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     if weights is None:
@@ -101,9 +126,21 @@ def mixing_slots(
         named = [r.source for r in largest.orderBy(F.desc("n"), "source").limit(max_streams - 1).collect()]
     else:
         named = [s for s in weights if s != REST]
-    of_stream = counts.groupBy(_streams(F.col("source"), named).alias("stream")).agg(F.sum("n").alias("n")).collect()
-    sizes = {r.stream: r.n for r in of_stream}  # one row per stream
-    parts = {REST: 1} | dict(weights) if weights is not None else smoothed_parts(sizes)
+    # A row per stream and, for the rest, per class of sources within a fifth of each other's size.
+    size_class = F.floor(4 * F.log2("n")).alias("size_class")
+    found = counts.groupBy(_streams(F.col("source"), named).alias("stream"), size_class).agg(F.sum("n").alias("n"), F.sum(F.sqrt("n")).alias("weight")).collect()
+    if weights is None:
+        whole = sum(r.weight for r in found)
+        named = [r.stream for r in found if r.stream != REST and r.weight * PARTS >= whole]
+    sizes, heft, classes = Counter(), Counter(), {}
+    for r in found:
+        stream = r.stream if r.stream in named else REST
+        sizes[stream] += r.n
+        heft[stream] += r.weight
+        if stream == REST:
+            n, weight = classes.get(r.size_class, (0, 0.0))
+            classes[r.size_class] = (n + r.n, weight + r.weight)
+    parts = {REST: 1} | dict(weights) if weights is not None else whole_parts(heft)
     plan = phases({s: -(-n // block_rows) for s, n in sizes.items()}, parts)
     total = sum(-(-n // block_rows) for n in sizes.values())
 
@@ -113,10 +150,19 @@ def mixing_slots(
     rows = documents.select(
         F.struct("*").alias("doc"),
         _streams(F.col("source"), named).alias("stream"),
+        group_label(F.col("source")).alias("own"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SLICES)).alias("slice"),
     )
     shuffled = [F.xxhash64(F.lit(seed + 1), "doc.doc_id"), F.col("doc.doc_id"), F.xxhash64("doc")]
-    ranked = numbered(rows, "stream", "slice", shuffled, number="rank", total="stream_rows")
+
+    def ranks(some: DataFrame) -> DataFrame:
+        return numbered(some, "own", "slice", shuffled, number="rank", total="own_rows")
+
+    if classes:
+        rest = _side_by_side(ranks(rows.where(F.col("stream") == REST)).drop("slice"), classes, seed).select("doc", "stream", "rank")
+        ranked = rest.unionByName(ranks(rows.where(F.col("stream") != REST)).select("doc", "stream", "rank")) if named else rest
+    else:
+        ranked = ranks(rows)
     blocks = ranked.select("doc", "stream", F.expr(f"rank DIV {block_rows}").alias("block"), (F.col("rank") % block_rows).alias("place"))
     return (
         blocks.join(F.broadcast(schedule.withColumnRenamed("stream", "planned")), F.expr("stream = planned AND block >= from_block AND block < to_block"))

@@ -121,6 +121,14 @@ def test_shares_hold_with_fewer_blocks_than_parts():
         assert all(abs(seen[s] - t * w / 995) < 1 for s, w in parts.items())
 
 
+def test_many_sources_advance_side_by_side(spark):
+    docs = documents(spark, [(i, "t", None, f"s{i % 200}") for i in range(8000)])
+    rows = mixing_slots(docs, block_rows=1).select("doc.source", "slot", "stream").collect()
+    assert len({r.stream for r in rows}) == 64
+    tenths = Counter((r.slot // 800, r.source) for r in rows)
+    assert len(tenths) == 2000 and set(tenths.values()) <= {2, 3, 4, 5, 6}
+
+
 def test_repeated_lines_go_and_depleted_documents_are_rejected(spark, odd, none):
     own = "this line is only mine and has number {} " + " ".join(f"w{k}" for k in range(20))
     menu = "Home | About us | 2024 | " + " ".join(f"m{k}" for k in range(20))
