@@ -238,6 +238,14 @@ def test_near_copies_equal_brute_force(spark, odd, none):
     assert near_copy_groups(none).count() == 0
 
 
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    texts = [" ".join(f"{w}{k}" for k in range(50)) for w in ("a", "b", "c", "d")]
+    rows = [(None, texts[0], None, None), (None, texts[1], None, None), (7, texts[2], None, None), (7, texts[3], None, None)]
+    copies = [(8, texts[2], None, None), rows[0], (9, texts[1], None, None)]
+    kept = corpus_pipeline.near_copies(spark, documents(spark, rows + copies), "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, (None, 9, 7, 7), strict=True))
+
+
 def test_linked_fingerprints_within_buckets():
     prints = np.array([0, 7, 15, 255, 2**63, 0xFFFF], np.uint64)
     assert linked_in_buckets(np.zeros(6, np.int64), prints, 3).tolist() == [0, 0, 0, 3, 0, 5]
