@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from shoplens.llm.bpe_codec import token_digests
 from shoplens.llm.columns import held_out_fold
 from shoplens.llm.language_id import fit_language_model, identify_languages
+from shoplens.llm.lexical_search import search_documents
 from shoplens.llm.license_scan import scan_licenses
 from shoplens.llm.line_rules import judge_documents
 from shoplens.llm.near_copies import near_copy_groups
 from shoplens.llm.product_search import scaled, top_products
 from shoplens.llm.sharding import stratified_shards
 from shoplens.llm.source_mixing import mixing_slots
+from shoplens.llm.text_quality import fit_quality_model, score_quality
 from shoplens.llm.token_count import count_tokens
 from shoplens.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -35,8 +37,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learned from the labelled ones outside the held-out fifth."""
     documents = _table(spark, folder, "documents")
     held_out = held_out_fold("doc_id", 5, 0)
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(documents.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity_model(documents.where(~held_out), _table(spark, folder, "labels"))
     return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "sentences")
 
 
@@ -91,3 +92,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copies among all documents: three-word shingles, at most three differing bits."""
     return near_copy_groups(_table(spark, folder, "documents"), shingle=3, max_distance=3)
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents, learned from the labelled ones outside the held-out quarter."""
+    documents = _table(spark, folder, "documents")
+    held_out = held_out_fold("doc_id", 4, 2)
+    model = fit_quality_model(documents.where(~held_out), _table(spark, folder, "labels"))
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words, to look for leaked items."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)

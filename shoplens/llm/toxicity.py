@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.char_grams import LetterRun, in_portions
+from shoplens.llm.labelled_texts import labelled_sample
 
 BITS = 18
 PREFIX = 4
@@ -139,20 +140,14 @@ def fit_noisy_or(
     return ToxicityModel(learned, float(base))
 
 
-def fit_toxicity_model(labelled: DataFrame, *, sample_documents: int = 6000) -> ToxicityModel:
-    """Learn from ``labelled`` (``doc_id, text, toxic``); rows without text or label are left out.
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, *, sample_documents: int = 6000) -> ToxicityModel:
+    """Learn from the texts in ``documents`` that ``labels`` (``doc_id, toxic``) marks 0 or 1.
 
     The model is fitted on at most about ``sample_documents`` whole texts, a third of them
     toxic if there are as many, chosen by a hash of the id; never more than twice that
-    number reaches the driver program. Without any labelled row every text scores near 0.
+    number reaches the driver program. Without any labelled text every text scores near 0.
     """
-    rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select(
-        F.xxhash64("doc_id").alias("key"), F.col("toxic").cast("int").alias("toxic"), F.col("text").cast("binary").alias("text")
-    )
-    counts = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    shares = {y: sample_documents * part / 3 / max(1, counts.get(y, 0)) for y, part in ((0, 2), (1, 1))}
-    chosen = F.pmod("key", F.lit(2**20)) < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]) * 2**20
-    sampled = rows.where(chosen).limit(2 * sample_documents)
+    sampled, _ = labelled_sample(documents, labels, "toxic", {0: sample_documents * 2 / 3, 1: sample_documents / 3})
     table = sampled.mapInArrow(_bags, "key bigint, toxic int, bins array<int>, lengths array<int>").toArrow()
     table = table.sort_by([("key", "ascending"), ("toxic", "ascending")])
     return fit_noisy_or(

@@ -293,7 +293,7 @@ def test_offending_sentences_are_found_from_document_labels(spark, odd, none):
         toxic = i % 3 == 0
         rows.append((i, " ".join(sentence(toxic and k == 2) for k in range(5)), None, None))
     docs = documents(spark, rows)
-    model = fit_toxicity_model(docs.where("doc_id < 450").withColumn("toxic", (F.col("doc_id") % 3 == 0).cast("int")))
+    model = fit_toxicity_model(docs, docs.where("doc_id < 450").withColumn("toxic", (F.col("doc_id") % 3 == 0).cast("int")))
     located = 0
     for r in score_toxicity(docs.where("doc_id >= 450"), model).collect():
         assert r.predicted == (r.doc_id % 3 == 0)
@@ -301,4 +301,4 @@ def test_offending_sentences_are_found_from_document_labels(spark, odd, none):
         assert all("blargh" in s for s in found) and len(found) <= r.predicted
         located += len(found)
     assert located >= 45  # of 50
-    assert score_toxicity(odd, fit_toxicity_model(none.withColumn("toxic", F.lit(1)))).where("score BETWEEN 0 AND 1").count() == odd.count()
+    assert score_toxicity(odd, fit_toxicity_model(none, none.withColumn("toxic", F.lit(1)))).where("score BETWEEN 0 AND 1").count() == odd.count()
