@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.bpe_merge import MergeTable, load_tokenizer
 
@@ -73,10 +74,10 @@ class BpeCodec:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
-def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Token ids of every whole text and the text they decode to: ``doc_id, ids, decoded``.
+def encode_and_decode(documents: DataFrame, tokenizer_path: str, carried: Sequence[Column] = ()) -> DataFrame:
+    """Token ids of every whole text and the text they decode to: ``doc_id, ids, decoded``, then the columns ``carried``.
 
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. Special
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored unless carried. Special
     tokens are recognised inside texts and kept when decoding, but never added. A null
     or empty text has no ids and decodes to an empty text. Bytes that are not UTF-8
     are read as the replacement character. Repeated rows are encoded one by one, and an
@@ -92,11 +93,12 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), flat)
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded, *batch.columns[2:]], ["doc_id", "ids", "decoded", *batch.schema.names[2:]])
 
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(code, f"doc_id {kind}, ids array<int>, decoded string")
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"), *carried)
+    doc_id, _, *others = texts.schema.fields
+    result = T.StructType([doc_id, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType()), *others])
+    return texts.mapInArrow(code, result)
 
 
 def token_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:

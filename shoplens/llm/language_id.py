@@ -175,6 +175,34 @@ class LanguageModel:
                 yield (self.languages[best], float(chance[best])) if some else (UNKNOWN, 0.0)
 
 
+def _learned(languages: list[str], rarity: np.ndarray):
+    """A function that turns the features of all sampled texts into one row: the weights, usage and limits of a model."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = list(batches)
+        if not found:
+            return
+        table = pa.Table.from_batches(found).sort_by([("key", "ascending"), ("lang", "ascending")])
+        index = {lang: i for i, lang in enumerate(languages)}
+        examples = [
+            (b := bins.values.to_numpy(), shares.values.to_numpy() * rarity[b] * SCALE, index[lang.as_py()])
+            for lang, bins, shares in zip(table["lang"], table["bins"], table["shares"], strict=True)
+        ]
+        aside = examples[::5] if len(examples) >= 50 else []
+        weights = fit_weights([e for i, e in enumerate(examples) if i % 5 or not aside], len(languages))
+        scores = np.array([values @ weights[bins] for bins, values, _ in aside]).reshape(-1, len(languages))
+        temperature = fit_temperature(scores, np.array([lang for *_, lang in aside], np.int64))
+        runs = [
+            (bins.values.to_numpy(), shares.values.to_numpy(), index[lang.as_py()])
+            for lang, bins, shares in zip(table["lang"], table["runs"], table["run_shares"], strict=True)
+        ]
+        usage, limits = fit_usage([r for i, r in enumerate(runs) if i % 5 or not aside], runs[::5] if aside else [], len(languages))
+        parts = (weights * rarity[:, None] / temperature, usage.astype(np.float32), limits)
+        yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts], ["weights", "usage", "limits"])
+
+    return learn
+
+
 def fit_language_model(labelled: DataFrame, *, sample_documents: int = 4000) -> LanguageModel:
     """Learn from ``labelled`` (``doc_id, text, lang``); rows without text or language are left out.
 
@@ -187,12 +215,12 @@ def fit_language_model(labelled: DataFrame, *, sample_documents: int = 4000) ->
     )
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(counts)
+    taught_none = LanguageModel([UNKNOWN], np.zeros((2**BITS, 1)), np.zeros((2**BITS, 1)), np.array([-np.inf]))
     if not languages:
-        return LanguageModel([UNKNOWN], np.zeros((2**BITS, 1)), np.zeros((2**BITS, 1)), np.array([-np.inf]))
+        return taught_none
     frequencies = np.zeros(2**BITS)
-    counted = rows.select("text").mapInArrow(_document_frequencies, "bin bigint, documents bigint")
-    for r in counted.groupBy("bin").agg(F.sum("documents").alias("n")).collect():
-        frequencies[r.bin] = r.n
+    counted = rows.select("text").mapInArrow(_document_frequencies, "bin bigint, documents bigint").groupBy("bin").agg(F.sum("documents").alias("n")).toArrow()
+    frequencies[counted["bin"].to_numpy()] = counted["n"].to_numpy()
     rarity = np.log((1 + sum(counts.values())) / (1 + frequencies)) + 0.1
 
     share = F.element_at(
@@ -200,23 +228,13 @@ def fit_language_model(labelled: DataFrame, *, sample_documents: int = 4000) ->
         F.col("lang"),
     )
     sampled = rows.where(F.pmod("key", F.lit(2**20)) < share * 2**20).limit(2 * sample_documents)
-    table = sampled.mapInArrow(_features, "key bigint, lang string, bins array<int>, shares array<float>, runs array<int>, run_shares array<float>").toArrow()
-    table = table.sort_by([("key", "ascending"), ("lang", "ascending")])
-    index = {lang: i for i, lang in enumerate(languages)}
-    examples = [
-        (b := bins.values.to_numpy(), shares.values.to_numpy() * rarity[b] * SCALE, index[lang.as_py()])
-        for lang, bins, shares in zip(table["lang"], table["bins"], table["shares"], strict=True)
-    ]
-    aside = examples[::5] if len(examples) >= 50 else []
-    weights = fit_weights([e for i, e in enumerate(examples) if i % 5 or not aside], len(languages))
-    scores = np.array([values @ weights[bins] for bins, values, _ in aside]).reshape(-1, len(languages))
-    temperature = fit_temperature(scores, np.array([lang for *_, lang in aside], np.int64))
-    runs = [
-        (bins.values.to_numpy(), shares.values.to_numpy(), index[lang.as_py()])
-        for lang, bins, shares in zip(table["lang"], table["runs"], table["run_shares"], strict=True)
-    ]
-    usage, limits = fit_usage([r for i, r in enumerate(runs) if i % 5 or not aside], runs[::5] if aside else [], len(languages))
-    return LanguageModel(languages, weights * rarity[:, None] / temperature, usage, limits)
+    # The limit leaves one partition, so one task learns from the whole sample and only the model comes back.
+    features = sampled.mapInArrow(_features, "key bigint, lang string, bins array<int>, shares array<float>, runs array<int>, run_shares array<float>")
+    learned = features.mapInArrow(_learned(languages, rarity), "weights binary, usage binary, limits binary").first()
+    if learned is None:
+        return taught_none
+    weights, usage, limits = (np.frombuffer(part, kind) for part, kind in zip(learned, (np.float64, np.float32, np.float64), strict=True))
+    return LanguageModel(languages, weights.reshape(-1, len(languages)), usage.reshape(-1, len(languages)), limits)
 
 
 def predicted_language(documents: DataFrame, model: LanguageModel, text: str = "text"):

@@ -27,6 +27,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import content_hash
 from shoplens.llm.numbering import SLICES, group_label, numbered
 
 #: The stream of all sources without a weight of their own.
@@ -153,7 +154,7 @@ def mixing_slots(
         group_label(F.col("source")).alias("own"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SLICES)).alias("slice"),
     )
-    shuffled = [F.xxhash64(F.lit(seed + 1), "doc.doc_id"), F.col("doc.doc_id"), F.xxhash64("doc")]
+    shuffled = [F.xxhash64(F.lit(seed + 1), "doc.doc_id"), F.col("doc.doc_id"), content_hash(documents, "doc")]
 
     def ranks(some: DataFrame) -> DataFrame:
         return numbered(some, "own", "slice", shuffled, number="rank", total="own_rows")
