@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -66,6 +66,8 @@ def reorder_likelihood(shop_orders: DataFrame, target: str, cut_day: str = "2024
     ]
     model = Pipeline(stages=steps).fit(past.withColumn("label", F.col("ordered_again").cast("double")))
     model.write().overwrite().save(f"{target}/model")
+    # A model read back holds no training summary, and with it no session that would have to go to the executors.
+    model = PipelineModel.load(f"{target}/model")
     chance = vector_to_array("probability")[1]
     return model.transform(now).select(
         "customer_id", "ordered_again", F.greatest(F.lit(MARGIN), F.least(F.lit(1 - MARGIN), chance)).alias("probability")
