@@ -18,6 +18,8 @@ from shoplens.operators import identity as I
 from shoplens.operators import quality as Q
 from shoplens.operators import report as R
 from shoplens.operators import synth as G
+from shoplens.operators import buyers as B
+from shoplens.operators import categories, demand, forecast, keys, repair, waiting
 from shoplens.operators.baskets import product_affinity as affinity_of
 from shoplens.operators.quality.register import defect_register as register_of
 from shoplens.operators.reorder import reorder_likelihood as likelihood_of
@@ -27,6 +29,7 @@ from shoplens.plans.restatement import restate_late_orders
 from shoplens.sources import writers as W
 from shoplens.sources.tables import load_tables, read_shop_tables
 from shoplens.sources.workspace import job_dir
+from shoplens.streaming import arrivals
 from shoplens.streaming import jobs as S
 
 def _t(spark: SparkSession, folder: str):
@@ -111,9 +114,51 @@ def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return affinity_of(_t(spark, folder))
 
 
+def merged_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per real category, its synonyms and misspellings merged."""
+    return categories.merged_category_revenue(_t(spark, folder))
+
+
+def second_order_wait(spark: SparkSession, folder: str, as_of: str = "2024-12-01") -> DataFrame:
+    """How long customers take to order again, counting those who still wait on ``as_of``."""
+    return waiting.second_order_wait(_t(spark, folder).shop_orders, as_of)
+
+
+def product_demand_shifts(spark: SparkSession, folder: str, cutoff: str = "2025-12-31") -> DataFrame:
+    """Stretches of weeks in which each product's orders kept one level."""
+    return demand.product_demand_shifts(_t(spark, folder), cutoff)
+
+
+def customer_order_forecast(spark: SparkSession, folder: str, cut_day: str = "2024-06-01", horizon: int = 180) -> DataFrame:
+    """Each past buyer's expected orders and revenue after the cut day, beside the orders that came."""
+    return forecast.customer_order_forecast(_t(spark, folder), cut_day, horizon)
+
+
+def buyers_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of each month's buyers, then estimate the distinct buyers of every run of months."""
+    target = job_dir(spark, "buyers_any_period") + "/months"
+    B.store_month_summaries(_t(spark, folder).shop_orders, target)
+    return B.buyers_any_period(spark, target)
+
+
 # Data-quality checks
 
 
+def table_keys(spark: SparkSession, folder: str, max_columns: int = 3) -> DataFrame:
+    """The smallest sets of columns that identify a row of each table, found from the rows."""
+    return keys.table_keys(dict(_t(spark, folder).items()), max_columns)
+
+
+def table_references(spark: SparkSession, folder: str, least_known: float = 0.9) -> DataFrame:
+    """Which columns refer to another table's key, found from the rows and despite orphans."""
+    return keys.table_references(dict(_t(spark, folder).items()), least_known)
+
+
+def shop_table_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the tables with their mendable defects mended, and list every value changed."""
+    return repair.repair_shop_tables(_t(spark, folder), job_dir(spark, "shop_table_repair"))
+
+
 def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts sharing a normalised name and the same e-mail."""
     return Q.duplicate_customers(_t(spark, folder).customers)
@@ -420,6 +465,20 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
     return S.incremental_order_load_result(spark, target)
 
 
+def stream_order_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Report accounts that place several orders in quick succession."""
+    target = job_dir(spark, "stream_order_bursts")
+    _run(arrivals.start_order_bursts(spark, folder, target))
+    return arrivals.order_bursts_result(spark, target)
+
+
+def stream_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Match order headers and lines as they arrive, and report what stays alone for a day."""
+    target = job_dir(spark, "stream_delivery_gaps")
+    _run(arrivals.start_delivery_gaps(spark, folder, target))
+    return arrivals.delivery_gaps_result(spark, target)
+
+
 # Synthetic data
 
 

@@ -52,5 +52,14 @@ SHOP_SCHEMAS: dict[str, T.StructType] = {
     "order_items": ORDER_ITEMS,
 }
 
+#: When each order line reached the warehouse; a table beside the four shop tables.
+LINE_ARRIVALS = T.StructType(
+    [
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
 # Which column of each table holds date text, for typing and for date checks.
 DATE_COLUMNS: dict[str, str] = {"customers": "signup_date", "shop_orders": "order_date"}

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.schemas import SHOP_SCHEMAS
+from shoplens.sources.schemas import LINE_ARRIVALS, SHOP_SCHEMAS
 from shoplens.sources.tables import table_path
 
 _COMMITTED = "_COMMITTED"
+_STREAMED = SHOP_SCHEMAS | {"line_arrivals": LINE_ARRIVALS}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,7 +33,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     stored as one file ``<name>.parquet`` inside ``folder`` is picked out with a
     file-name filter. New files arriving later are picked up by later batches.
     """
-    reader = spark.readStream.schema(SHOP_SCHEMAS[name])
+    reader = spark.readStream.schema(_STREAMED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(folder, name)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
 
-SHOP_TABLES = ("customers", "products", "shop_orders", "order_items")
+SHOP_TABLES = ("customers", "products", "shop_orders", "order_items", "line_arrivals")
 
 
 def duckdb_rows(folder: str, sql: str, tables=SHOP_TABLES) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
+    for t in filter(lambda t: os.path.exists(f"{folder}/{t}.parquet"), tables):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.reorder import reorder_likelihood
 from shoplens.sources.tables import read_shop_tables
+from shoplens.sources.writers import write_tables
 from tests.conftest import make_tables
 
 
@@ -37,3 +38,9 @@ def test_outcome_window_and_few_orders(spark, scratch):
     assert {r.customer_id: r.ordered_again for r in got} == {1: True, 2: True, 3: False}
     assert all(0 < r.probability < 1 for r in got)
     assert reorder_likelihood(make_tables(spark).shop_orders, scratch).count() == 0
+
+
+def test_chances_come_in_a_session_that_has_counted_written_rows(spark, data_root, scratch):
+    t = read_shop_tables(spark, os.path.join(data_root, "sf0.001"))
+    write_tables(t, f"{scratch}/copy")
+    assert reorder_likelihood(t.shop_orders, scratch).count() > 0
