@@ -405,7 +405,9 @@ def late_order_restatement(
 def clustered_spend_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clustered layout of orders and lines, then answer the spend query from it."""
     t = _t(spark, folder)
-    orders, items = L.write_clustered(t, job_dir(spark, "clustered_spend_layout"), L.bucket_count(t.order_items.count()))
+    buckets = L.bucket_count(t.order_items.count())
+    order_buckets = L.order_bucket_count(t.shop_orders, buckets)
+    orders, items = L.write_clustered(t, job_dir(spark, "clustered_spend_layout"), buckets, order_buckets)
     return L.clustered_spend(spark, orders, items)
 
 
@@ -427,7 +429,7 @@ def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Keep completed revenue per category current as orders and lines arrive."""
     target = job_dir(spark, "stream_category_revenue")
     _run(S.start_category_revenue(spark, folder, target))
-    return S.category_revenue_result(spark, target)
+    return S.category_revenue_result(spark, target, folder)
 
 
 def stream_future_dated_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,7 +443,7 @@ def stream_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Flag once each arriving order whose account is missing."""
     target = job_dir(spark, "stream_orphan_orders")
     _run(S.start_orphan_orders(spark, folder, target))
-    return S.orphan_orders_result(spark, target)
+    return S.orphan_orders_result(spark, target, folder)
 
 
 def stream_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:

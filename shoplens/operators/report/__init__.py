@@ -142,14 +142,15 @@ def monthly_summary(fact: DataFrame) -> DataFrame:
 def category_summary(fact: DataFrame) -> DataFrame:
     """Completed revenue and share per category of the fact, then a closing ``TOTAL`` row.
 
-    Categories come from rows of any status (NULL is its own row). One
-    ``rollup`` pass gives the category rows and the grand total; shares are
+    Categories come from rows of any status (NULL is its own row). Lines are summed
+    per category first; a ``rollup`` of those few rows then adds the grand total. Shares are
     fractions at six places, 0 on a zero total, taken over the rolled-up rows
     (one per category). The ``TOTAL`` row carries the sum and a NULL share. With
     no fact rows the output is empty.
     """
-    rolled = fact.rollup("category").agg(
-        F.coalesce(_completed_sum("line_total"), _zero_money()).cast(MONEY).alias("revenue"),
+    per_category = fact.groupBy("category").agg(_completed_sum("line_total").cast(MONEY).alias("revenue"))
+    rolled = per_category.rollup("category").agg(
+        F.coalesce(F.sum("revenue"), _zero_money()).cast(MONEY).alias("revenue"),
         F.grouping("category").alias("_is_total"),
     )
     is_total = F.col("_is_total") == 1

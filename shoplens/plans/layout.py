@@ -2,14 +2,15 @@
 
 Orders are written partitioned by order month, so a date-range filter reads only
 the months it needs, and both orders and lines are bucketed and sorted by
-``order_id`` into the same number of buckets, so the line-to-order join and the
-per-order aggregation run without a shuffle. This replaces the indexes a
+``order_id``, so the line-to-order join and the per-order aggregation run without a
+shuffle. Orders have fewer buckets than lines, as each month has files of its own; Spark
+then reads several buckets of lines beside one of orders. This replaces the indexes a
 single-machine database would add for the same query.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,29 +21,37 @@ from shoplens.sources.tables import ShopTables
 
 
 def bucket_count(lines: int, lines_per_bucket: int = 20_000_000) -> int:
-    """Buckets for so many order lines: 8 at least, and well under Spark's limit of 100,000."""
-    return min(50_000, max(8, -(-lines // lines_per_bucket)))
+    """Buckets for so many order lines: a power of two from 8 to 65,536, under Spark's limit of 100,000."""
+    return min(65_536, max(8, 1 << max(0, -(-lines // lines_per_bucket) - 1).bit_length()))
 
 
-def write_clustered(t: ShopTables, target: str, buckets: int = 64) -> tuple[str, str]:
+def order_bucket_count(orders: DataFrame, buckets: int, orders_per_file: int = 5_000_000) -> int:
+    """Buckets for ``orders``, so that a month's files are filled: a power of two up to ``buckets``."""
+    size = orders.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(month_label(iso_date("order_date"))).alias("months")).first()
+    return min(buckets, bucket_count(size.n // max(1, size.months), orders_per_file))
+
+
+def write_clustered(t: ShopTables, target: str, buckets: int = 64, order_buckets: int | None = None) -> tuple[str, str]:
     """Write the orders and lines layouts under ``target``; return their catalog table names.
 
     Orders get an ``order_month`` partition column (``yyyy-MM`` of the strict ISO
     date; unparsable and NULL dates share the NULL partition). The tables are
-    registered in the session catalog under fresh names, pointing at ``target``.
+    registered in the session catalog under names that follow from ``target``, so writing
+    there again replaces them. ``order_buckets`` (by default ``buckets``) must divide ``buckets``.
     """
-    run = uuid.uuid4().hex[:12]
-    orders_name, items_name = f"shoplens_orders_{run}", f"shoplens_items_{run}"
+    order_buckets = order_buckets or buckets
+    place = hashlib.sha256(target.rstrip("/").encode()).hexdigest()[:12]
+    orders_name, items_name = f"shoplens_orders_{place}", f"shoplens_items_{place}"
     # Hash-partitioning on the bucket key first gives each task exactly one bucket
     # (the same hash as bucketing), so a month holds one file per bucket instead of
     # one per task and bucket.
     orders = t.shop_orders.withColumn("order_month", month_label(iso_date("order_date"))).repartition(
-        buckets, "order_id"
+        order_buckets, "order_id"
     )
     (
         orders.write.mode("overwrite")
         .partitionBy("order_month")
-        .bucketBy(buckets, "order_id")
+        .bucketBy(order_buckets, "order_id")
         .sortBy("order_id")
         .option("path", f"{target.rstrip('/')}/shop_orders")
         .saveAsTable(orders_name)

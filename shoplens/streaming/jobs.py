@@ -78,16 +78,17 @@ def future_dated_alerts_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_orphan_orders(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
-    """Flag each arriving order whose account is NULL or missing from the customers table, once.
+    """Flag each arriving order whose account is NULL or missing from the customers table at that time, once.
 
     Each batch looks up its distinct account ids and then picks the orders of the unknown
     ones, so a busy account costs one lookup. The flags of a batch land in a folder named
     by its batch id, rewritten whole if the batch is replayed.
     """
-    customers = read_table(spark, folder, "customers").select("customer_id")
     orders = read_stream(spark, folder, "shop_orders").select("order_id", "customer_id")
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        # Read anew in every batch, since accounts are added while the stream runs.
+        customers = read_table(spark, folder, "customers").select("customer_id")
         named = batch.where(F.col("customer_id").isNotNull())
         unknown = named.select("customer_id").distinct().join(customers, "customer_id", "left_anti")
         orphans = named.join(unknown, "customer_id", "left_semi").unionByName(batch.where(F.col("customer_id").isNull()))
@@ -105,8 +106,12 @@ def _orphans(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema("order_id bigint, customer_id bigint, batch bigint").parquet(f"{target}/orphans")
 
 
-def orphan_orders_result(spark: SparkSession, target: str) -> DataFrame:
-    return _orphans(spark, target).drop("batch")
+def orphan_orders_result(spark: SparkSession, target: str, folder: str | None = None) -> DataFrame:
+    """The flagged orders; given the ``folder`` of the tables, without those whose account has arrived since."""
+    flagged = _orphans(spark, target).drop("batch")
+    if folder is None:
+        return flagged
+    return flagged.join(read_table(spark, folder, "customers").select("customer_id"), "customer_id", "left_anti").select("order_id", "customer_id")
 
 
 def start_line_quarantine(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
@@ -125,12 +130,15 @@ def start_line_quarantine(spark: SparkSession, folder: str, target: str, trigger
     def land(batch: DataFrame, batch_id: int) -> None:
         failing = F.coalesce(F.col("negative_quantity") | F.col("bad_price"), F.lit(False))
         batch = batch.withColumn("_fails", failing).persist()  # both tables come from one read
-        batch.where(~F.col("_fails")).select(*SHOP_SCHEMAS["order_items"].names).write.mode("overwrite").parquet(
-            f"{target}/clean/batch={batch_id}"
-        )
-        batch.where(F.col("_fails")).select("order_item_id", "order_id", "negative_quantity", "bad_price").write.mode(
-            "overwrite"
-        ).parquet(f"{target}/quarantine/batch={batch_id}")
+        try:
+            batch.where(~F.col("_fails")).select(*SHOP_SCHEMAS["order_items"].names).write.mode("overwrite").parquet(
+                f"{target}/clean/batch={batch_id}"
+            )
+            batch.where(F.col("_fails")).select("order_item_id", "order_id", "negative_quantity", "bad_price").write.mode(
+                "overwrite"
+            ).parquet(f"{target}/quarantine/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     return _start(lines.writeStream.foreachBatch(land), target, trigger)
 
@@ -144,17 +152,7 @@ def line_clean_result(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(_with_batch("order_items")).parquet(f"{target}/clean").drop("batch")
 
 
-# Running totals: a stream-stream join feeding a versioned per-key total.
-
-
-def _accumulate(table: VersionedTable, key: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(key).agg(F.sum("amount").alias("amount"))
-        previous = table.latest(before=batch_id)
-        combined = part if previous is None else previous.unionByName(part)
-        table.commit(combined.groupBy(key).agg(F.sum("amount").alias("amount")), batch_id)
-
-    return merge
+# Running totals of what has arrived.
 
 
 def start_monthly_revenue(
@@ -194,15 +192,13 @@ def monthly_revenue_result(spark: SparkSession, target: str) -> DataFrame:
 def start_category_revenue(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
     """Keep Completed revenue per normalised category current while orders and lines arrive.
 
-    Lines and Completed orders are joined as streams; each micro-batch then sums
-    its matches per (product, account) before meeting the static customers and
-    products tables, so a hot account or best seller is one row by then and the
-    joins run as ordinary batch plans. Orders must name an existing account and
-    lines an existing product; every quantity counts and each line is rounded to
-    two places before it is added.
+    Lines and Completed orders are joined as streams. Each micro-batch sums its matches per
+    product and account, so a hot account or best seller is a few rows, and adds them to a log
+    in a folder named by its batch id, rewritten whole if the batch is replayed. Accounts and
+    products are looked up when the result is read, so those that arrive late bring their
+    earlier lines with them. Every quantity counts and each line is rounded to two places
+    before it is added.
     """
-    customers = read_table(spark, folder, "customers").select("customer_id")
-    products = read_table(spark, folder, "products").select("product_id", fold_key("category").alias("category"))
     orders = (
         read_stream(spark, folder, "shop_orders")
         .where(F.col("status") == COMPLETED)
@@ -212,21 +208,23 @@ def start_category_revenue(spark: SparkSession, folder: str, target: str, trigge
         "order_id", "product_id", F.round(amount(), 2).alias("amount")
     )
     matched = lines.join(orders, F.col("order_id") == F.col("o_order_id")).select("product_id", "customer_id", "amount")
-    table = VersionedTable(spark, f"{target}/result")
-    add = _accumulate(table, "category")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        per_key = batch.groupBy("product_id", "customer_id").agg(F.sum("amount").alias("amount"))
-        known = per_key.join(customers, "customer_id", "left_semi")
-        per_product = known.groupBy("product_id").agg(F.sum("amount").alias("amount"))
-        add(per_product.join(products, "product_id").select("category", "amount"), batch_id)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        per_key = batch.groupBy("product_id", "customer_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
+        per_key.write.mode("overwrite").parquet(f"{target}/sold/batch={batch_id}")
 
-    return _start(matched.writeStream.foreachBatch(merge), target, trigger)
+    return _start(matched.writeStream.foreachBatch(land), target, trigger)
 
 
-def category_revenue_result(spark: SparkSession, target: str) -> DataFrame:
-    totals = VersionedTable(spark, f"{target}/result").read(f"category string, amount {MONEY}")
-    return totals.select("category", F.col("amount").cast(MONEY).alias("revenue")).orderBy("category")
+def category_revenue_result(spark: SparkSession, target: str, folder: str) -> DataFrame:
+    """Revenue per category over the lines whose account and product are in the tables of ``folder`` by now."""
+    sold = spark.read.schema(f"product_id bigint, customer_id bigint, amount {MONEY}, batch bigint").parquet(f"{target}/sold")
+    per_account = sold.groupBy("product_id", "customer_id").agg(F.sum("amount").alias("amount"))
+    known = per_account.join(read_table(spark, folder, "customers").select("customer_id"), "customer_id", "left_semi")
+    per_product = known.groupBy("product_id").agg(F.sum("amount").alias("amount"))
+    products = read_table(spark, folder, "products").select("product_id", fold_key("category").alias("category"))
+    revenue = F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY)
+    return per_product.join(products, "product_id").groupBy("category").agg(revenue.alias("revenue")).orderBy("category")
 
 
 # The scorecard: per-key totals in native state, from which the counts follow.

@@ -132,7 +132,7 @@ def test_synonyms_are_merged_and_categories_stay_apart(spark):
     t = make_tables(spark, products=products, shop_orders=orders_on([(1, "2024-01-01")]), order_items=[(1, 0, 0, 2, Decimal(3)), (2, 0, 4, 1, Decimal(4)), (3, 0, 90, -1, Decimal(5))])
     got = sorted((tuple(r) for r in merged_category_revenue(t).collect()), key=str)
     assert [(c, labels, n, float(r)) for c, labels, n, r in got] == [
-        (None, None, 1, 0.0), ("clothing", "apparel|clothing", 6, 10.0), ("odd", "odd", 2, 0.0), ("toys", "toys", 2, 0.0),
+        ("clothing", "apparel|clothing", 6, 10.0), ("odd", "odd", 2, 0.0), ("toys", "toys", 2, 0.0), (None, None, 1, 0.0),
     ]
 
 

@@ -72,7 +72,7 @@ def test_category_revenue_stream(spark, deliveries, scratch):
         S.start_category_revenue(spark, landing, scratch).awaitTermination()
     fact = R.sales_fact(read_shop_tables(spark, source)).where(F.col("status") == "Completed")
     expected = fact.groupBy("category").agg(F.sum("line_total").cast("decimal(38,2)").alias("revenue"))
-    assert rows(S.category_revenue_result(spark, scratch)) == rows(expected)
+    assert rows(S.category_revenue_result(spark, scratch, landing)) == rows(expected)
 
 
 def test_future_dated_alerts_once(spark, deliveries, scratch):
