@@ -1,21 +1,14 @@
--- capped_category_summary: the same rows, stated in DuckDB SQL over the raw shop tables.
-WITH fact AS (
-    SELECT i.order_item_id, o.order_id, CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.order_date, '%Y-%m-%d') AS DATE) END AS order_date, o.status, o.customer_id,
-           TRIM(c.full_name, ' ') AS customer_name, TRIM(LOWER(c.city), ' ') AS city,
-           p.product_id, p.product_name, TRIM(LOWER(p.category), ' ') AS category,
-           i.quantity, i.unit_price, CAST(ROUND(i.quantity * i.unit_price, 2) AS DECIMAL(23,2)) AS line_total
-    FROM order_items i
-    JOIN shop_orders o ON o.order_id = i.order_id
-    JOIN customers c ON c.customer_id = o.customer_id
-    JOIN products p ON p.product_id = i.product_id
-), capped AS (SELECT * FROM fact ORDER BY order_date ASC NULLS FIRST, order_item_id LIMIT 1500), cr AS (
-    SELECT category, COALESCE(SUM(CASE WHEN status = 'Completed' THEN line_total END), 0) AS revenue
-    FROM capped GROUP BY category
-), tot AS (
-    SELECT SUM(revenue) AS total, COUNT(*) AS n FROM cr
+-- The category summary of the 1,500 earliest lines.
+WITH lines AS (
+    SELECT trim(lower(category), ' ') AS category, status, round(quantity * order_items.unit_price, 2) AS worth
+    FROM products JOIN order_items USING (product_id) JOIN shop_orders USING (order_id)
+    WHERE customer_id IN (SELECT customer_id FROM customers)
+    ORDER BY CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(order_date, '%Y-%m-%d')::DATE END NULLS FIRST, order_item_id
+    LIMIT 1500
+), sums AS (
+    SELECT category, coalesce(sum(worth) FILTER (status = 'Completed'), 0) AS revenue FROM lines GROUP BY category
 )
-SELECT category, CAST(revenue AS DECIMAL(38,2)) AS revenue,
-       CASE WHEN total = 0 THEN 0.0 ELSE CASE WHEN (CAST((total) * 100 AS HUGEINT)) = 0 OR (CAST((total) * 100 AS HUGEINT)) IS NULL OR (CAST((revenue) * 100 AS HUGEINT)) IS NULL THEN NULL ELSE CAST(sign(CAST((revenue) * 100 AS HUGEINT)) * sign(CAST((total) * 100 AS HUGEINT)) * ((2 * abs(CAST((revenue) * 100 AS HUGEINT)) * 1000000 + abs(CAST((total) * 100 AS HUGEINT))) // (2 * abs(CAST((total) * 100 AS HUGEINT)))) AS DOUBLE) / 1000000 END END AS revenue_share
-FROM cr, tot
+SELECT category, revenue::DECIMAL(38, 2) AS revenue, coalesce(round(1e6 * revenue / nullif(sum(revenue) OVER (), 0)) / 1e6, 0) AS revenue_share
+FROM sums
 UNION ALL
-SELECT 'TOTAL', CAST(total AS DECIMAL(38,2)), CAST(NULL AS DOUBLE) FROM tot WHERE n > 0
+SELECT 'TOTAL', sum(revenue)::DECIMAL(38, 2), NULL FROM sums HAVING count(*) > 0

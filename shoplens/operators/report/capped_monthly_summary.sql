@@ -1,28 +1,18 @@
--- capped_monthly_summary: the same rows, stated in DuckDB SQL over the raw shop tables.
-WITH fact AS (
-    SELECT i.order_item_id, o.order_id, CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.order_date, '%Y-%m-%d') AS DATE) END AS order_date, o.status, o.customer_id,
-           TRIM(c.full_name, ' ') AS customer_name, TRIM(LOWER(c.city), ' ') AS city,
-           p.product_id, p.product_name, TRIM(LOWER(p.category), ' ') AS category,
-           i.quantity, i.unit_price, CAST(ROUND(i.quantity * i.unit_price, 2) AS DECIMAL(23,2)) AS line_total
-    FROM order_items i
-    JOIN shop_orders o ON o.order_id = i.order_id
-    JOIN customers c ON c.customer_id = o.customer_id
-    JOIN products p ON p.product_id = i.product_id
-), capped AS (SELECT * FROM fact ORDER BY order_date ASC NULLS FIRST, order_item_id LIMIT 1500), ff AS (
-    SELECT *, CASE WHEN ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY order_item_id) = 1 THEN 1 ELSE 0 END AS first_line
-    FROM capped
-), m AS (
-    SELECT strftime(order_date, '%Y-%m') AS month,
-           COALESCE(SUM(CASE WHEN status = 'Completed' THEN line_total END), 0) AS rev,
-           COALESCE(SUM(CASE WHEN status = 'Completed' THEN first_line ELSE 0 END), 0) AS n
-    FROM ff WHERE order_date IS NOT NULL GROUP BY 1
-), g AS (
-    SELECT *, LAG(rev) OVER (ORDER BY month) AS prev FROM m
+-- The monthly summary of the 1,500 earliest lines.
+WITH lines AS (
+    SELECT CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(order_date, '%Y-%m-%d')::DATE END AS day, order_id, status, round(quantity * order_items.unit_price, 2) AS worth
+    FROM order_items JOIN shop_orders USING (order_id)
+    WHERE customer_id IN (SELECT customer_id FROM customers) AND product_id IN (SELECT product_id FROM products)
+    ORDER BY CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(order_date, '%Y-%m-%d')::DATE END NULLS FIRST, order_item_id
+    LIMIT 1500
+), months AS (
+    SELECT strftime(day, '%Y-%m') AS month, coalesce(sum(worth) FILTER (status = 'Completed'), 0) AS revenue,
+        count(DISTINCT order_id) FILTER (status = 'Completed') AS orders
+    FROM lines WHERE day IS NOT NULL GROUP BY 1
+), paired AS (
+    SELECT *, lag(revenue) OVER (ORDER BY month) AS before FROM months
 )
-SELECT month,
-       CAST(rev AS DECIMAL(38,2)) AS completed_revenue,
-       CAST(n AS BIGINT) AS order_count,
-       CAST(CASE WHEN n = 0 THEN 0 ELSE CAST(sign(rev) * ((2 * abs(CAST((rev) * 100 AS HUGEINT)) + n) // (2 * n)) AS DOUBLE) / 100 END AS DECIMAL(38,2)) AS avg_order_value,
-       CASE WHEN prev IS NULL THEN NULL WHEN prev = 0 THEN 0.0
-            ELSE CASE WHEN (CAST((prev) * 100 AS HUGEINT)) = 0 OR (CAST((prev) * 100 AS HUGEINT)) IS NULL OR (CAST((rev - prev) * 100 AS HUGEINT)) IS NULL THEN NULL ELSE CAST(sign(CAST((rev - prev) * 100 AS HUGEINT)) * sign(CAST((prev) * 100 AS HUGEINT)) * ((2 * abs(CAST((rev - prev) * 100 AS HUGEINT)) * 1000000 + abs(CAST((prev) * 100 AS HUGEINT))) // (2 * abs(CAST((prev) * 100 AS HUGEINT)))) AS DOUBLE) / 1000000 END END AS mom_growth
-FROM g ORDER BY month
+SELECT month, revenue::DECIMAL(38, 2) AS completed_revenue, orders AS order_count,
+    coalesce(round((100 * revenue)::DOUBLE / nullif(orders, 0)) / 100, 0)::DECIMAL(38, 2) AS avg_order_value,
+    CASE WHEN before = 0 THEN 0 ELSE round(1e6 * (revenue - before) / before) / 1e6 END AS mom_growth
+FROM paired

@@ -1,14 +1,4 @@
--- first_line_flag: the same rows, stated in DuckDB SQL over the raw shop tables.
-WITH fact AS (
-    SELECT i.order_item_id, o.order_id, CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(o.order_date, '%Y-%m-%d') AS DATE) END AS order_date, o.status, o.customer_id,
-           TRIM(c.full_name, ' ') AS customer_name, TRIM(LOWER(c.city), ' ') AS city,
-           p.product_id, p.product_name, TRIM(LOWER(p.category), ' ') AS category,
-           i.quantity, i.unit_price, CAST(ROUND(i.quantity * i.unit_price, 2) AS DECIMAL(23,2)) AS line_total
-    FROM order_items i
-    JOIN shop_orders o ON o.order_id = i.order_id
-    JOIN customers c ON c.customer_id = o.customer_id
-    JOIN products p ON p.product_id = i.product_id
-)
-SELECT order_item_id, order_id,
-       CAST(CASE WHEN ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY order_item_id) = 1 THEN 1 ELSE 0 END AS INTEGER) AS is_first_line_of_order
-FROM fact
+-- A line is its order's first if no surviving line of the order has a smaller id.
+SELECT order_item_id, order_id, (order_item_id = min(order_item_id) OVER (PARTITION BY order_id))::INT AS is_first_line_of_order
+FROM order_items SEMI JOIN products USING (product_id)
+WHERE order_id IN (SELECT order_id FROM shop_orders WHERE customer_id IN (SELECT customer_id FROM customers))
