@@ -2,9 +2,9 @@
 
 Orders are written partitioned by order month, so a date-range filter reads only
 the months it needs, and both orders and lines are bucketed and sorted by
-``order_id``, so the line-to-order join and the per-order aggregation run without a
-shuffle. Orders have fewer buckets than lines, as each month has files of its own; Spark
-then reads several buckets of lines beside one of orders. This replaces the indexes a
+``order_id``, so the line-to-order join and the per-order aggregation run without moving
+the lines. Each month has files of its own, so small months get fewer buckets of orders than
+there are of lines; the orders of the months asked for are then dealt anew to meet their lines. This replaces the indexes a
 single-machine database would add for the same query.
 """
 

@@ -53,6 +53,22 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
         raise ValueError(f"table {name}: " + "; ".join(problems))
 
 
+def _one_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """Some of the Parquet ``files``: one for each schema that their footers hold. Starts no Spark job."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def stored(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(32) as pool:
+        return list(dict(zip(pool.map(stored, files), files, strict=True)).values())
+
+
 def read_table(spark: SparkSession, folder: str, name: str, *, verify: bool = False) -> DataFrame:
     """Read one shop table with its declared schema.
 
@@ -64,10 +80,8 @@ def read_table(spark: SparkSession, folder: str, name: str, *, verify: bool = Fa
     if verify:
         stored = spark.read.parquet(path)
         check_schema(stored.schema, declared, name)
-        files = [unquote(file) for file in stored.inputFiles()]
-        with ThreadPoolExecutor(16) as pool:
-            for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
-                check_schema(schema, declared, name)
+        for file in _one_per_schema(spark, [unquote(file) for file in stored.inputFiles()]):
+            check_schema(spark.read.parquet(file).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -125,6 +125,22 @@ def test_clustered_layout_answers_spend_without_shuffling_the_join(spark, data_r
     assert "Exchange hashpartitioning(order_id" not in plan
 
 
+def test_lines_stay_in_place_when_orders_have_fewer_buckets(spark, data_root, scratch):
+    t = read_shop_tables(spark, os.path.join(data_root, "sf0.01"))
+    assert L.bucket_count(10**12) == 65_536 and L.order_bucket_count(t.shop_orders, 64, orders_per_file=50) == 16
+    names = L.write_clustered(t, scratch, buckets=16, order_buckets=4)
+    assert L.write_clustered(t, scratch, buckets=16, order_buckets=4) == names
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = L.clustered_spend(spark, *names)
+        lines = plan_text(got.select("customer_id")).split("Exchange hashpartitioning(order_id")
+        assert len(lines) == 2 and "order_month" in lines[1].split("FileScan", 1)[1].split("\n", 1)[0]
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, A.customer_spend(t).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_filters_reach_the_parquet_scan(spark, data_root):
     t = read_shop_tables(spark, os.path.join(data_root, "sf0.01"))
     plan = A.customer_spend(t)._jdf.queryExecution().sparkPlan().toString()

@@ -157,3 +157,23 @@ def test_versioned_table_removes_only_its_own_old_versions(spark, scratch):
     for version in range(1, 5):
         table.commit(one, version)
     assert table.versions() == [0, 3, 4]
+
+
+def test_accounts_that_arrive_after_their_orders(spark, deliveries, scratch):
+    source, staging = deliveries
+    landing = tempfile.mkdtemp(prefix="shoplens-landing-")
+    t = read_shop_tables(spark, source)
+    shutil.copy(table_path(source, "products"), table_path(landing, "products"))
+    t.customers.where("customer_id % 2 = 0").write.parquet(table_path(landing, "customers"))
+    for part in range(PARTS):
+        deliver(staging, landing, part, ("shop_orders", "order_items"))
+        S.start_orphan_orders(spark, landing, f"{scratch}/orphans").awaitTermination()
+        S.start_category_revenue(spark, landing, f"{scratch}/revenue").awaitTermination()
+    early = S.orphan_orders_result(spark, f"{scratch}/orphans", landing).count()
+    t.customers.where("customer_id % 2 = 1").write.mode("append").parquet(table_path(landing, "customers"))
+    orphans = S.orphan_orders_result(spark, f"{scratch}/orphans", landing)
+    unknown = t.shop_orders.join(t.customers, "customer_id", "left_anti").select("order_id", "customer_id")
+    assert rows(orphans) == rows(unknown) and early > orphans.count()
+    fact = R.sales_fact(t).where(F.col("status") == "Completed")
+    expected = fact.groupBy("category").agg(F.sum("line_total").cast("decimal(38,2)").alias("revenue"))
+    assert rows(S.category_revenue_result(spark, f"{scratch}/revenue", landing)) == rows(expected)
