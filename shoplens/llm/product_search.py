@@ -22,6 +22,8 @@ from shoplens.sources.workspace import shared_root
 PIVOTS = 32
 #: Vectors packed into one block of data, and queries into one block of queries.
 DATA_BLOCK, QUERY_BLOCK = 1024, 256
+#: About so many blocks of one data cell meet the queries in one group; larger cells are dealt to several.
+GROUP_BLOCKS = 16
 BLOCK = "cell int, rows int, radius double, ids binary, width int, vectors binary"
 
 
@@ -147,12 +149,19 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
         return packed.toDF(*(f"{side}_{c}" for c in packed.columns)).checkpoint()
 
     data, asked = blocks(vectors, DATA_BLOCK, "d"), blocks(queries, QUERY_BLOCK, "q")
-    data_cells = {r[0]: (r[1], r[2]) for r in data.groupBy("d_cell").agg(F.sum("d_rows"), F.max("d_radius")).collect()}
+    summaries = data.groupBy("d_cell").agg(F.sum("d_rows"), F.max("d_radius"), F.count(F.lit(1))).collect()
+    data_cells = {r[0]: (r[1], r[2]) for r in summaries}
+    groups = {r[0]: -(-r[3] // GROUP_BLOCKS) for r in summaries}
     query_cells = {r[0]: r[1] for r in asked.groupBy("q_cell").agg(F.max("q_radius")).collect()}
     pairs = needed_cells(pivots, query_cells, data_cells, k)
     # At most PIVOTS x PIVOTS pairs.
-    meeting = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps([{"q_cell": int(q), "d_cell": int(d)} for q, d in pairs])), "array<struct<q_cell: int, d_cell: int>>")))
-    met = data.join(asked.join(F.broadcast(meeting), "q_cell"), "d_cell").select("q_ids", "q_width", "q_vectors", "d_ids", "d_width", "d_vectors")
+    plan = json.dumps([{"q_cell": int(q), "d_cell": int(d), "groups": groups[d]} for q, d in pairs])
+    meeting = spark.range(1).select(F.inline(F.from_json(F.lit(plan), "array<struct<q_cell: int, d_cell: int, groups: bigint>>")))
+    # Queries go to every group of a cell that they need, so no task has to take a whole cell.
+    sent = asked.join(F.broadcast(meeting), "q_cell").withColumn("d_group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)))
+    per_cell = F.create_map(*(F.lit(x) for cell, n in groups.items() for x in (cell, n)))
+    dealt = data.withColumn("d_group", F.pmod(F.xxhash64("d_ids"), F.element_at(per_cell, F.col("d_cell")).cast("bigint")))
+    met = dealt.join(sent, ["d_cell", "d_group"]).select("q_ids", "q_width", "q_vectors", "d_ids", "d_width", "d_vectors")
     found = met.mapInArrow(_best(k), "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shoplens.llm import product_search
 from shoplens.llm.bpe_codec import encode_and_decode, token_digests
 from shoplens.llm.language_id import fit_language_model, identify_languages
 from shoplens.llm.license_scan import scan_licenses
@@ -153,7 +154,7 @@ def test_a_footer_goes_however_large_its_host_is(spark):
     assert [i for i, r in judged.items() if not r.kept] == [400]
 
 
-def test_search_equals_brute_force(spark):
+def test_search_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(3)
     vectors = {i: rng.integers(-50, 50, 6).tolist() for i in range(300)}
     vectors |= {i: [9, 9, 9, 0, 0, 0] for i in range(300, 400)}  # one vector held by many
@@ -164,6 +165,10 @@ def test_search_equals_brute_force(spark):
         ranked = sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:5]
         want |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(ranked)}
     assert found == want
+    # Cells of many blocks are dealt to several groups.
+    monkeypatch.setattr(product_search, "DATA_BLOCK", 4)
+    monkeypatch.setattr(product_search, "GROUP_BLOCKS", 2)
+    assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_products(table.where("vec_id % 50 = 0"), table, 5).collect()} == want
     assert top_products(table.limit(0), table.limit(0)).count() == 0
 
 
