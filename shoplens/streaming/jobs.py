@@ -32,7 +32,7 @@ from shoplens.functions.numeric import MONEY
 from shoplens.operators.quality import SCORECARD_ISSUES, utc_today
 from shoplens.sources.schemas import SHOP_SCHEMAS
 from shoplens.sources.tables import read_table
-from shoplens.streaming.tables import VersionedTable, latest_totals, read_stream, start_totals
+from shoplens.streaming.tables import VersionedTable, file_system, latest_totals, read_stream, start_totals
 
 COMPLETED = "Completed"
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
@@ -305,6 +305,17 @@ def quality_scorecard_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "loaded_at"]
+ORDER_SCHEMA = "order_id bigint, customer_id bigint, order_date date, status string, loaded_at timestamp"
+#: Order ids of one stretch of the typed orders table, which is rewritten when one of them arrives.
+STRETCH_IDS = 1_000_000
+
+
+def _stretches(spark: SparkSession, target: str, newest: DataFrame | None, touched: list[int] | None = None) -> DataFrame:
+    """The stored orders of all stretches, or of the ``touched`` ones; ``newest`` tells which batch last wrote each."""
+    if newest is not None and touched is not None:
+        newest = newest.where(F.col("stretch").isin(touched))
+    paths = [] if newest is None else [f"{target}/rows/batch={r.batch}/stretch={r.stretch}" for r in newest.collect()]
+    return spark.read.schema(ORDER_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], ORDER_SCHEMA)
 
 
 def start_incremental_order_load(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
@@ -312,25 +323,38 @@ def start_incremental_order_load(spark: SparkSession, folder: str, target: str,
 
     A re-sent order replaces the stored row only when its ``loaded_at`` is later;
     a repeat with the same ``loaded_at`` is a re-delivery and changes nothing.
-    Each batch writes the merged table as a new version, so a replayed batch
-    rewrites the same version from the same inputs.
+    The table is kept in stretches of order ids. A batch rewrites only those it has orders of, in
+    a folder of its own, and then a small table of which batch last wrote each stretch; a
+    replayed batch reads the stretches as they were before it and writes the same again. Copies
+    that this run wrote and that no replay can need any more are removed.
     """
-    table = VersionedTable(spark, f"{target}/orders")
+    table = VersionedTable(spark, f"{target}/newest")
     arriving = read_stream(spark, folder, "shop_orders").withColumn("order_date", iso_date("order_date"))
+    stretch = F.coalesce(F.floor(F.col("order_id") / STRETCH_IDS), F.lit(-1)).cast("bigint")
+    copies: dict[int, list[int]] = {}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select(*ORDER_COLUMNS).withColumn("_rank", F.lit(0))
-        stored = table.latest(before=batch_id)
-        if stored is not None:
-            incoming = stored.select(*ORDER_COLUMNS).withColumn("_rank", F.lit(1)).unionByName(incoming)
-        newest = incoming.groupBy("order_id").agg(
-            F.max_by(F.struct(*ORDER_COLUMNS), F.struct("loaded_at", "_rank")).alias("row")
-        )
-        table.commit(newest.select("row.*"), batch_id)
+        touched = [r.stretch for r in batch.select(stretch.alias("stretch")).distinct().collect()]
+        if not touched:
+            return
+        before = table.latest(before=batch_id)
+        stored = _stretches(spark, target, before, touched).withColumn("_rank", F.lit(1))
+        incoming = stored.unionByName(batch.select(*ORDER_COLUMNS).withColumn("_rank", F.lit(0)))
+        merged = incoming.groupBy("order_id").agg(F.max_by(F.struct(*ORDER_COLUMNS), F.struct("loaded_at", "_rank")).alias("row"))
+        placed = merged.select("row.*").withColumn("stretch", stretch).repartition("stretch")
+        placed.write.mode("overwrite").partitionBy("stretch").parquet(f"{target}/rows/batch={batch_id}")
+        written = spark.createDataFrame([(s, batch_id) for s in touched], "stretch bigint, batch bigint")
+        others = written if before is None else written.unionByName(before.where(~F.col("stretch").isin(touched)))
+        table.commit(others.coalesce(1), batch_id)
+        for number in touched:
+            *old, previous = [b for b in copies.get(number, []) if b != batch_id] or [None]
+            copies[number] = [b for b in (previous, batch_id) if b is not None]
+            for made in old:
+                files, path = file_system(spark, f"{target}/rows/batch={made}/stretch={number}")
+                files.delete(path, True)
 
     return _start(arriving.writeStream.foreachBatch(merge), target, trigger)
 
 
 def incremental_order_load_result(spark: SparkSession, target: str) -> DataFrame:
-    schema = "order_id bigint, customer_id bigint, order_date date, status string, loaded_at timestamp"
-    return VersionedTable(spark, f"{target}/orders").read(schema)
+    return _stretches(spark, target, VersionedTable(spark, f"{target}/newest").latest())

@@ -20,7 +20,8 @@ _COMMITTED = "_COMMITTED"
 _STREAMED = SHOP_SCHEMAS | {"line_arrivals": LINE_ARRIVALS}
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path for it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -37,7 +38,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(folder, name)
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
@@ -55,7 +56,7 @@ class VersionedTable:
         return f"{self.path}/v={version:012d}"
 
     def versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.path)
+        fs, p = file_system(self.spark, self.path)
         if not fs.exists(p):
             return []
         out = []
@@ -81,13 +82,13 @@ class VersionedTable:
         """
         target = self._version_path(version)
         df.write.mode("overwrite").parquet(target)
-        fs, p = _fs(self.spark, f"{target}/{_COMMITTED}")
+        fs, p = file_system(self.spark, f"{target}/{_COMMITTED}")
         fs.create(p, True).close()
         older = [v for v in self._committed if v < version]
         keep = max(older) if older else None
         for v in older:
             if v != keep:
-                old_fs, old_path = _fs(self.spark, self._version_path(v))
+                old_fs, old_path = file_system(self.spark, self._version_path(v))
                 old_fs.delete(old_path, True)
         self._committed = [v for v in self._committed if v == keep or v >= version] + [version]
 
@@ -114,7 +115,7 @@ def start_totals(totals: DataFrame, path: str):
 
 def latest_totals(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """The newest row per ``keys`` of the log that :func:`start_totals` keeps; ``schema`` names its columns."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(f"{schema}, batch bigint").parquet(path)

@@ -130,6 +130,27 @@ def test_incremental_order_load_keeps_latest_delivery(spark, scratch):
     assert got == {1: (10, dt.date(2024, 1, 1), "Completed"), 2: (20, None, "Completed"), 3: (None, None, None)}
 
 
+def test_a_delivery_rewrites_only_the_order_ids_around_it(spark, scratch):
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    far = 5 * S.STRETCH_IDS
+    landing = tempfile.mkdtemp(prefix="shoplens-landing-")
+    batches = [[(1, 1), (far, 1)], [(2, 1)], [(1, 7)], [(far + 1, 1), (-4, 2)]]
+    for i, batch in enumerate(batches):
+        rows_in = [(order, customer, "2024-01-01", "Pending", base + i * dt.timedelta(hours=1)) for order, customer in batch]
+        spark.createDataFrame(rows_in, SHOP_SCHEMAS["shop_orders"]).coalesce(1).write.mode("append").parquet(table_path(landing, "shop_orders"))
+    # One file a batch, within one run, so that outdated copies can go.
+    reader = S.read_stream
+    S.read_stream = lambda spark, folder, name: reader(spark, folder, name, max_files_per_trigger=1)
+    try:
+        S.start_incremental_order_load(spark, landing, scratch).awaitTermination()
+    finally:
+        S.read_stream = reader
+    got = {r.order_id: r.customer_id for r in S.incremental_order_load_result(spark, scratch).collect()}
+    assert got == {1: 7, 2: 1, far: 1, far + 1: 1, -4: 2}
+    copies = {tuple(int(part.split("=")[1]) for part in f.split("/")[-2:]) for f in glob.glob(f"{scratch}/rows/batch=*/stretch=*")}
+    assert copies == {(0, 5), (1, 0), (2, 0), (3, 5), (3, -1)}
+
+
 def test_versioned_table_replays_are_idempotent(spark, scratch):
     from shoplens.streaming.tables import VersionedTable
 
