@@ -4,7 +4,8 @@ Each ``start_*`` function starts one streaming query that reads new files of the
 shop tables from ``folder``, keeps its progress in ``<target>/_checkpoint`` and
 writes its results under ``target``; ``*_result`` reads the current result. The
 default trigger processes everything available and stops (``availableNow``);
-pass ``trigger={"processingTime": "1 minute"}`` for a long-running job.
+pass ``trigger={"processingTime": "1 minute"}`` for a long-running job. A batch takes
+up to ``files_per_batch`` new files of each table.
 
 Restarting a query with the same ``target`` resumes from its checkpoint: rows
 already processed are neither lost nor counted twice. Appending sinks rely on the
@@ -32,10 +33,12 @@ from shoplens.functions.numeric import MONEY
 from shoplens.operators.quality import SCORECARD_ISSUES, utc_today
 from shoplens.sources.schemas import SHOP_SCHEMAS
 from shoplens.sources.tables import read_table
-from shoplens.streaming.tables import VersionedTable, file_system, latest_totals, read_stream, start_totals
+from shoplens.streaming.tables import TotalsLog, VersionedTable, file_system, read_stream
 
 COMPLETED = "Completed"
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
+#: New files of a table that one batch takes, so that a first run over a large history goes in steps.
+FILES_PER_BATCH = 1000
 
 
 def _start(writer, target: str, trigger: Mapping[str, object] | None) -> StreamingQuery:
@@ -55,7 +58,7 @@ def _day(as_of: str | dt.date | None) -> F.Column:
 
 
 def start_future_dated_alerts(
-    spark: SparkSession, folder: str, target: str, as_of: str | dt.date | None = None, trigger=None
+    spark: SparkSession, folder: str, target: str, as_of: str | dt.date | None = None, trigger=None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Append one alert per arriving order whose strict ISO date is after ``as_of`` (default: today in UTC).
 
@@ -64,7 +67,7 @@ def start_future_dated_alerts(
     """
     day = iso_date("order_date")
     alerts = (
-        read_stream(spark, folder, "shop_orders")
+        read_stream(spark, folder, "shop_orders", files_per_batch)
         .where(day > _day(as_of))
         .select("order_id", day.alias("order_date"), "loaded_at")
         .dropDuplicates(["order_id"])
@@ -77,14 +80,14 @@ def future_dated_alerts_result(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema("order_id bigint, order_date date, loaded_at timestamp").parquet(f"{target}/alerts")
 
 
-def start_orphan_orders(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
+def start_orphan_orders(spark: SparkSession, folder: str, target: str, trigger=None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Flag each arriving order whose account is NULL or missing from the customers table at that time, once.
 
     Each batch looks up its distinct account ids and then picks the orders of the unknown
     ones, so a busy account costs one lookup. The flags of a batch land in a folder named
     by its batch id, rewritten whole if the batch is replayed.
     """
-    orders = read_stream(spark, folder, "shop_orders").select("order_id", "customer_id")
+    orders = read_stream(spark, folder, "shop_orders", files_per_batch).select("order_id", "customer_id")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # Read anew in every batch, since accounts are added while the stream runs.
@@ -114,14 +117,14 @@ def orphan_orders_result(spark: SparkSession, target: str, folder: str | None =
     return flagged.join(read_table(spark, folder, "customers").select("customer_id"), "customer_id", "left_anti").select("order_id", "customer_id")
 
 
-def start_line_quarantine(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
+def start_line_quarantine(spark: SparkSession, folder: str, target: str, trigger=None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Split arriving lines into a clean table and a quarantine table.
 
     A line fails when its quantity is below 0 or its charged price is NULL or at
     most 0.00. Each batch lands in folders named by its batch id, rewritten whole
     if the batch is replayed, so every line lands exactly once.
     """
-    lines = read_stream(spark, folder, "order_items").select(
+    lines = read_stream(spark, folder, "order_items", files_per_batch).select(
         "*",
         F.coalesce(F.col("quantity") < 0, F.lit(False)).alias("negative_quantity"),
         (F.col("unit_price").isNull() | (F.col("unit_price") <= 0)).alias("bad_price"),
@@ -156,7 +159,7 @@ def line_clean_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_monthly_revenue(
-    spark: SparkSession, folder: str, target: str, cutoff: str = "2025-12-31", trigger=None
+    spark: SparkSession, folder: str, target: str, cutoff: str = "2025-12-31", trigger=None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Keep Completed revenue per month current while orders and lines arrive.
 
@@ -166,60 +169,74 @@ def start_monthly_revenue(
     """
     day = iso_date("order_date")
     orders = (
-        read_stream(spark, folder, "shop_orders")
+        read_stream(spark, folder, "shop_orders", files_per_batch)
         .where((F.col("status") == COMPLETED) & (day <= F.lit(cutoff).cast("date")))
         .select("order_id", month_label(day).alias("month"), F.lit(None).cast(MONEY).alias("amount"), F.lit(0).alias("line"))
     )
     lines = (
-        read_stream(spark, folder, "order_items")
+        read_stream(spark, folder, "order_items", files_per_batch)
         .where(F.col("quantity") > 0)
         .select("order_id", F.lit(None).cast("string").alias("month"), amount().cast(MONEY).alias("amount"), F.lit(1).alias("line"))
     )
     totals = orders.unionByName(lines).groupBy("order_id").agg(
         F.max("month").alias("month"), F.sum("amount").cast(MONEY).alias("amount"), F.sum("line").alias("lines")
     )
-    return _start(start_totals(totals, f"{target}/totals"), target, trigger)
+    return _start(_order_totals(spark, target).writer(totals), target, trigger)
+
+
+def _order_totals(spark: SparkSession, target: str) -> TotalsLog:
+    return TotalsLog(spark, f"{target}/totals", ["order_id"], f"order_id bigint, month string, amount {MONEY}, lines bigint")
 
 
 def monthly_revenue_result(spark: SparkSession, target: str) -> DataFrame:
-    schema = f"order_id bigint, month string, amount {MONEY}, lines bigint"
-    totals = latest_totals(spark, f"{target}/totals", ["order_id"], schema)
+    totals = _order_totals(spark, target).read()
     sold = totals.where(F.col("month").isNotNull() & (F.col("lines") > 0))
     revenue = F.round(F.sum("amount"), 2).cast(MONEY)
     return sold.groupBy("month").agg(revenue.alias("revenue")).orderBy("month")
 
 
-def start_category_revenue(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
+def start_category_revenue(spark: SparkSession, folder: str, target: str, trigger=None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep Completed revenue per normalised category current while orders and lines arrive.
 
-    Lines and Completed orders are joined as streams. Each micro-batch sums its matches per
-    product and account, so a hot account or best seller is a few rows, and adds them to a log
-    in a folder named by its batch id, rewritten whole if the batch is replayed. Accounts and
-    products are looked up when the result is read, so those that arrive late bring their
-    earlier lines with them. Every quantity counts and each line is rounded to two places
-    before it is added.
+    State holds one total per order and product instead of the lines, and one row per
+    Completed order; each batch logs those that it changed. Orders meet their lines, accounts
+    and products when the result is read, so whatever arrives late brings the earlier rows
+    with it. Every quantity counts and each line is rounded to two places before it is added.
     """
     orders = (
-        read_stream(spark, folder, "shop_orders")
-        .where(F.col("status") == COMPLETED)
-        .select(F.col("order_id").alias("o_order_id"), "customer_id")
+        read_stream(spark, folder, "shop_orders", files_per_batch)
+        .where((F.col("status") == COMPLETED) & F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
+        .select("order_id", F.lit("account").alias("kind"), F.col("customer_id").alias("id"), F.lit(None).cast(MONEY).alias("amount"))
     )
-    lines = read_stream(spark, folder, "order_items").select(
-        "order_id", "product_id", F.round(amount(), 2).alias("amount")
+    lines = (
+        read_stream(spark, folder, "order_items", files_per_batch)
+        .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+        .select("order_id", F.lit("product").alias("kind"), F.col("product_id").alias("id"), F.round(amount(), 2).cast(MONEY).alias("amount"))
     )
-    matched = lines.join(orders, F.col("order_id") == F.col("o_order_id")).select("product_id", "customer_id", "amount")
+    totals = orders.unionByName(lines).groupBy("order_id", "kind", "id").agg(
+        F.sum("amount").cast(MONEY).alias("amount"), F.count(F.lit(1)).alias("copies")
+    )
+    return _start(_order_parts(spark, target).writer(totals), target, trigger)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        per_key = batch.groupBy("product_id", "customer_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
-        per_key.write.mode("overwrite").parquet(f"{target}/sold/batch={batch_id}")
 
-    return _start(matched.writeStream.foreachBatch(land), target, trigger)
+def _order_parts(spark: SparkSession, target: str) -> TotalsLog:
+    schema = f"order_id bigint, kind string, id bigint, amount {MONEY}, copies bigint"
+    return TotalsLog(spark, f"{target}/totals", ["order_id", "kind", "id"], schema)
 
 
 def category_revenue_result(spark: SparkSession, target: str, folder: str) -> DataFrame:
-    """Revenue per category over the lines whose account and product are in the tables of ``folder`` by now."""
-    sold = spark.read.schema(f"product_id bigint, customer_id bigint, amount {MONEY}, batch bigint").parquet(f"{target}/sold")
-    per_account = sold.groupBy("product_id", "customer_id").agg(F.sum("amount").alias("amount"))
+    """Revenue per category over the lines whose order, account and product are in the tables of ``folder`` by now.
+
+    An order that was delivered as several rows counts its lines once for each.
+    """
+    parts = _order_parts(spark, target).read()
+    orders = parts.where(F.col("kind") == "account").select("order_id", F.col("id").alias("customer_id"), "copies")
+    sold = parts.where(F.col("kind") == "product").select("order_id", F.col("id").alias("product_id"), "amount")
+    per_account = (
+        sold.join(orders, "order_id")
+        .groupBy("product_id", "customer_id")
+        .agg(F.sum((F.col("amount") * F.col("copies")).cast(MONEY)).cast(MONEY).alias("amount"))
+    )
     known = per_account.join(read_table(spark, folder, "customers").select("customer_id"), "customer_id", "left_semi")
     per_product = known.groupBy("product_id").agg(F.sum("amount").alias("amount"))
     products = read_table(spark, folder, "products").select("product_id", fold_key("category").alias("category"))
@@ -249,7 +266,7 @@ def _signal(kind: str, key: F.Column | None = None, *, parent: bool = False, whe
 
 
 def start_quality_scorecard(
-    spark: SparkSession, folder: str, target: str, as_of: str | dt.date | None = None, trigger=None
+    spark: SparkSession, folder: str, target: str, as_of: str | dt.date | None = None, trigger=None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Keep the seven headline quality counts current while all four tables arrive.
 
@@ -279,19 +296,23 @@ def start_quality_scorecard(
             _signal("Negative quantities", where=F.col("quantity") < 0),
         ],
     }
-    streams = [read_stream(spark, folder, name).select(F.inline(F.array(*of_row))) for name, of_row in signals.items()]
+    streams = [read_stream(spark, folder, name, files_per_batch).select(F.inline(F.array(*of_row))) for name, of_row in signals.items()]
     totals = (
         reduce(DataFrame.unionByName, streams)
         .where(F.col("kind").isNotNull())
         .groupBy("kind", "key")
         .agg(F.max("parent").alias("parent"), F.sum("children").alias("children"))
     )
-    return _start(start_totals(totals, f"{target}/totals"), target, trigger)
+    return _start(_key_totals(spark, target).writer(totals), target, trigger)
+
+
+def _key_totals(spark: SparkSession, target: str) -> TotalsLog:
+    return TotalsLog(spark, f"{target}/totals", ["kind", "key"], _SIGNALS)
 
 
 def quality_scorecard_result(spark: SparkSession, target: str) -> DataFrame:
     """The counts: orders and lines of keys that never arrived, groups of two or more, and plain sums."""
-    totals = latest_totals(spark, f"{target}/totals", ["kind", "key"], _SIGNALS)
+    totals = _key_totals(spark, target).read()
     kind, children = F.col("kind"), F.col("children")
     found = F.when(kind == "group", (children >= 2).cast("bigint")).when(~F.col("parent"), children).otherwise(0)
     names = F.create_map(*(F.lit(x) for pair in _KEYED_ISSUES.items() for x in pair))
@@ -318,7 +339,7 @@ def _stretches(spark: SparkSession, target: str, newest: DataFrame | None, touch
     return spark.read.schema(ORDER_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], ORDER_SCHEMA)
 
 
-def start_incremental_order_load(spark: SparkSession, folder: str, target: str, trigger=None) -> StreamingQuery:
+def start_incremental_order_load(spark: SparkSession, folder: str, target: str, trigger=None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Merge arriving order rows into a typed orders table by ``order_id``.
 
     A re-sent order replaces the stored row only when its ``loaded_at`` is later;
@@ -329,7 +350,7 @@ def start_incremental_order_load(spark: SparkSession, folder: str, target: str,
     that this run wrote and that no replay can need any more are removed.
     """
     table = VersionedTable(spark, f"{target}/newest")
-    arriving = read_stream(spark, folder, "shop_orders").withColumn("order_date", iso_date("order_date"))
+    arriving = read_stream(spark, folder, "shop_orders", files_per_batch).withColumn("order_date", iso_date("order_date"))
     stretch = F.coalesce(F.floor(F.col("order_id") / STRETCH_IDS), F.lit(-1)).cast("bigint")
     copies: dict[int, list[int]] = {}
 

@@ -17,6 +17,8 @@ from shoplens.sources.schemas import LINE_ARRIVALS, SHOP_SCHEMAS
 from shoplens.sources.tables import table_path
 
 _COMMITTED = "_COMMITTED"
+#: Runs of one level of a :class:`TotalsLog` that make one of the next.
+MERGED_RUNS = 8
 _STREAMED = SHOP_SCHEMAS | {"line_arrivals": LINE_ARRIVALS}
 
 
@@ -27,6 +29,13 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def write_marked(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to ``path`` in place of any partial attempt, and mark them complete."""
+    rows.write.mode("overwrite").parquet(path)
+    fs, p = file_system(rows.sparkSession, f"{path}/{_COMMITTED}")
+    fs.create(p, True).close()
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one shop table with its declared schema.
 
@@ -80,10 +89,7 @@ class VersionedTable:
         are removed: a replay of ``version`` reads only the newest version before
         it. Versions written by other runs are never touched.
         """
-        target = self._version_path(version)
-        df.write.mode("overwrite").parquet(target)
-        fs, p = file_system(self.spark, f"{target}/{_COMMITTED}")
-        fs.create(p, True).close()
+        write_marked(df, self._version_path(version))
         older = [v for v in self._committed if v < version]
         keep = max(older) if older else None
         for v in older:
@@ -100,24 +106,80 @@ class VersionedTable:
         return df
 
 
-def start_totals(totals: DataFrame, path: str):
-    """A writer that adds each batch's changed rows of ``totals``, an aggregated stream, to the log under ``path``.
+class TotalsLog:
+    """The newest row per key of an aggregated stream, kept as a log of the rows that each batch changed.
 
-    Every batch has a folder of its own, rewritten whole if the batch is replayed, so a
-    small batch writes only the keys it touched.
+    Batch ``n`` is a run of level 0. Every :data:`MERGED_RUNS` runs of a level are merged into
+    one of the next level, which keeps the newest row per key. So a small batch writes only
+    the keys it touched, a row is rewritten once a level, and a reader meets fewer than
+    :data:`MERGED_RUNS` runs a level however long the stream has run.
     """
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return totals.writeStream.outputMode("update").foreachBatch(land)
-
-
-def latest_totals(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row per ``keys`` of the log that :func:`start_totals` keeps; ``schema`` names its columns."""
-    fs, p = file_system(spark, path)
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    rest = [c for c in log.columns if c not in (*keys, "batch")]
-    return log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("row")).select(*keys, "row.*")
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self._made: set[str] = set()
+        self._replaced: list[str] = []
+
+    def _run_path(self, level: int, batch: int) -> str:
+        return f"{self.path}/level={level}/batch={batch}"
+
+    def runs(self, before: int | None = None) -> list[tuple[int, int]]:
+        """The level and last batch of each complete run that no higher level has taken in."""
+        fs, pattern = file_system(self.spark, f"{self.path}/level=*/batch=*/{_COMMITTED}")
+        found = []
+        for status in fs.globStatus(pattern) or []:
+            run = status.getPath().getParent()
+            found.append((int(run.getParent().getName()[len("level=") :]), int(run.getName()[len("batch=") :])))
+        current, merged_up_to = [], -1
+        for level in sorted({level for level, _ in found}, reverse=True):
+            ends = sorted(end for at, end in found if at == level and end > merged_up_to and (before is None or end < before))
+            current += [(level, end) for end in ends]
+            merged_up_to = max(ends, default=merged_up_to)
+        return current
+
+    def _newest(self, runs: list[tuple[int, int]]) -> DataFrame:
+        if not runs:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, level int, batch bigint").option("basePath", self.path)
+        log = reader.parquet(*(self._run_path(*run) for run in runs))
+        rest = [c for c in log.columns if c not in (*self.keys, "level", "batch")]
+        return log.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), "batch").alias("row")).select(*self.keys, "row.*")
+
+    def read(self) -> DataFrame:
+        """The newest row per key."""
+        return self._newest(self.runs())
+
+    def _write(self, rows: DataFrame, level: int, batch: int) -> None:
+        path = self._run_path(level, batch)
+        write_marked(rows, path)
+        self._made.add(path)
+
+    def _merge(self, before: int) -> None:
+        """Merge the runs that are due at batch ``before``, whose predecessors can't be replayed any more.
+
+        What a merge replaces stays until the next one, for readers that have just begun. Only
+        runs that this object wrote are removed; readers pass over the others.
+        """
+        level, every = 0, MERGED_RUNS
+        while before and before % every == 0:
+            due = [run for run in self.runs(before) if run[0] == level]
+            if due:
+                self._write(self._newest(due), level + 1, before - 1)
+                for path in self._replaced:
+                    files, old = file_system(self.spark, path)
+                    files.delete(old, True)
+                    self._made.discard(path)
+                self._replaced = [path for run in due if (path := self._run_path(*run)) in self._made]
+            level, every = level + 1, every * MERGED_RUNS
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Log the changed rows of one batch, in place of an earlier attempt at it."""
+        self._merge(batch_id)
+        self._write(batch, 0, batch_id)
+
+    def writer(self, totals: DataFrame):
+        """A stream writer that logs each batch's changed rows of ``totals``."""
+        return totals.writeStream.outputMode("update").foreachBatch(self.add)

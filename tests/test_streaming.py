@@ -139,12 +139,7 @@ def test_a_delivery_rewrites_only_the_order_ids_around_it(spark, scratch):
         rows_in = [(order, customer, "2024-01-01", "Pending", base + i * dt.timedelta(hours=1)) for order, customer in batch]
         spark.createDataFrame(rows_in, SHOP_SCHEMAS["shop_orders"]).coalesce(1).write.mode("append").parquet(table_path(landing, "shop_orders"))
     # One file a batch, within one run, so that outdated copies can go.
-    reader = S.read_stream
-    S.read_stream = lambda spark, folder, name: reader(spark, folder, name, max_files_per_trigger=1)
-    try:
-        S.start_incremental_order_load(spark, landing, scratch).awaitTermination()
-    finally:
-        S.read_stream = reader
+    S.start_incremental_order_load(spark, landing, scratch, files_per_batch=1).awaitTermination()
     got = {r.order_id: r.customer_id for r in S.incremental_order_load_result(spark, scratch).collect()}
     assert got == {1: 7, 2: 1, far: 1, far + 1: 1, -4: 2}
     copies = {tuple(int(part.split("=")[1]) for part in f.split("/")[-2:]) for f in glob.glob(f"{scratch}/rows/batch=*/stretch=*")}
@@ -198,3 +193,45 @@ def test_accounts_that_arrive_after_their_orders(spark, deliveries, scratch):
     fact = R.sales_fact(t).where(F.col("status") == "Completed")
     expected = fact.groupBy("category").agg(F.sum("line_total").cast("decimal(38,2)").alias("revenue"))
     assert rows(S.category_revenue_result(spark, f"{scratch}/revenue", landing)) == rows(expected)
+
+
+def test_totals_log_merges_its_runs(spark, scratch, monkeypatch):
+    from shoplens.streaming import tables
+
+    monkeypatch.setattr(tables, "MERGED_RUNS", 2)
+    schema = "k string, v bigint"
+    log = tables.TotalsLog(spark, f"{scratch}/t", ["k"], schema)
+    assert log.read().collect() == []
+    expected = {}
+    for batch in range(9):
+        if batch == 6:  # a restart, and the last batch once more
+            log = tables.TotalsLog(spark, f"{scratch}/t", ["k"], schema)
+            log.add(spark.createDataFrame([("odd", 5), ("5", 5)], schema), 5)
+        changed = {"even" if batch % 2 == 0 else "odd": batch, str(batch): batch}
+        expected |= changed
+        log.add(spark.createDataFrame(list(changed.items()), schema), batch)
+        assert dict(log.read().collect()) == expected
+    assert log.runs() == [(3, 7), (0, 8)]
+    # An attempt at a batch that never ended is not seen.
+    spark.createDataFrame([("even", 99)], schema).write.parquet(f"{scratch}/t/level=0/batch=9")
+    assert dict(log.read().collect()) == expected
+    # What merges replaced is gone, but for the runs of the first object and the last merge's.
+    assert not glob.glob(f"{scratch}/t/level=0/batch=6")
+
+
+def test_revenue_streams_in_many_small_batches(spark, deliveries, scratch, monkeypatch):
+    from shoplens.streaming import tables
+
+    monkeypatch.setattr(tables, "MERGED_RUNS", 2)
+    source, _ = deliveries
+    landing = tempfile.mkdtemp(prefix="shoplens-landing-")
+    t = read_shop_tables(spark, source)
+    for name, df in t.items():
+        df.repartition(5).write.parquet(table_path(landing, name))
+    S.start_monthly_revenue(spark, landing, f"{scratch}/months", files_per_batch=1).awaitTermination()
+    S.start_category_revenue(spark, landing, f"{scratch}/categories", files_per_batch=1).awaitTermination()
+    assert glob.glob(f"{scratch}/months/totals/level=2/*") and glob.glob(f"{scratch}/categories/totals/level=2/*")
+    assert rows(S.monthly_revenue_result(spark, f"{scratch}/months")) == rows(A.monthly_revenue_growth(t).select("month", "revenue"))
+    fact = R.sales_fact(t).where(F.col("status") == "Completed")
+    expected = fact.groupBy("category").agg(F.sum("line_total").cast("decimal(38,2)").alias("revenue"))
+    assert rows(S.category_revenue_result(spark, f"{scratch}/categories", landing)) == rows(expected)
