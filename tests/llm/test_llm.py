@@ -19,7 +19,7 @@ from shoplens.llm.line_rules import clean_documents, judge_documents
 from shoplens.llm.near_copies import fingerprint, linked_in_buckets, near_copy_groups
 from shoplens.llm.product_search import top_products
 from shoplens.llm.sharding import stratified_shards
-from shoplens.llm.source_mixing import mixed_order, mixing_slots, one_period, phases
+from shoplens.llm.source_mixing import class_plans, mixed_order, mixing_slots, one_period, phases
 from shoplens.llm.token_count import count_tokens
 from shoplens.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -130,6 +130,27 @@ def test_many_sources_advance_side_by_side(spark):
     assert len(tenths) == 2000 and set(tenths.values()) <= {2, 3, 4, 5, 6}
 
 
+def test_sources_without_a_stream_stay_near_their_shares(spark):
+    sizes = {f"small{i}": 36 for i in range(40)} | {f"large{i}": 900 for i in range(9)} | {"lone": 1}
+    names = [name for name, n in sizes.items() for _ in range(n)]
+    docs = documents(spark, [(i, "t", None, name) for i, name in enumerate(names)])
+    rows = mixing_slots(docs, max_streams=1, block_rows=3).select("doc.source", "stream", "slot", "place").collect()
+    assert {r.stream for r in rows} == {"rest"} and len(rows) == len(names)
+    source_at = {r.slot: r.source for r in rows}
+    assert sorted(source_at) == list(range(40 * 12 + 9 * 300 + 1))
+    assert all(source_at[r.slot] == r.source for r in rows)
+    whole, seen = sum(n**0.5 for n in sizes.values()), Counter()
+    for t in range(500):  # the small sources have 12 blocks each and run out after about 1,000 slots
+        seen[source_at[t]] += 1
+        assert all(abs(seen[name] - (t + 1) * n**0.5 / whole) < 2 for name, n in sizes.items())
+
+
+def test_light_classes_are_scheduled_inside_the_rest():
+    plans = class_plans({5: (900, 9000.0), 6: (40, 3.0), 7: (10, 1.0)})
+    assert [members for members, _ in plans] == [[5], [6, 7]]
+    assert sum(p["to_block"] - p["from_block"] for p in plans[0][1] if p["stream"] == "rest") == 50
+
+
 def test_repeated_lines_go_and_depleted_documents_are_rejected(spark, odd, none):
     own = "this line is only mine and has number {} " + " ".join(f"w{k}" for k in range(20))
     menu = "Home | About us | 2024 | " + " ".join(f"m{k}" for k in range(20))
