@@ -214,12 +214,13 @@ def approx_cohort_retention(t: ShopTables, max_month: int = 6, rsd: float = 0.00
     """Cohort retention with HyperLogLog++ estimates of the distinct active accounts.
 
     The set of cells and every cohort size are exact; ``active_customers`` is an
-    estimate with relative standard deviation ``rsd``. The orders are not
-    deduplicated first: sketches are merged map-side instead.
+    estimate with relative standard deviation ``rsd``. A busy account meets its
+    cohort once a month, and sketches are merged map-side after that.
     """
     cohorts = _cohorts(t)
     active = (
         _order_months(t)
+        .distinct()
         .join(cohorts, "customer_id")
         .withColumn("month_number", F.col("order_index") - F.col("cohort_index"))
         .where(F.col("month_number").between(0, max_month))

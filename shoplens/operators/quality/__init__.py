@@ -64,23 +64,16 @@ def grouped_id_lists(
     count_col: str,
     ids_col: str,
     min_count: int = 2,
-    split_hot_groups: bool = True,
 ) -> DataFrame:
     """Groups of ``keys`` with at least ``min_count`` rows and their ids, ascending, comma-joined.
 
-    With ``split_hot_groups`` each group is first cut into ranges of ``ID_RANGE``
+    Each group is first cut into ranges of ``ID_RANGE``
     ids; every piece is sorted and joined on its own (bounded work per task) and
     the pieces are then concatenated in range order. The result lists every id,
     however large the group.
     """
     names = list(keys)
     base = df.select(*[F.col(f"`{k}`") for k in names], F.col(id_col).alias("_id"))
-    if not split_hot_groups:
-        grouped = base.groupBy(*names).agg(
-            F.count(F.lit(1)).alias(count_col),
-            F.array_join(F.sort_array(F.collect_list("_id")), ",").alias(ids_col),
-        )
-        return grouped.where(F.col(count_col) >= min_count)
     pieces = base.groupBy(*names, F.expr(f"_id div {ID_RANGE}").alias("_range")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.array_join(F.sort_array(F.collect_list("_id")), ",").alias("_ids"),

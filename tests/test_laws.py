@@ -177,5 +177,3 @@ def test_id_lists_join_pieces_in_numeric_order(spark):
         "hot": (len(ids), ",".join(str(i) for i in sorted(ids))),
         "pair": (2, f"9,{3 * ID_RANGE}"),
     }
-    flat = grouped_id_lists(df, ["k"], "id", count_col="n", ids_col="ids", split_hot_groups=False)
-    assert {r["k"]: r["ids"] for r in flat.collect()} == {k: v[1] for k, v in got.items()}
