@@ -110,8 +110,9 @@ def similar_values(values: DataFrame) -> DataFrame:
     variants = distinct.select("value", F.explode(F.array_distinct(F.expr(_DELETIONS))).alias("variant"))
     a = variants.select(F.col("variant"), F.col("value").alias("value_a"))
     b = variants.select(F.col("variant"), F.col("value").alias("value_b"))
+    # Spark sizes the variants by the values that they come from. It would broadcast them, many times that size.
     pairs = (
-        a.join(b, "variant")
+        a.join(b.hint("merge"), "variant")
         .where(F.col("value_a") < F.col("value_b"))
         .select("value_a", "value_b")
         .distinct()

@@ -225,6 +225,13 @@ def test_chained_links_form_one_cluster(spark):
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4)}
 
 
+def test_variants_of_values_are_never_broadcast(spark):
+    # A few values have many variants, which no size estimate tells.
+    pairs = I.similar_values(spark.createDataFrame([("anna",), ("hanna",), ("otto",)], "value string"))
+    assert [tuple(r) for r in pairs.collect()] == [("anna", "hanna", 1)]
+    assert "BroadcastExchange" not in plan_text(pairs)
+
+
 def test_fuzzy_pairs_match_brute_force(spark, data_root):
     t = read_shop_tables(spark, os.path.join(data_root, "sf0.001"))
     got = {(r["match_kind"], r["value_a"], r["value_b"]) for r in I.fuzzy_duplicate_customers(t.customers).collect()}
