@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.streaming.jobs import _start
-from shoplens.streaming.tables import read_stream
+from shoplens.streaming.tables import VersionedTable, read_stream
 
 #: Rows with equal times can come in different batches, so time is taken to be this much behind the newest row.
 MARGIN = "1 second"
@@ -65,29 +65,53 @@ def start_delivery_gaps(
     """Match order headers with order lines of the same order that arrive at most ``wait`` before or after.
 
     Matched lines are written at once. A header or line that stays alone is written when its wait is
-    over, and leaves the state then. All land in one table, parted by what is ``missing``:
-    ``lines``, ``header`` or ``nothing``.
+    over. All land in one table, parted by what is ``missing``: ``lines``, ``header`` or ``nothing``.
+    Rows whose wait goes on are handed from batch to batch in a table of their own, so that a batch
+    over a long history sorts its rows on disk and needn't hold them in memory. A replayed batch
+    finds the waiting rows of the batch before it and writes the same again.
     """
-    ticks = _clock(spark, target, wait, now).select(F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("bigint").alias("row_id"), "loaded_at", F.lit(False).alias("real"))
-
-    def side(name: str, table: str, row_id: str) -> DataFrame:
-        rows = read_stream(spark, folder, table).select("order_id", F.col(row_id).alias("row_id"), "loaded_at", F.lit(True).alias("real"))
-        both = rows.unionByName(ticks)
-        return both.select(*(F.col(c).alias(f"{name}_{c}") for c in both.columns)).withWatermark(f"{name}_loaded_at", MARGIN)
-
-    near = f"INTERVAL {wait.total_seconds():.0f} SECONDS"
-    together = F.expr(f"h_order_id = l_order_id AND l_loaded_at >= h_loaded_at - {near} AND l_loaded_at <= h_loaded_at + {near}")
-    joined = side("h", "shop_orders", "order_id").join(side("l", "line_arrivals", "order_item_id"), together, "full_outer")
-    missing = F.when(F.col("l_real").isNull(), "lines").when(F.col("h_real").isNull(), "header").otherwise("nothing")
-    found = joined.where(F.coalesce("l_real", "h_real")).select(
-        missing.alias("missing"), *(F.coalesce(f"l_{c}", f"h_{c}").alias(c) for c in ("row_id", "order_id", "loaded_at"))
+    waiting = VersionedTable(spark, f"{target}/waiting")
+    micros = wait // dt.timedelta(microseconds=1)
+
+    def side(table: str, missing: str, row_id: str) -> DataFrame:
+        return read_stream(spark, folder, table).select(F.lit(missing).alias("missing"), F.col(row_id).alias("row_id"), "order_id", "loaded_at", F.lit(False).alias("met"))
+
+    ticks = _clock(spark, target, wait, now).select(
+        F.lit(None).cast("string").alias("missing"), F.lit(None).cast("bigint").alias("row_id"), F.lit(None).cast("bigint").alias("order_id"), "loaded_at", F.lit(False).alias("met")
     )
-    writer = found.writeStream.format("parquet").option("path", f"{target}/deliveries").partitionBy("missing").outputMode("append")
-    return _start(writer, target, trigger)
+    arriving = side("shop_orders", "lines", "order_id").unionByName(side("line_arrivals", "header", "order_item_id")).unionByName(ticks)
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        before = waiting.latest(before=batch_id)
+        known = batch if before is None else batch.unionByName(before)
+        newest = known.agg(F.max("loaded_at")).first()[0]
+        if newest is None:
+            return
+        over = F.lit(newest) - F.expr(f"INTERVAL {MARGIN}") - F.expr(f"INTERVAL {micros} MICROSECONDS")
+        rows = known.where("missing IS NOT NULL AND loaded_at IS NOT NULL")
+        found = _met(rows, micros)
+        matched = F.col("met") & (F.col("missing") == "header") & ~F.col("met_before")
+        alone = ~F.col("met") & (F.col("loaded_at") < over)
+        settled = found.where(matched | alone).select("row_id", "order_id", "loaded_at", F.when(matched, "nothing").otherwise(F.col("missing")).alias("missing"))
+        settled.write.mode("overwrite").partitionBy("missing").parquet(f"{target}/deliveries/batch={batch_id}")
+        # Whoever still waits can only have met rows of one more wait before.
+        late = _met(rows.where(F.col("loaded_at") >= over - F.expr(f"INTERVAL {micros} MICROSECONDS")), micros)
+        waiting.commit(late.where(F.col("loaded_at") >= over).select("missing", "row_id", "order_id", "loaded_at", "met"), batch_id)
+
+    return _start(arriving.writeStream.foreachBatch(settle), target, trigger)
+
+
+def _met(rows: DataFrame, micros: int) -> DataFrame:
+    """``rows`` with ``met``: whether a header has a line of its order within ``micros``, or a line its header, now or before."""
+    # Rows without an order meet nobody, so they needn't come together.
+    near = Window.partitionBy("order_id", F.when(F.col("order_id").isNull(), F.col("row_id"))).orderBy(F.unix_micros("loaded_at")).rangeBetween(-micros, micros)
+    other = F.min("missing").over(near) != F.max("missing").over(near)
+    return rows.withColumnRenamed("met", "met_before").withColumn("met", F.col("met_before") | (other & F.col("order_id").isNotNull()))
 
 
 def _deliveries(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema("row_id bigint, order_id bigint, loaded_at timestamp, missing string").parquet(f"{target}/deliveries")
+    schema = "row_id bigint, order_id bigint, loaded_at timestamp, batch bigint, missing string"
+    return spark.read.schema(schema).parquet(f"{target}/deliveries").drop("batch")
 
 
 def delivery_gaps_result(spark: SparkSession, target: str) -> DataFrame:

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shoplens.operators.sql_statements import sql_statement
-from shoplens.sources.schemas import SHOP_SCHEMAS
+from shoplens.sources.schemas import LINE_ARRIVALS, SHOP_SCHEMAS
 from shoplens.sources.tables import read_table
 from shoplens.streaming import arrivals
 from tests.compare import diff, duckdb_rows
@@ -58,3 +58,18 @@ def test_gaps_do_not_depend_on_deliveries(spark, data_root):
     assert not diff([tuple(r) for r in gaps.collect()], duckdb_rows(folder, sql_statement("stream_delivery_gaps"))[1])
     matched = arrivals.matched_lines_result(spark, target)
     assert matched.count() == matched.distinct().count() == tables["line_arrivals"].count() - gaps.where("missing = 'header'").count()
+
+
+def test_gaps_need_no_state_in_memory(spark, scratch):
+    # Made-up arrivals: order 1 meets one line in time and one too late, order 2 none; line 30 has no order.
+    header = [(1, START), (2, START)]
+    line = [(10, 1, START + 24 * HOUR), (11, 1, START + 25 * HOUR), (30, None, START)]
+    orders = spark.createDataFrame([(i, None, None, None, t) for i, t in header], SHOP_SCHEMAS["shop_orders"])
+    orders.write.parquet(f"{scratch}/in/shop_orders.parquet")
+    spark.createDataFrame(line, LINE_ARRIVALS).write.parquet(f"{scratch}/in/line_arrivals.parquet")
+    query = arrivals.start_delivery_gaps(spark, f"{scratch}/in", f"{scratch}/out")
+    query.awaitTermination()
+    assert not any(p["stateOperators"] for p in query.recentProgress)
+    assert {(r.missing, r.row_id) for r in arrivals.delivery_gaps_result(spark, f"{scratch}/out").collect()} == {("lines", 2), ("header", 11), ("header", 30)}
+    assert [r.order_item_id for r in arrivals.matched_lines_result(spark, f"{scratch}/out").collect()] == [10]
+    assert spark.read.parquet(f"{scratch}/out/waiting").count() == 0
