@@ -12,9 +12,8 @@ already processed are neither lost nor counted twice. Appending sinks rely on th
 file sink's exactly-once log or on batch-numbered folders rewritten whole on a
 replay; updating sinks use :class:`VersionedTable`.
 
-Rows may arrive in any order and late rows are never dropped, so state is kept
-without a watermark: it grows with the distinct orders and keys seen
-(see the notes on state size in the README).
+Rows may arrive in any order and late rows are never dropped. Totals are kept in
+logs on disk, so memory doesn't grow with the orders and keys seen.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from shoplens.functions.numeric import MONEY
 from shoplens.operators.quality import SCORECARD_ISSUES, utc_today
 from shoplens.sources.schemas import SHOP_SCHEMAS
 from shoplens.sources.tables import read_table
-from shoplens.streaming.tables import TotalsLog, VersionedTable, file_system, read_stream
+from shoplens.streaming.tables import SumsLog, VersionedTable, file_system, read_stream
 
 COMPLETED = "Completed"
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
@@ -164,28 +163,26 @@ def start_monthly_revenue(
     """Keep Completed revenue per month current while orders and lines arrive.
 
     Counted orders (Completed, strict ISO date on or before ``cutoff``) and counted
-    lines (quantity above 0) may arrive in any order. State holds one running total per
-    order instead of its lines, and each batch logs the totals that it changed.
+    lines (quantity above 0) may arrive in any order. Each batch logs what it adds to its orders,
+    which are summed up when the result is read.
     """
     day = iso_date("order_date")
     orders = (
         read_stream(spark, folder, "shop_orders", files_per_batch)
         .where((F.col("status") == COMPLETED) & (day <= F.lit(cutoff).cast("date")))
-        .select("order_id", month_label(day).alias("month"), F.lit(None).cast(MONEY).alias("amount"), F.lit(0).alias("line"))
+        .select("order_id", month_label(day).alias("month"), F.lit(None).cast(MONEY).alias("amount"), F.lit(0).cast("bigint").alias("lines"))
     )
     lines = (
         read_stream(spark, folder, "order_items", files_per_batch)
         .where(F.col("quantity") > 0)
-        .select("order_id", F.lit(None).cast("string").alias("month"), amount().cast(MONEY).alias("amount"), F.lit(1).alias("line"))
+        .select("order_id", F.lit(None).cast("string").alias("month"), amount().cast(MONEY).alias("amount"), F.lit(1).cast("bigint").alias("lines"))
     )
-    totals = orders.unionByName(lines).groupBy("order_id").agg(
-        F.max("month").alias("month"), F.sum("amount").cast(MONEY).alias("amount"), F.sum("line").alias("lines")
-    )
-    return _start(_order_totals(spark, target).writer(totals), target, trigger)
+    return _start(_order_totals(spark, target).writer(orders.unionByName(lines)), target, trigger)
 
 
-def _order_totals(spark: SparkSession, target: str) -> TotalsLog:
-    return TotalsLog(spark, f"{target}/totals", ["order_id"], f"order_id bigint, month string, amount {MONEY}, lines bigint")
+def _order_totals(spark: SparkSession, target: str) -> SumsLog:
+    totals = [F.max("month").alias("month"), F.sum("amount").cast(MONEY).alias("amount"), F.sum("lines").alias("lines")]
+    return SumsLog(spark, f"{target}/totals", ["order_id"], f"order_id bigint, month string, amount {MONEY}, lines bigint", totals)
 
 
 def monthly_revenue_result(spark: SparkSession, target: str) -> DataFrame:
@@ -198,30 +195,27 @@ def monthly_revenue_result(spark: SparkSession, target: str) -> DataFrame:
 def start_category_revenue(spark: SparkSession, folder: str, target: str, trigger=None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep Completed revenue per normalised category current while orders and lines arrive.
 
-    State holds one total per order and product instead of the lines, and one row per
-    Completed order; each batch logs those that it changed. Orders meet their lines, accounts
+    Each batch logs its lines' amounts and its Completed orders. Orders meet their lines, accounts
     and products when the result is read, so whatever arrives late brings the earlier rows
     with it. Every quantity counts and each line is rounded to two places before it is added.
     """
     orders = (
         read_stream(spark, folder, "shop_orders", files_per_batch)
         .where((F.col("status") == COMPLETED) & F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
-        .select("order_id", F.lit("account").alias("kind"), F.col("customer_id").alias("id"), F.lit(None).cast(MONEY).alias("amount"))
+        .select("order_id", F.lit("account").alias("kind"), F.col("customer_id").alias("id"), F.lit(None).cast(MONEY).alias("amount"), F.lit(1).cast("bigint").alias("copies"))
     )
     lines = (
         read_stream(spark, folder, "order_items", files_per_batch)
         .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-        .select("order_id", F.lit("product").alias("kind"), F.col("product_id").alias("id"), F.round(amount(), 2).cast(MONEY).alias("amount"))
-    )
-    totals = orders.unionByName(lines).groupBy("order_id", "kind", "id").agg(
-        F.sum("amount").cast(MONEY).alias("amount"), F.count(F.lit(1)).alias("copies")
+        .select("order_id", F.lit("product").alias("kind"), F.col("product_id").alias("id"), F.round(amount(), 2).cast(MONEY).alias("amount"), F.lit(1).cast("bigint").alias("copies"))
     )
-    return _start(_order_parts(spark, target).writer(totals), target, trigger)
+    return _start(_order_parts(spark, target).writer(orders.unionByName(lines)), target, trigger)
 
 
-def _order_parts(spark: SparkSession, target: str) -> TotalsLog:
+def _order_parts(spark: SparkSession, target: str) -> SumsLog:
     schema = f"order_id bigint, kind string, id bigint, amount {MONEY}, copies bigint"
-    return TotalsLog(spark, f"{target}/totals", ["order_id", "kind", "id"], schema)
+    totals = [F.sum("amount").cast(MONEY).alias("amount"), F.sum("copies").alias("copies")]
+    return SumsLog(spark, f"{target}/totals", ["order_id", "kind", "id"], schema, totals)
 
 
 def category_revenue_result(spark: SparkSession, target: str, folder: str) -> DataFrame:
@@ -229,7 +223,8 @@ def category_revenue_result(spark: SparkSession, target: str, folder: str) -> Da
 
     An order that was delivered as several rows counts its lines once for each.
     """
-    parts = _order_parts(spark, target).read()
+    # Every part of an order's lines meets every part of the order, so the parts needn't be summed up first.
+    parts = _order_parts(spark, target).parts()
     orders = parts.where(F.col("kind") == "account").select("order_id", F.col("id").alias("customer_id"), "copies")
     sold = parts.where(F.col("kind") == "product").select("order_id", F.col("id").alias("product_id"), "amount")
     per_account = (
@@ -244,7 +239,7 @@ def category_revenue_result(spark: SparkSession, target: str, folder: str) -> Da
     return per_product.join(products, "product_id").groupBy("category").agg(revenue.alias("revenue")).orderBy("category")
 
 
-# The scorecard: per-key totals in native state, from which the counts follow.
+# The scorecard: totals per key, from which the counts follow.
 
 _SIGNALS = "kind string, key string, parent boolean, children bigint"
 _KEYED_ISSUES = {
@@ -272,7 +267,7 @@ def start_quality_scorecard(
 
     Every row signals something about the account, product or name-and-e-mail group it
     concerns, or about an issue that only adds up. Signals are summed per key before they
-    meet the state, so a busy key is one row per task; each batch logs the keys it changed.
+    are logged, so a busy key is one row per batch.
     """
     account, product, email = F.col("customer_id"), F.col("product_id"), F.col("email")
     signals = {
@@ -297,17 +292,15 @@ def start_quality_scorecard(
         ],
     }
     streams = [read_stream(spark, folder, name, files_per_batch).select(F.inline(F.array(*of_row))) for name, of_row in signals.items()]
-    totals = (
-        reduce(DataFrame.unionByName, streams)
-        .where(F.col("kind").isNotNull())
-        .groupBy("kind", "key")
-        .agg(F.max("parent").alias("parent"), F.sum("children").alias("children"))
-    )
-    return _start(_key_totals(spark, target).writer(totals), target, trigger)
+    log = _key_totals(spark, target)
+    signals_in = reduce(DataFrame.unionByName, streams).where(F.col("kind").isNotNull())
+    writer = signals_in.writeStream.foreachBatch(lambda batch, batch_id: log.add(log.summed(batch), batch_id))
+    return _start(writer, target, trigger)
 
 
-def _key_totals(spark: SparkSession, target: str) -> TotalsLog:
-    return TotalsLog(spark, f"{target}/totals", ["kind", "key"], _SIGNALS)
+def _key_totals(spark: SparkSession, target: str) -> SumsLog:
+    totals = [F.max("parent").alias("parent"), F.sum("children").alias("children")]
+    return SumsLog(spark, f"{target}/totals", ["kind", "key"], _SIGNALS, totals)
 
 
 def quality_scorecard_result(spark: SparkSession, target: str) -> DataFrame:

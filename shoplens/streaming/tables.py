@@ -10,7 +10,7 @@ a crash therefore rewrites the same version from the same inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import LINE_ARRIVALS, SHOP_SCHEMAS
@@ -183,3 +183,34 @@ class TotalsLog:
     def writer(self, totals: DataFrame):
         """A stream writer that logs each batch's changed rows of ``totals``."""
         return totals.writeStream.outputMode("update").foreachBatch(self.add)
+
+
+class SumsLog(TotalsLog):
+    """Totals per key of a stream, kept as a log of what each batch adds to them.
+
+    Nothing is held in memory between batches: rows are logged as they come, and summed up by ``totals``
+    (aggregates named like the columns they are made from) when runs are merged or read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, totals: list[Column]):
+        super().__init__(spark, path, keys, schema)
+        self.totals = totals
+
+    def summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self.totals)
+
+    def parts(self) -> DataFrame:
+        """All logged rows, of which a key can have several."""
+        return self._logged(self.runs())
+
+    def _logged(self, runs: list[tuple[int, int]]) -> DataFrame:
+        if not runs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(self._run_path(*run) for run in runs))
+
+    def _newest(self, runs: list[tuple[int, int]]) -> DataFrame:
+        return self.summed(self._logged(runs))
+
+    def writer(self, rows: DataFrame):
+        """A stream writer that logs each batch of ``rows``."""
+        return rows.writeStream.foreachBatch(self.add)

@@ -235,3 +235,11 @@ def test_revenue_streams_in_many_small_batches(spark, deliveries, scratch, monke
     fact = R.sales_fact(t).where(F.col("status") == "Completed")
     expected = fact.groupBy("category").agg(F.sum("line_total").cast("decimal(38,2)").alias("revenue"))
     assert rows(S.category_revenue_result(spark, f"{scratch}/categories", landing)) == rows(expected)
+
+
+def test_revenue_streams_keep_no_state_in_memory(spark, deliveries, scratch):
+    source, _ = deliveries
+    for name, start in {"months": S.start_monthly_revenue, "categories": S.start_category_revenue}.items():
+        query = start(spark, source, f"{scratch}/{name}")
+        query.awaitTermination()
+        assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
