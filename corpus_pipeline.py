@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.bpe_codec import encode_and_decode
 from shoplens.llm.columns import content_hash, held_out_fold, reading_place, spare_name
-from shoplens.llm.language_id import fit_language_model, in_taught_language
+from shoplens.llm.language_id import fit_language_model, in_taught_language, predicted_language
 from shoplens.llm.line_rules import clean_documents
 from shoplens.llm.near_copies import near_copy_groups
 from shoplens.llm.source_mixing import mixed_order
@@ -30,9 +30,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach; if none is labelled, only those without a letter."""
+    """Drop documents in no language that the labelled ones teach, and note the language of the others as ``lang_pred``.
+
+    If none is labelled, only documents without a letter go.
+    """
     model = fit_language_model(docs.where(~held_out_fold("doc_id", 3, 1)))
-    return docs.where(in_taught_language(docs, model))
+    return docs.where(in_taught_language(docs, model)).withColumn("lang_pred", predicted_language(docs, model)["lang_pred"])
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,14 +58,16 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, the text that they decode to, and its place: ``file`` and ``row`` sort by the mixture.
+    """Token ids of every document, the text that they decode to, its place and its language.
+
+    ``file`` and ``row`` sort by the mixture; ``lang_pred`` tells the languages apart in training.
 
     Spark reads files in an order of its own, so the place is taken from the files themselves;
     it is null for rows that come from elsewhere. Null and empty texts have no ids, and repeated
     rows are encoded one by one.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_and_decode(docs, tokenizer, reading_place(docs))
+    return encode_and_decode(docs, tokenizer, [*reading_place(docs), F.col("lang_pred")])
 
 
 STAGES = [

@@ -31,6 +31,7 @@ def test_all_stages_keep_the_order_of_the_mixture(spark, scratch, monkeypatch):
     assert {r.doc_id for r in done} == set(range(900)) and len(done) == 900
     mixed = mixing_slots(seen["mixture"]).orderBy("slot", "place").select("doc.doc_id").collect()
     assert [r.doc_id for r in done] == [r.doc_id for r in mixed]
+    assert {r.lang_pred for r in done} == {"xx"}
     texts = {i: t for i, t, *_ in rows}
     assert all(r.decoded.replace(" ", "") and r.ids for r in done) and texts[done[0].doc_id]
     none = seen["tokens"].where(F.lit(False))
