@@ -20,7 +20,7 @@ from shoplens.operators.analytics import spend_by_customer
 from shoplens.sources.tables import ShopTables
 
 
-def bucket_count(lines: int, lines_per_bucket: int = 20_000_000) -> int:
+def bucket_count(lines: int, lines_per_bucket: int = 4_000_000) -> int:
     """Buckets for so many order lines: a power of two from 8 to 65,536, under Spark's limit of 100,000."""
     return min(65_536, max(8, 1 << max(0, -(-lines // lines_per_bucket) - 1).bit_length()))
 
@@ -42,11 +42,10 @@ def write_clustered(t: ShopTables, target: str, buckets: int = 64, order_buckets
     order_buckets = order_buckets or buckets
     place = hashlib.sha256(target.rstrip("/").encode()).hexdigest()[:12]
     orders_name, items_name = f"shoplens_orders_{place}", f"shoplens_items_{place}"
-    # Hash-partitioning on the bucket key first gives each task exactly one bucket
-    # (the same hash as bucketing), so a month holds one file per bucket instead of
-    # one per task and bucket.
+    # Each bucket of a month goes to one task whole (by the same hash as bucketing), so it is one file.
+    # A task sorts a few of them, not a bucket of all months, which would grow with the history.
     orders = t.shop_orders.withColumn("order_month", month_label(iso_date("order_date"))).repartition(
-        order_buckets, "order_id"
+        "order_month", F.pmod(F.hash("order_id"), F.lit(order_buckets))
     )
     (
         orders.write.mode("overwrite")

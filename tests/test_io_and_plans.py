@@ -128,6 +128,7 @@ def test_clustered_layout_answers_spend_without_shuffling_the_join(spark, data_r
 def test_lines_stay_in_place_when_orders_have_fewer_buckets(spark, data_root, scratch):
     t = read_shop_tables(spark, os.path.join(data_root, "sf0.01"))
     assert L.bucket_count(10**12) == 65_536 and L.order_bucket_count(t.shop_orders, 64, orders_per_file=50) == 16
+    assert all(lines / L.bucket_count(lines) <= 4_000_000 for lines in (10**8, 10**9, 10**11))  # what one task sorts
     names = L.write_clustered(t, scratch, buckets=16, order_buckets=4)
     assert L.write_clustered(t, scratch, buckets=16, order_buckets=4) == names
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
