@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import iso_date
+from shoplens.plans.dealing import deal, tasks_for
 from shoplens.sources.tables import ShopTables
 from shoplens.sources.workspace import shared_root
 
@@ -83,17 +84,18 @@ def product_demand_shifts(t: ShopTables, cutoff: str = "2025-12-31") -> DataFram
     An order counts once for each known product on its lines of positive quantity, if it is Completed
     and dated up to ``cutoff``. Weeks are counted back from the last counted day of all products;
     an incomplete first one is left out. A product's weekly counts are few, however well it sells,
-    so they meet in one row; see :func:`level_stretches` for the cuts.
+    so they meet in one row; see :func:`level_stretches` for the cuts. Rows are dealt by product and
+    day first: a best seller then spreads over its days.
     """
     spark = t.order_items.sparkSession
     shared_root(spark)
+    tasks = tasks_for(t.order_items)
     day = iso_date("order_date")
     orders = t.shop_orders.where((F.col("status") == "Completed") & (day <= F.lit(cutoff).cast("date"))).select("order_id", day.alias("day"))
+    lines = t.order_items.where(F.col("quantity") > 0).select("order_id", "product_id")
+    sold = deal(lines, tasks, "order_id").join(deal(orders, tasks, "order_id"), "order_id").dropDuplicates(["order_id", "product_id"])
     per_day = (
-        t.order_items.where(F.col("quantity") > 0)
-        .select("order_id", "product_id")
-        .join(orders, "order_id")
-        .dropDuplicates(["order_id", "product_id"])
+        deal(sold.select("product_id", "day"), tasks, "product_id", "day")
         .groupBy("product_id", "day")
         .agg(F.count(F.lit(1)).alias("orders"))
         .join(t.products.select("product_id"), "product_id", "left_semi")
@@ -103,7 +105,7 @@ def product_demand_shifts(t: ShopTables, cutoff: str = "2025-12-31") -> DataFram
     weeks = span.weeks or 0
     last = F.lit(span.last).cast("date")
     week = (weeks - 1 - F.floor(F.datediff(last, "day") / 7)).cast("int")
-    weekly = per_day.groupBy("product_id", week.alias("week")).agg(F.sum("orders").alias("orders")).where("week >= 0")
+    weekly = deal(per_day, tasks, "product_id").groupBy("product_id", week.alias("week")).agg(F.sum("orders").alias("orders")).where("week >= 0")
     series = weekly.groupBy("product_id").agg(F.collect_list(F.struct("week", "orders")).alias("weekly"))
     found = series.mapInArrow(_stretches(weeks), "product_id bigint, week bigint, weeks bigint, mean_orders double")
     first_day = F.date_sub(last, (7 * (weeks - F.col("week")) - 1).cast("int"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shoplens import jobs
 from shoplens.operators import analytics as A
 from shoplens.operators import identity as I
+from shoplens.operators.demand import product_demand_shifts
+from shoplens.plans import dealing
 from shoplens.plans import exports as X
 from shoplens.plans import layout as L
 from shoplens.plans.components import connected_components
@@ -290,3 +292,14 @@ def test_doubles_are_written_whole_and_without_exponent(spark, scratch):
     texts = [r.v for r in W.read_csv_text(spark, scratch + "/doubles", ["v"]).collect()]
     assert sorted(map(float, texts)) == sorted(values)
     assert not any("E" in t for t in texts)
+
+
+@pytest.mark.parametrize("query", [product_demand_shifts])
+def test_large_tables_are_dealt_by_rows(spark, data_root, monkeypatch, query):
+    t = read_shop_tables(spark, os.path.join(data_root, "sf0.01"))
+    expected = sorted(map(tuple, query(t).collect()), key=str)
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 500)
+    tasks = t.order_items.count() // 500
+    dealt = query(t)
+    assert sorted(map(tuple, dealt.collect()), key=str) == expected
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_text(dealt)  # by rows, and never merged again
