@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import fold_key, iso_date, month_label, rounded_ratio, strip_spaces
 from shoplens.functions.numeric import MONEY
+from shoplens.plans.dealing import deal, tasks_for
 from shoplens.sources.tables import ShopTables
 
 COMPLETED = "Completed"
@@ -54,8 +55,10 @@ def sales_fact(t: ShopTables, limit: int | None = None) -> DataFrame:
     hot counter-sales account is joined at order grain; lines meet their product
     first. Either order shuffles the lines twice on a large cluster, and this one
     leaves the lines as the streamed side of every join, so only the smaller
-    sides are candidates for broadcasting.
+    sides are candidates for broadcasting. Large tables meet at a fixed number of
+    lines per task, which also bounds what is then grouped by order.
     """
+    tasks = tasks_for(t.order_items)
     day = iso_date("order_date")
     customers = t.customers.select(
         "customer_id",
@@ -68,8 +71,8 @@ def sales_fact(t: ShopTables, limit: int | None = None) -> DataFrame:
     products = t.products.select("product_id", "product_name", fold_key("category").alias("category"))
     items = t.order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
     fact = (
-        items.join(products, "product_id")
-        .join(orders, "order_id")
+        deal(items.join(products, "product_id"), tasks, "order_id")
+        .join(deal(orders, tasks, "order_id"), "order_id")
         .withColumn(
             "line_total", F.round(F.col("quantity") * F.col("unit_price"), 2).cast("decimal(23,2)")
         )

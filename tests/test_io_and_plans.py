@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplens import jobs
 from shoplens.operators import analytics as A
 from shoplens.operators import identity as I
+from shoplens.operators import report as R
 from shoplens.operators.baskets import baskets
 from shoplens.operators.demand import product_demand_shifts
 from shoplens.plans import dealing
@@ -299,7 +300,11 @@ def sorted_baskets(t):
     return baskets(t).select("order_id", F.sort_array("products"))
 
 
-@pytest.mark.parametrize("query", [product_demand_shifts, sorted_baskets])
+def revenue_cells(t):
+    return R.monthly_category_revenue(R.sales_fact(t))
+
+
+@pytest.mark.parametrize("query", [product_demand_shifts, sorted_baskets, revenue_cells])
 def test_large_tables_are_dealt_by_rows(spark, data_root, monkeypatch, query):
     t = read_shop_tables(spark, os.path.join(data_root, "sf0.01"))
     expected = sorted(map(tuple, query(t).collect()), key=str)
