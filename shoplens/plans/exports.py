@@ -75,8 +75,10 @@ def management_report_export(t: ShopTables, target: str, limit: int | None = Non
 
     The fact (with its first-line flag, set after any cap) is written once as a
     Parquet table under ``target``; every dataset is computed from that written
-    copy, so the joins run once and later failures never recompute them. The
-    manifest has ``name, rows, status, error`` per dataset.
+    copy, so the joins run once and later failures never recompute them. The two
+    datasets with a row per order line are gzipped: as plain text they would take
+    several times the space of the tables. The manifest has ``name, rows, status,
+    error`` per dataset.
     """
     fact_path = f"{target.rstrip('/')}/_fact"
     fact_error = None
@@ -98,5 +100,5 @@ def management_report_export(t: ShopTables, target: str, limit: int | None = Non
         ("data_quality_flags", "row_quality_flags", lambda: R.row_quality_flags(fact())),
         ("flag_summary", "flag_summary", lambda: R.flag_summary(R.row_quality_flags(fact()))),
     ]
-    manifest = export_suite(results, target)
+    manifest = export_suite(results, target, gzipped=("raw_data", "data_quality_flags"))
     return manifest.select("name", "rows", "status", "error")

@@ -313,3 +313,15 @@ def test_large_tables_are_dealt_by_rows(spark, data_root, monkeypatch, query):
     dealt = query(t)
     assert sorted(map(tuple, dealt.collect()), key=str) == expected
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_text(dealt)  # by rows, and never merged again
+
+
+def test_report_datasets_take_less_space_than_their_text(spark, data_root, scratch):
+    t = read_shop_tables(spark, os.path.join(data_root, "sf0.01"))
+    rows = {r["name"]: r["rows"] for r in X.management_report_export(t, scratch).collect()}
+    fact = R.with_first_line_flag(R.sales_fact(t))
+    for name, df in (("raw_data", fact), ("data_quality_flags", R.row_quality_flags(fact))):
+        back = W.read_csv_text(spark, f"{scratch}/{name}", df.columns)
+        texts = df.select(*[F.col(c).cast("string") for c in df.columns])
+        assert rows[name] == back.count() == df.count() and back.exceptAll(texts).isEmpty()
+        size = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/{name}/part-*"))
+        assert size < back.agg(F.sum(F.length(F.concat_ws(",", *back.columns)))).first()[0] / 2
